@@ -77,7 +77,7 @@ def daily_refresh(
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {', '.join(STEPS)}")
     started = time.monotonic()
-    report = RunReport(gate_status(_whole_ledger(sources, targets), run))
+    report = RunReport(gate_status(targets.whole_ledger(sources), run))
     if not report.status.allows(run):
         log.warning("%s does not run on %s: %s", run.schedule.job, run.date, report.status)
         return report
@@ -115,9 +115,20 @@ def backfill(
     return [day.date for day in open_days]
 
 
+def refresh_preferences(
+    targets: Store, entitled: DataFrame, run: Run, *, first_run: bool = False
+) -> None:
+    """Apply a day's entitlements and the stored lists to the stored preference table."""
+    lists = targets.read_lists()
+    targets.preferences.update(
+        lambda stored: preferences.refresh(stored, entitled, lists, run, first_run=first_run),
+        label=run.date.isoformat(),
+    )
+
+
 def record_finished(targets: Store, runs: Iterable[FinishedRun], schedule: Schedule) -> None:
     """Enter finished runs in the stored ledger, and plan each job's next run."""
-    targets.ledger.replace(record_runs(targets.ledger.read(), runs, schedule))
+    targets.ledger.update(lambda ledger: record_runs(ledger, runs, schedule))
 
 
 def _daily_steps(
@@ -161,9 +172,7 @@ def _refresh_steps(sources: Warehouse, store: Store, run: Run, report: RunReport
         log.info("cohorts: %s", report.cohorts)
     yield "entitlements"
 
-    first_run = report.status is Status.FIRST_RUN
-    refreshed = preferences.refresh(stored, entitled, store.read_lists(), run, first_run=first_run)
-    store.preferences.replace(refreshed, run.date.isoformat())
+    refresh_preferences(store, entitled, run, first_run=report.status is Status.FIRST_RUN)
     yield "preferences"
 
 
@@ -176,9 +185,3 @@ def _copy_live_tables(twins: Store) -> None:
     twins.preferences.replace(live.preferences.read())
     for name, entries in live.read_lists().items():
         twins.lists[name].replace(entries)
-
-
-def _whole_ledger(sources: Warehouse, targets: Store) -> DataFrame:
-    """This job reports to the stored ledger, while its upstream may report to the warehouse's."""
-    stored = targets.in_mode(test=False).ledger.read()
-    return stored.unionByName(sources["run_ledger"]) if "run_ledger" in sources else stored

@@ -14,13 +14,13 @@ from listwright.sources.csv_files import write_csv
 from listwright.sources.tables import StoredTable
 from listwright.sources.versions import VersionedFolder
 
+ENDPOINT_KEEP_DAYS = 30
+
 
 def launch_newsletter(store: Store, flag: str, seed_flag: str) -> None:
     """Add a newsletter's column, filled from another audience, and bring the test copy in line."""
-    stored = store.preferences.read()
-    widened = preferences.add_newsletter(stored, flag, seed_flag)
-    if widened.columns != stored.columns:
-        store.preferences.replace(widened)
+    if flag not in store.preferences.read().columns:
+        store.preferences.update(lambda stored: preferences.add_newsletter(stored, flag, seed_flag))
     if not store.test:
         store.in_mode(test=True).preferences.replace(store.preferences.read())
 
@@ -40,7 +40,7 @@ def repair_preferences(store: Store) -> StoredTable:
 
 def adopt_repair(store: Store) -> None:
     """Repair the preference table as it is now, and put the result in its place."""
-    store.preferences.replace(repair_preferences(store).read().drop("n_rows"))
+    store.preferences.update(lambda stored: preferences.deduplicate(stored)[0].drop("n_rows"))
 
 
 def stage_preferences(store: Store) -> str:
@@ -50,11 +50,10 @@ def stage_preferences(store: Store) -> str:
     return path
 
 
-def prune_endpoints(store: Store, run: Run, keep_days: int = 30) -> None:
+def prune_endpoints(store: Store, run: Run, keep_days: int = ENDPOINT_KEEP_DAYS) -> None:
     """Drop superseded imports, suppressed addresses and endpoints not imported for some days."""
     suppressed = suppressed_addresses(stacked(store.read_lists()))
-    pruned = endpoints.prune(store.endpoints.read(), suppressed, run.day(-keep_days))
-    store.endpoints.replace(pruned)
+    store.endpoints.update(lambda stored: endpoints.prune(stored, suppressed, run.day(-keep_days)))
 
 
 def validate_contacts(

@@ -67,16 +67,20 @@ def import_exports(store: Store, catalogue: DataFrame, run: Run) -> None:
         editorial = store.editorial_export.read()
         editorial = editorial.withColumn("app_id", F.lit(run.campaign.editorial_app_id))
         imported = union_all([newsletters, editorial]).drop("newsletter", "channel_type")
-        stored = store.in_mode(test=False).endpoints.read()
-        store.endpoints.replace(endpoints.import_endpoints(stored, imported, run), _batch_label(run))
+        live = store.in_mode(test=False).endpoints
+        store.endpoints.update(
+            lambda own: endpoints.import_endpoints(live.read() if store.test else own, imported, run),
+            _batch_label(run),
+        )
 
 
 def repoint_segments(store: Store, catalogue: DataFrame, run: Run) -> None:
     """Replace the definition of each segment of this run. Those of other segments stay."""
     if _is_pending(store.definitions, run):
         fresh = endpoints.segment_definitions(catalogue, run)
-        merged = upsert(store.definitions.read(), fresh, endpoints.DEFINITION_KEY)
-        store.definitions.replace(merged, _batch_label(run))
+        store.definitions.update(
+            lambda stored: upsert(stored, fresh, endpoints.DEFINITION_KEY), _batch_label(run)
+        )
 
 
 def published_members(store: Store) -> DataFrame:

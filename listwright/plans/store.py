@@ -6,13 +6,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listwright.operators import entitlements
 from listwright.operators.endpoints import DEFINITION_SCHEMA
-from listwright.operators.suppression import SUPPRESSION_LISTS, list_entries
+from listwright.operators.suppression import SUPPRESSION_LISTS, list_entries, stacked
 from listwright.sources import schemas
 from listwright.sources.exports import EditorialExport, NewsletterExports
+from listwright.sources.files import Path
 from listwright.sources.tables import StoredTable, literal_table
+from listwright.sources.versions import VersionedFolder
 from listwright.sources.warehouse import Warehouse
 
 TEST_SUFFIX = "_test"
@@ -68,6 +71,27 @@ class Store:
         """The entries of each suppression list, by its name."""
         return {name: table.read() for name, table in self.lists.items()}
 
+    def over(self, sources: Warehouse) -> Warehouse:
+        """The input tables, with this store's in place of those that it has taken over."""
+        crm_lists = sources["address_lists"].where(~F.col("list_name").isin(*SUPPRESSION_LISTS))
+        return sources.replacing(
+            address_lists=crm_lists.unionByName(stacked(self.read_lists())),
+            segments=self.preferences.read(),
+            endpoints=self.endpoints.read(),
+            run_ledger=self.whole_ledger(sources),
+        )
+
+    def whole_ledger(self, sources: Warehouse) -> DataFrame:
+        """The live ledger together with the warehouse's, to which other jobs may still report."""
+        stored = self.in_mode(test=False).ledger.read()
+        return stored.unionByName(sources["run_ledger"]) if "run_ledger" in sources else stored
+
+    def superseded(self) -> list[str]:
+        """The folders of all tables and exports that no new reader opens."""
+        names = sorted(Path(self.spark, self.root).names())
+        folders = (VersionedFolder(self.spark, f"{self.root}/{name}") for name in names)
+        return [path for folder in folders for path in folder.superseded()]
+
     def _initial(self, name: str) -> DataFrame:
         if self._adopt_from is not None and name in self._adopt_from:
             return self._adopt_from[name]

@@ -15,6 +15,7 @@ from listwright.operators.members import eligible_members
 from listwright.operators.subscribers import ACTIVE, NEW, SECONDARY, subscriber_cohorts, subscribers
 from listwright.operators.suppression import suppression_lists
 from listwright.plans import maintenance
+from listwright.plans.daily import refresh_preferences
 from listwright.queries.base import DEFAULT_RUN, Data, open_tables, trial_store
 from listwright.queries.entitlement import (
     ACTIVE_SUBSCRIBERS_SQL,
@@ -109,9 +110,7 @@ def segments_refresh(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN)
     """Refresh the preference table from the CRM and the lists, and return it as stored."""
     tables = open_tables(spark, data)
     store = trial_store(tables)
-    stored = store.preferences.read()
-    entitled = entitlements(tables, stored, run)
-    store.preferences.replace(preferences.refresh(stored, entitled, store.read_lists(), run))
+    refresh_preferences(store, entitlements(tables, store.preferences.read(), run), run)
     return store.preferences.read()
 
 

@@ -116,7 +116,7 @@ def endpoints_upsert(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN)
     tables = open_tables(spark, data)
     table = trial_store(tables).endpoints
     imported = endpoints.audience_import(tables["segments"], tables["newsletters"], run)
-    table.replace(endpoints.import_endpoints(table.read(), imported, run))
+    table.update(lambda stored: endpoints.import_endpoints(stored, imported, run))
     return table.read()
 
 

@@ -59,10 +59,15 @@ class StoredTable(VersionedFolder):
             self.replace(self._merged(self._scan([])))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make these rows the table. They may be computed from the table itself."""
+        """Make these rows the table."""
         with self.new_version(label) as path:
             rows.write.parquet(path)
 
+    def update(self, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
+        """Replace the table by a function of itself, unless it is changed in the meantime."""
+        with self.new_version(label) as path:
+            change(self.read()).write.parquet(path)
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. Now and then this folds the earlier additions into a new snapshot."""
         current = self.current()

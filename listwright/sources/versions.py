@@ -3,7 +3,10 @@
 Overwriting a path empties it first, so a failed write would lose the data and a plan could not
 read what it replaces. Every write therefore goes to a new subfolder, and a marker file added
 afterwards makes it visible. That needs no atomic rename, so it holds on object stores too.
-There must be one writer per folder at a time. Nothing is ever deleted.
+Nothing is ever deleted.
+
+There should be one writer per folder at a time. One that finds itself overtaken by another fails
+instead of undoing the other's change, but this is a check and not a lock.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ _MARKER = "_COMMITTED"
 _NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{FULL}|{ADDED})(?:-(?P<label>[\w-]+))?")
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer completed a version first. The write can be tried again."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One write: a full snapshot, or rows added to the snapshot before it."""
@@ -77,7 +84,10 @@ class VersionedFolder:
         name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
         if not _NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, _ and -: {label!r}")
+        before = self.current()
         yield f"{self.path}/{name}"
+        if self.current() != before:
+            raise ConcurrentWrite(f"{self.path} changed while {name} was being written")
         Path(self.spark, f"{self.path}/{name}/{_MARKER}").create()
 
     def _newest_first(self) -> list[Version]:

@@ -43,9 +43,8 @@ def flag_bounces(
     """
 
     def store_batch(bounced: DataFrame, _label: str) -> None:
-        stored = store.preferences.read()
-        unmarked = stored.where(~is_true("hard_bounce")).select("email")
+        unmarked = store.preferences.read().where(~is_true("hard_bounce")).select("email")
         if not lookup(unmarked, bounced.distinct(), "email", "left_semi").isEmpty():
-            store.preferences.replace(mark_bounced(stored, bounced))
+            store.preferences.update(lambda stored: mark_bounced(stored, bounced))
 
     return run_batches(suppression.hard_bounces(events, rules), store_batch, checkpoint, every)

@@ -11,7 +11,7 @@ from listwright.config import Safeguards
 MAX_ADDRESS_BYTES = 1000
 
 # Space, tab, line feed, carriage return and no-break space.
-WHITE_SPACE = r"[ \t\n\r ]"
+WHITE_SPACE = r"[ \t\n\r\xa0]"
 
 
 def normalized(address: Column | str) -> Column:

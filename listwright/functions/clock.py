@@ -22,7 +22,8 @@ def timestamp(moment: dt.datetime | dt.date) -> Column:
 
 def without_zone(instant: Column) -> Column:
     """A zoned timestamp as UTC clock time."""
-    return timestamp(dt.date(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return timestamp(dt.date(1970, 1, 1)) + since_epoch
 
 
 def local_date(moment: Column, zone: str) -> Column:

@@ -130,7 +130,7 @@ def renewal_lapse_risk(headers: DataFrame, lines: DataFrame, month: dt.date) ->
         .where(F.col("train").isNotNull() | F.col("score").isNotNull())
     )
     # Wrapped in an array, a missing type is a type like any other.
-    kinds = headers.select(F.col("id").alias("header_id"), F.array("subscription_type").alias("kind"))
+    kinds = headers.select("id", F.array("subscription_type")).toDF("header_id", "kind")
     history = materialize(terms.join(kinds, "header_id"))
     due = {
         use: history.where(F.col(use).isNotNull()).select("*", f"{use}.*")

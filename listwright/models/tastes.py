@@ -46,12 +46,12 @@ def hold_out(readers: DataFrame, flags: Sequence[str]) -> DataFrame:
 
     Hashes of the address decide whose and which, so every run hides the same ``hidden_flag``.
     """
-    lots = (
-        F.when(_takes(option["bit"]), F.struct(F.md5(F.concat("email", option["flag"])), option))
-        for option in _options(flags)
+    taken = F.filter(_options(flags), lambda option: _takes(option["bit"]))
+    lots = F.transform(
+        taken, lambda option: F.struct(F.md5(F.concat("email", option["flag"])), option.alias("of"))
     )
     selected = (F.bit_count("choices") > 1) & (F.md5("email") < "4")
-    hidden = F.when(selected, F.array_min(F.array(*lots))["option"])
+    hidden = F.when(selected, F.array_min(lots)["of"])
     return readers.withColumn("hidden", hidden).select(
         "email",
         (F.col("choices") - F.coalesce("hidden.bit", F.lit(0))).alias("choices"),
@@ -67,7 +67,7 @@ def recommend(readers: DataFrame, flags: Sequence[str]) -> DataFrame:
     """
     readers = materialize(readers)
     counts = materialize(readers.groupBy("choices").count())
-    options = counts.select("*", F.inline(F.array(*_options(flags))))
+    options = counts.select("*", F.inline(_options(flags)))
     taken = _takes(F.col("bit"))
     share = F.sum(F.when(taken, F.col("count")).otherwise(0)) / F.sum("count")
     popularity = options.groupBy("flag").agg(share.alias("share"))
@@ -136,11 +136,10 @@ def _k_means(
         labels = nearest
 
 
-def _options(flags: Sequence[str]) -> list[Column]:
-    return [
-        F.struct(F.lit(flag).alias("flag"), F.lit(1 << place).cast("bigint").alias("bit")).alias("option")
-        for place, flag in enumerate(flags)
-    ]
+def _options(flags: Sequence[str]) -> Column:
+    """An array with each newsletter's ``flag`` name and ``bit``."""
+    bits = F.lit([1 << place for place in range(len(flags))]).cast("array<bigint>")
+    return F.arrays_zip(F.lit(list(flags)).alias("flag"), bits.alias("bit"))
 
 
 def _takes(bit: Column) -> Column:

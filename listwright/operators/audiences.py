@@ -51,6 +51,23 @@ def audiences(preferences: DataFrame, catalogue: DataFrame) -> DataFrame:
     return by_newsletter(mailable(preferences), catalogue).select("newsletter", "app_id", "email")
 
 
+def editorial_audience(subscribers: DataFrame, preferences: DataFrame, run: Run) -> DataFrame:
+    """All subscribers; with the safeguard, only those with no bounced or opted-out row."""
+    if not run.safeguards.suppress_editorial:
+        return subscribers
+    suppressed = preferences.where(is_suppressed()).select("email").distinct()
+    return subscribers.join(suppressed, "email", "left_anti")
+
+
+def recipients(
+    preferences: DataFrame, subscribers: DataFrame, catalogue: DataFrame, run: Run
+) -> DataFrame:
+    """``app_id`` and ``email`` of every row of every export, the editorial one included."""
+    editorial = editorial_audience(subscribers, preferences, run)
+    editorial = editorial.select(F.lit(run.campaign.editorial_app_id).alias("app_id"), "email")
+    return audiences(preferences, catalogue).select("app_id", "email").unionByName(editorial)
+
+
 def newsletter_export(
     preferences: DataFrame, subscribers: DataFrame, catalogue: DataFrame, run: Run
 ) -> DataFrame:
@@ -77,12 +94,6 @@ def editorial_export(subscribers: DataFrame, run: Run) -> DataFrame:
     return subscribers.select(*_endpoint_columns(editorial_token(run)))
 
 
-def without_suppressed(addresses: DataFrame, preferences: DataFrame) -> DataFrame:
-    """The addresses none of whose preference rows has bounced or opted out."""
-    suppressed = preferences.where(is_suppressed()).select("email").distinct()
-    return addresses.join(suppressed, "email", "left_anti")
-
-
 def _endpoint_columns(token: Column) -> list[Column]:
     return [
         F.lit(CHANNEL).alias("channel_type"),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.config import Rules
+from listwright.operators.joins import lookup
 from listwright.operators.suppression import list_entries
 from listwright.sources.warehouse import Warehouse
 
@@ -76,17 +77,15 @@ class Crm:
         valid = (F.col("doc_state") == self.rules.completed_state) & (
             F.col("subscription_type") != self.rules.excluded_type
         )
-        headers = self.tables["subscription_headers"].where(valid)
-        return headers.select(F.col("id").alias("header_id"), "contractor_id", "status", "activated_at")
-
-    def contract_lines(self, condition: Column) -> DataFrame:
-        """The lines of valid contracts that meet a condition, with their contract's columns.
-
-        Both sides are plain scans, so Spark pushes each its part of the condition and adaptive
-        execution splits a contract with very many lines.
-        """
-        lines = self.tables["subscription_lines"]
-        return lines.join(self.valid_contracts(), "header_id").where(condition)
+        headers = self.tables["subscription_headers"].withColumnRenamed("id", "header_id")
+        return headers.where(valid).select("header_id", "contractor_id", "status", "activated_at")
+
+    def contract_lines(self, line_test: Column, contract_test: Column | None = None) -> DataFrame:
+        """The lines and valid contracts that pass their tests, joined."""
+        lines, contracts = self.tables["subscription_lines"], self.valid_contracts()
+        if contract_test is not None:
+            contracts = contracts.where(contract_test)
+        return lookup(lines.where(line_test), contracts, "header_id", "inner", profile=lines)
 
     def beneficiary_links(self) -> DataFrame:
         """``holder_tax_id`` and ``related_tax_id`` wherever one names the other a beneficiary."""

@@ -120,15 +120,16 @@ def _stars(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
             return pa.concat_arrays([batch.column(name) for name in names for batch in batches])
 
         by_rank = np.argsort(both_ends("source_rank", "target_rank").to_numpy())
-        nodes = both_ends("source", "target").take(by_rank).dictionary_encode()
-        left, right = nodes.indices.to_numpy()[np.argsort(by_rank)].reshape(2, -1)
-        centre = np.arange(len(nodes.dictionary))
+        coded = both_ends("source", "target").take(by_rank).dictionary_encode()
+        left, right = coded.indices.to_numpy()[np.argsort(by_rank)].reshape(2, -1)
+        # Nodes are now numbered by rank. Hang each centre under a lower one until no link is cut.
+        nodes, centre = coded.dictionary, np.arange(len(coded.dictionary))
         while (apart := centre[left] != centre[right]).any():
             left, right = centre[left[apart]], centre[right[apart]]
             np.minimum.at(centre, np.maximum(left, right), np.minimum(left, right))
             while (centre[centre] != centre).any():
                 centre = centre[centre]
-        return pa.record_batch({"source": nodes.dictionary, "target": nodes.dictionary.take(centre)})
+        return pa.record_batch({"source": nodes, "target": nodes.take(centre)})
 
     def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, n_links = [], 0

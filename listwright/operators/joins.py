@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Such keys are normal here: a placeholder address, a counter-sales account, a big mail domain.
-Where only sets matter, ``distinct`` removes them before any shuffle. Where both sides of a join
-are plain scans, adaptive execution splits them. It cannot do so when one side is an aggregate
-that is already partitioned by the key, and that is the case that ``lookup`` is for.
+Where only sets matter, ``distinct`` removes them before any shuffle. Where rows must be kept,
+``lookup`` salts them. Adaptive execution alone would not do, since it cannot split a join when
+one side is an aggregate that is already partitioned by the key.
 """
 
 from __future__ import annotations
@@ -50,13 +50,19 @@ def lookup(
     """Join rows to a table with one or a few rows per key, spreading hot keys over many tasks.
 
     The result is that of ``rows.join(facts, on, how)`` for a left, inner, full, semi or anti
-    join, with the columns of ``rows`` first. A hot key's rows are salted into slices and its
-    facts are copied to each slice. Finding the hot keys takes a pass over the key columns, so if
-    ``rows`` is costly to compute, give the scan that it comes from as ``profile``.
+    join, with the columns of ``rows`` first. Small facts are broadcast. Otherwise a hot key's rows
+    are salted into slices and its facts are copied to each slice. Finding the hot keys takes a
+    pass over the key columns, so if ``rows`` is costly to compute, give the scan that it comes
+    from as ``profile``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = _hot_keys(rows if profile is None else profile, keys)
-    joined = rows.join(facts, keys, how) if hot is None else _salted(rows, facts, keys, how, hot)
+    profile = rows if profile is None else profile
+    if is_small(profile):
+        joined = rows.join(facts, keys, how)
+    elif how != "full" and is_small(facts):
+        joined = rows.join(F.broadcast(facts), keys, how)
+    else:
+        joined = _salted_join(rows, facts, keys, how, _hot_keys(profile, keys))
     names = list(dict.fromkeys([*rows.columns, *joined.columns]))
     return joined if names == joined.columns else joined.select(*map(column, names))
 
@@ -70,20 +76,25 @@ def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFram
 def unseen(candidates: DataFrame, stored: DataFrame, key: str | None = None) -> DataFrame:
     """The distinct candidates that equal no stored row, in a key or else in all columns."""
     keys = [key] if key else candidates.columns
-    candidates, known = candidates.distinct(), stored.select(*keys)
-    if not is_small(known) and is_small(candidates):
-        # A few candidates need not cause a shuffle of the whole stored table.
-        known = known.join(F.broadcast(candidates), keys, "left_semi")
-    return candidates.join(known.distinct(), keys, "left_anti")
+    known = stored.select(*keys)
+    if not is_small(known):
+        known = narrowed(known, candidates, keys)
+    return candidates.distinct().join(known.distinct(), keys, "left_anti")
 
 
-def memberships(sets: Mapping[str, DataFrame], key: str = "email") -> DataFrame:
+def narrowed(rows: DataFrame, probes: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows for a later join with probes. If those are few, the rest go before they are shuffled."""
+    wanted = probes.select(*keys).distinct()
+    return rows.join(F.broadcast(wanted), keys, "left_semi") if is_small(wanted) else rows
+
+
+def memberships(sets: Mapping[str, DataFrame], keys: Sequence[str] = ("email",)) -> DataFrame:
     """One row per key of any set, with a boolean for each set: one shuffle instead of n joins."""
     tagged = union_all(
-        rows.select(key, F.lit(position).alias("_set"))
+        rows.select(*keys, F.lit(position).alias("_set"))
         for position, rows in enumerate(sets.values())
     )
-    return tagged.groupBy(key).agg(
+    return tagged.groupBy(*keys).agg(
         *(F.bool_or(F.col("_set") == position).alias(name) for position, name in enumerate(sets))
     )
 
@@ -111,8 +122,6 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
 
     The estimate only decides where rows are joined, never which rows come out.
     """
-    if is_small(rows):
-        return None
     slice_rows = _setting(rows, ROWS_PER_SLICE)
     probes = min(_PROBES_PER_SLICE, slice_rows)
     heaviest = (
@@ -128,9 +137,12 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     return hot if n_hot else None
 
 
-def _salted(
-    rows: DataFrame, facts: DataFrame, keys: list[str], how: str, hot: DataFrame
+def _salted_join(
+    rows: DataFrame, facts: DataFrame, keys: list[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
+    if hot is None:
+        return rows.join(facts, keys, how)
+
     def sliced(side: DataFrame, same_key: list[Column], name: str) -> DataFrame:
         matched = side.join(F.broadcast(hot), same_key, "left")
         return matched.withColumn(name, F.coalesce("_slices", F.lit(1))).drop(*hot.columns)

@@ -64,7 +64,8 @@ def record_runs(ledger: DataFrame, runs: Iterable[FinishedRun], schedule: Schedu
     """The ledger with the times of these runs on all rows of their jobs, and new jobs added."""
     finishes = sorted((job, as_utc(at).replace(microsecond=0), took) for job, at, took in runs)
     latest = {finish[0]: finish for finish in finishes}.values()
-    finished = literal_table(ledger.sparkSession, "job string, _at timestamp_ntz, _took double", latest)
+    schema = "job string, _at timestamp_ntz, _took double"
+    finished = literal_table(ledger.sparkSession, schema, latest)
     times = {
         "last_run_at": F.col("_at"),
         "elapsed": elapsed_text(F.col("_took")),

@@ -6,6 +6,7 @@ Validity dates play no part here. Addresses come out normalized.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ SECONDARY = "secondary_subscriber"
 STARTER = "secondary_starter"
 COHORTS = (ACTIVE, NEW, SECONDARY, STARTER)
 
-# The CRM's bounced and blocked lists apply to the primary product only.
-_SCREENED = frozenset({ACTIVE, NEW})
+# The cohorts of the primary product. The CRM's bounced and blocked lists apply only to these.
+_PRIMARY = frozenset({ACTIVE, NEW})
 
 
 def subscribers(tables: Warehouse, run: Run, cohort: str = ACTIVE) -> DataFrame:
@@ -42,29 +43,24 @@ def subscribers(tables: Warehouse, run: Run, cohort: str = ACTIVE) -> DataFrame:
 def subscriber_cohorts(tables: Warehouse, run: Run, cohorts: Sequence[str] = COHORTS) -> DataFrame:
     """One row per ``email`` with a boolean per cohort, from a single pass over the CRM."""
     crm = Crm(tables, run.rules)
-    tests = {name: test for name, test in _line_tests(run).items() if name in cohorts}
-    per_partner = (
-        crm.contract_lines(is_active(run.rules) & any_of(tests.values()))
-        .groupBy("partner_id")
-        .agg(*(F.bool_or(is_true(test)).alias(name) for name, test in tests.items()))
-    )
-    reached = _at_mailboxes(crm, per_partner)
-    if screened := _SCREENED.intersection(cohorts):
-        per_spelling = reached.groupBy("email").agg(*(F.bool_or(name).alias(name) for name in tests))
-        reached = _with_clearance(crm, per_spelling, run).withColumns(
-            {name: F.col(name) & F.col("cleared") for name in screened}
-        )
-    return reached.groupBy(normalized("email").alias("email")).agg(
-        *(F.bool_or(name).alias(name) for name in tests)
-    )
+    tests = [_tests(run, cohort) for cohort in cohorts]
+    lines = crm.contract_lines(any_of(t.line for t in tests), any_of(t.contract for t in tests))
+    passed = {cohort: is_true(t.line & t.contract) for cohort, t in zip(cohorts, tests)}
+    in_cohorts = [F.bool_or(cohort).alias(cohort) for cohort in cohorts]
+
+    reached = _at_mailboxes(crm, lines.withColumns(passed).groupBy("partner_id").agg(*in_cohorts))
+    if screened := _PRIMARY.intersection(cohorts):
+        per_spelling = _with_clearance(crm, reached.groupBy("email").agg(*in_cohorts), run)
+        reached = per_spelling.withColumns({c: F.col(c) & F.col("cleared") for c in screened})
+    return reached.groupBy(normalized("email").alias("email")).agg(*in_cohorts)
 
 
 def activations(tables: Warehouse, run: Run, *, recent_only: bool = False) -> DataFrame:
     """Each distinct ``activated_on`` date and ``email`` of an active subscriber's contract."""
     crm = Crm(tables, run.rules)
-    dated = _line_tests(run)[NEW if recent_only else ACTIVE] & F.col("activated_at").isNotNull()
+    tests = _tests(run, NEW if recent_only else ACTIVE)
     per_partner = (
-        crm.contract_lines(is_active(run.rules) & dated)
+        crm.contract_lines(tests.line, tests.contract & F.col("activated_at").isNotNull())
         .select("partner_id", F.col("activated_at").cast("date").alias("activated_on"))
         .distinct()
     )
@@ -73,16 +69,25 @@ def activations(tables: Warehouse, run: Run, *, recent_only: bool = False) -> Da
     return cleared.select("activated_on", normalized("email").alias("email")).distinct()
 
 
-def _line_tests(run: Run) -> dict[str, Column]:
-    rules, activated = run.rules, F.col("activated_at")
-    since, until = timestamp(run.day(-rules.lookback_days)), timestamp(run.date)
-    starts = F.col("valid_from") == F.lit(rules.starter_date or run.day(-1))
-    return {
-        ACTIVE: is_primary(rules),
-        NEW: is_primary(rules) & (activated >= since) & (activated < until),
-        SECONDARY: is_secondary(rules),
-        STARTER: is_secondary(rules) & starts,
-    }
+class _Tests(NamedTuple):
+    """What one line and its contract must both meet."""
+
+    line: Column
+    contract: Column
+
+
+def _tests(run: Run, cohort: str) -> _Tests:
+    rules = run.rules
+    line = is_primary(rules) if cohort in _PRIMARY else is_secondary(rules)
+    contract = is_active(rules)
+    if cohort == NEW:
+        since, until = timestamp(run.day(-rules.lookback_days)), timestamp(run.date)
+        contract &= (F.col("activated_at") >= since) & (F.col("activated_at") < until)
+    elif cohort == STARTER:
+        line &= F.col("valid_from") == F.lit(rules.starter_date or run.day(-1))
+    elif cohort not in COHORTS:
+        raise ValueError(f"there is no cohort {cohort}")
+    return _Tests(line, contract)
 
 
 def _at_mailboxes(crm: Crm, per_partner: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from listwright.config import Rules
 from listwright.functions.addresses import normalized
 from listwright.functions.clock import timestamp
 from listwright.operators.joins import union_all
+from listwright.sources.warehouse import Warehouse
 
 UNSUBSCRIBED = "unsubscribed"
 HARD_BOUNCED = "hard_bounced"
@@ -67,15 +68,22 @@ def do_not_contact_requests(cells: DataFrame, rules: Rules) -> DataFrame:
     return _addresses(cells.where(F.col("sheet_name") == rules.request_sheet), "email")
 
 
-def candidates(events: DataFrame, cells: DataFrame, rules: Rules) -> dict[str, DataFrame]:
+def candidates(tables: Warehouse, rules: Rules) -> dict[str, DataFrame]:
     """What each suppression list should hold, by its name. Addresses repeat."""
     return {
-        UNSUBSCRIBED: unsubscribes(events),
-        HARD_BOUNCED: hard_bounces(events, rules),
-        DO_NOT_CONTACT: do_not_contact_requests(cells, rules),
+        UNSUBSCRIBED: unsubscribes(tables["mail_events"]),
+        HARD_BOUNCED: hard_bounces(tables["mail_events"], rules),
+        DO_NOT_CONTACT: do_not_contact_requests(tables["dnc_sheet"], rules),
     }
 
 
+def with_candidates(tables: Warehouse, rules: Rules) -> dict[str, DataFrame]:
+    """Each list's entries together with its candidates: what it will match once it has grown."""
+    wanted = candidates(tables, rules)
+    stored = suppression_lists(tables["address_lists"])
+    return {name: entries.unionByName(wanted[name]) for name, entries in stored.items()}
+
+
 def growth_counts(lists: Mapping[str, DataFrame], wanted: Mapping[str, DataFrame]) -> DataFrame:
     """Each list's ``previous``, ``added`` and ``total`` entries if it took what it lacks."""
     entries = stacked(lists).withColumn("stored", F.lit(1))

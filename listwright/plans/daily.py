@@ -159,7 +159,7 @@ def _daily_steps(
 
 
 def _refresh_steps(sources: Warehouse, store: Store, run: Run, report: RunReport) -> Iterator[str]:
-    wanted = suppression.candidates(sources["mail_events"], sources["dnc_sheet"], run.rules)
+    wanted = suppression.candidates(sources, run.rules)
     for name, table in store.lists.items():
         report.lists[name] = grow_list(table, wanted[name])
         yield name

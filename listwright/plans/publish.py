@@ -54,24 +54,25 @@ def export_newsletters(
 def export_editorial(store: Store, subscribers: DataFrame, run: Run) -> None:
     """Write the CSV folder of the editorial mailing."""
     if _is_pending(store.editorial_export, run):
-        if run.safeguards.suppress_editorial:
-            subscribers = audiences.without_suppressed(subscribers, store.preferences.read())
-        store.editorial_export.write(audiences.editorial_export(subscribers, run), _batch_label(run))
+        audience = audiences.editorial_audience(subscribers, store.preferences.read(), run)
+        store.editorial_export.write(audiences.editorial_export(audience, run), _batch_label(run))
 
 
 def import_exports(store: Store, catalogue: DataFrame, run: Run) -> None:
     """Merge the written files into the endpoint table. A rehearsal starts from the live one."""
-    if _is_pending(store.endpoints, run):
-        apps = broadcast_if_small(catalogue.select(F.col("name").alias("newsletter"), "app_id"))
-        newsletters = store.newsletter_exports.read().join(apps, "newsletter")
-        editorial = store.editorial_export.read()
-        editorial = editorial.withColumn("app_id", F.lit(run.campaign.editorial_app_id))
-        imported = union_all([newsletters, editorial]).drop("newsletter", "channel_type")
-        live = store.in_mode(test=False).endpoints
-        store.endpoints.update(
-            lambda own: endpoints.import_endpoints(live.read() if store.test else own, imported, run),
-            _batch_label(run),
-        )
+    if not _is_pending(store.endpoints, run):
+        return
+    apps = broadcast_if_small(catalogue.select(F.col("name").alias("newsletter"), "app_id"))
+    newsletters = store.newsletter_exports.read().join(apps, "newsletter")
+    editorial_app = F.lit(run.campaign.editorial_app_id)
+    editorial = store.editorial_export.read().withColumn("app_id", editorial_app)
+    imported = union_all([newsletters, editorial]).drop("newsletter", "channel_type")
+
+    def with_import(stored: DataFrame) -> DataFrame:
+        before = store.in_mode(test=False).endpoints.read() if store.test else stored
+        return endpoints.import_endpoints(before, imported, run)
+
+    store.endpoints.update(with_import, _batch_label(run))
 
 
 def repoint_segments(store: Store, catalogue: DataFrame, run: Run) -> None:

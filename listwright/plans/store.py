@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.operators import entitlements
 from listwright.operators.endpoints import DEFINITION_SCHEMA
+from listwright.operators.preferences import mark_bounced
 from listwright.operators.suppression import SUPPRESSION_LISTS, list_entries, stacked
 from listwright.sources import schemas
 from listwright.sources.exports import EditorialExport, NewsletterExports
@@ -45,7 +46,13 @@ class Store:
             name: self.table(name, "email string", initial=partial(self._initial_list, name))
             for name in SUPPRESSION_LISTS
         }
-        self.preferences = self.table("segments", initial=partial(self._initial, "segments"))
+        # Between daily runs, bounced addresses are appended instead of rewriting the wide rows.
+        self.preferences = self.table(
+            "segments",
+            initial=partial(self._initial, "segments"),
+            merge=mark_bounced,
+            additions_schema="email string",
+        )
         self.endpoints = self.table("endpoints", initial=partial(self._initial, "endpoints"))
         self.ledger = self.table(
             "run_ledger", schemas.RUN_LEDGER, initial=partial(self._initial, "run_ledger")
@@ -63,7 +70,7 @@ class Store:
         """Where the table or folder of this name lies."""
         return f"{self.root}/{name}{TEST_SUFFIX if self.test else ''}"
 
-    def table(self, name: str, schema: str | None = None, **options: Callable) -> StoredTable:
+    def table(self, name: str, schema: str | None = None, **options: Any) -> StoredTable:
         """A table under the root, whether or not it has been written yet."""
         return StoredTable(self.spark, self.path(name), schema, **options)
 
@@ -79,6 +86,7 @@ class Store:
             segments=self.preferences.read(),
             endpoints=self.endpoints.read(),
             run_ledger=self.whole_ledger(sources),
+            segment_definitions=self.definitions.read() if self.definitions.current() else None,
         )
 
     def whole_ledger(self, sources: Warehouse) -> DataFrame:

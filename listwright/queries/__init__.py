@@ -24,6 +24,7 @@ from listwright.queries import (
     identity,
     predictions,
     preferences,
+    previews,
     publishing,
     quality,
     suppression,
@@ -36,6 +37,7 @@ _TOPICS = (
     preferences,
     publishing,
     audits,
+    previews,
     quality,
     history,
     identity,

@@ -5,11 +5,10 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listwright.config import Run
 from listwright.operators import suppression
-from listwright.operators.audiences import audiences
+from listwright.operators.audiences import recipients
 from listwright.operators.subscribers import activations, subscribers
 from listwright.queries.base import DEFAULT_RUN, RUN_DATE, Data, open_tables
 from listwright.queries.entitlement import ACTIVATIONS_SQL, ACTIVE_SUBSCRIBERS_SQL
@@ -58,12 +57,8 @@ SELECT *, n_both / nullif(n_a + n_b - n_both, 0) AS jaccard FROM (
 def suppression_leak_audit(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> DataFrame:
     """The addresses that the exports would mail although they belong on a suppression list."""
     tables = open_tables(spark, data)
-    newsletters = audiences(tables["segments"], tables["newsletters"]).select("app_id", "email")
-    editorial = subscribers(tables, run).withColumn("app_id", F.lit(run.campaign.editorial_app_id))
-    stored = suppression.suppression_lists(tables["address_lists"])
-    wanted = suppression.candidates(tables["mail_events"], tables["dnc_sheet"], run.rules)
-    grown = {name: entries.unionByName(wanted[name]) for name, entries in stored.items()}
-    return audience.leaks(newsletters.unionByName(editorial), grown)
+    mailed = recipients(tables["segments"], subscribers(tables, run), tables["newsletters"], run)
+    return audience.leaks(mailed, suppression.with_candidates(tables, run.rules))
 
 
 SUPPRESSION_LEAK_AUDIT_SQL = f"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from listwright.config import Rules, Run
+from listwright.operators.endpoints import segment_definitions
 from listwright.plans.store import Store
 from listwright.sources.scratch import scratch_path
 from listwright.sources.warehouse import Warehouse
@@ -15,7 +17,10 @@ from listwright.sources.warehouse import Warehouse
 Data = str | Warehouse
 
 # A fixed run, so that a query gives the same answer on any day unless it is given another.
-DEFAULT_RUN = Run(dt.datetime(2024, 1, 31, 8, 20), rules=Rules(bounce_since=dt.datetime(2023, 12, 1)))
+DEFAULT_RUN = Run(
+    at=dt.datetime(2024, 1, 31, 8, 20),
+    rules=Rules(bounce_since=dt.datetime(2023, 12, 1)),
+)
 
 # The same run, as the SQL statements write it.
 RUN_DATE = f"DATE '{DEFAULT_RUN.date}'"
@@ -28,6 +33,14 @@ def open_tables(spark: SparkSession, data: Data) -> Warehouse:
     return data if isinstance(data, Warehouse) else Warehouse.from_folder(spark, data, verify=False)
 
 
+def published_segments(tables: Warehouse, run: Run) -> DataFrame:
+    """The definitions in force before a run: the stored ones, or those of a run a day earlier."""
+    if "segment_definitions" in tables:
+        return tables["segment_definitions"]
+    day_before = replace(run, at=run.at - dt.timedelta(days=1))
+    return segment_definitions(tables["newsletters"], day_before)
+
+
 def trial_store(tables: Warehouse) -> Store:
     """A new store in the shared checkpoint folder that starts from the input tables."""
     return Store(tables.spark, scratch_path(tables.spark), tables)

@@ -81,10 +81,8 @@ SELECT * REPLACE (
 )
 FROM ({SEGMENTS_REFRESH_SQL})
 """
-DAILY_REFRESH_SQL = f"""
-WITH segments AS ({DAILY_PREFERENCES_SQL})
-SELECT * FROM ({AUDIENCE_PUBLISH_SQL}) WHERE {_GATE_IS_OPEN}
-"""
+PLANNED_MEMBERS_SQL = f"WITH segments AS ({DAILY_PREFERENCES_SQL}) FROM ({AUDIENCE_PUBLISH_SQL})"
+DAILY_REFRESH_SQL = f"SELECT * FROM ({PLANNED_MEMBERS_SQL}) WHERE {_GATE_IS_OPEN}"
 
 
 def daily_refresh_strict(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -93,7 +91,7 @@ def daily_refresh_strict(spark: SparkSession, data: Data, *, run: Run = DEFAULT_
     return members.select("app_id", "address", "segment_id")
 
 
-DAILY_REFRESH_STRICT_SQL = f"""
+STRICT_MEMBERS_SQL = f"""
 WITH crm_listed AS (SELECT lower(trim(email, ' ')) AS email FROM ({CRM_LISTED_SQL})),
 active AS (
     SELECT email, bool_or(activated_at::DATE = {RUN_DATE} - 1) OR {_OWN_LAST_DATE} IS NULL AS is_new
@@ -135,8 +133,8 @@ mailed AS (
 )
 SELECT * FROM mailed
 ANTI JOIN ({SUPPRESSION_APPEND_SQL}) ON lower(trim(email, ' ')) = lower(trim(address, ' '))
-WHERE {_GATE_IS_OPEN}
 """
+DAILY_REFRESH_STRICT_SQL = f"SELECT * FROM ({STRICT_MEMBERS_SQL}) WHERE {_GATE_IS_OPEN}"
 
 
 def daily_refresh_test_mode(

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from listwright.config import Run
@@ -12,14 +9,20 @@ from listwright.operators import endpoints
 from listwright.operators.audiences import audiences
 from listwright.operators.subscribers import subscribers
 from listwright.plans import maintenance, publish
-from listwright.queries.base import DEFAULT_RUN, RUN_DATE, RUN_TIME, Data, open_tables, trial_store
+from listwright.queries.base import (
+    DEFAULT_RUN,
+    RUN_DATE,
+    RUN_TIME,
+    Data,
+    open_tables,
+    published_segments,
+    trial_store,
+)
 from listwright.queries.entitlement import ACTIVE_SUBSCRIBERS_SQL
 from listwright.reports.audience import reconciliation
 from listwright.sources.scratch import materialize
 
-# The run that the segments point at until the default run has finished.
-PREVIOUS_RUN = replace(DEFAULT_RUN, at=DEFAULT_RUN.at - dt.timedelta(days=1))
-PREVIOUS_TIME = f"'{PREVIOUS_RUN.at}'"
+PREVIOUS_TIME = f"(TIMESTAMP {RUN_TIME} - INTERVAL 1 DAY)"
 
 
 def newsletter_audiences(spark: SparkSession, data: Data) -> DataFrame:
@@ -154,10 +157,10 @@ WHERE imported_at >= {RUN_DATE} - 30
 """
 
 
-def segment_members(spark: SparkSession, data: Data, *, run: Run = PREVIOUS_RUN) -> DataFrame:
-    """The stored endpoints that the segments hold while they point at a past run."""
+def segment_members(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The stored endpoints that a campaign would reach if it were sent before the run."""
     tables = open_tables(spark, data)
-    definitions = endpoints.segment_definitions(tables["newsletters"], run)
+    definitions = published_segments(tables, run)
     columns = ("app_id", "segment_id", "address")
     return endpoints.segment_members(tables["endpoints"], definitions, *columns)
 
@@ -169,11 +172,12 @@ WHERE include_id = md5({PREVIOUS_TIME} || word) AND address IS NOT NULL
 
 
 def endpoint_reconciliation(
-    spark: SparkSession, data: Data, *, run: Run = PREVIOUS_RUN
+    spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """The addresses on which the preferences and the segments of a past run disagree."""
+    """The addresses on which the preferences and the published segments disagree."""
     tables = open_tables(spark, data)
-    return reconciliation(tables["segments"], tables["endpoints"], tables["newsletters"], run)
+    published = published_segments(tables, run)
+    return reconciliation(tables["segments"], tables["endpoints"], tables["newsletters"], published)
 
 
 ENDPOINT_RECONCILIATION_SQL = f"""

@@ -19,8 +19,9 @@ def source_scan(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> D
     extract = replace(
         open_tables(spark, data).source("subscription_lines"),
         columns=("header_id", "partner_id", "product", "valid_from", "valid_to"),
+        condition=is_primary(run.rules) | is_secondary(run.rules),
     )
-    return extract.scan(spark, test=run.test).where(is_primary(run.rules) | is_secondary(run.rules))
+    return extract.scan(spark, test=run.test)
 
 
 SOURCE_SCAN_SQL = """

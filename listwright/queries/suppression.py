@@ -58,7 +58,7 @@ def suppression_append(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RU
     """Grow the three suppression lists and return them as stored."""
     tables = open_tables(spark, data)
     store = trial_store(tables)
-    wanted = suppression.candidates(tables["mail_events"], tables["dnc_sheet"], run.rules)
+    wanted = suppression.candidates(tables, run.rules)
     for name, table in store.lists.items():
         grow_list(table, wanted[name])
     return suppression.stacked(store.read_lists())
@@ -79,7 +79,7 @@ WHERE list_name IN ('unsubscribed', 'hard_bounced', 'do_not_contact')
 def suppression_counts(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each suppression list's size before and after the day's additions."""
     tables = open_tables(spark, data)
-    wanted = suppression.candidates(tables["mail_events"], tables["dnc_sheet"], run.rules)
+    wanted = suppression.candidates(tables, run.rules)
     return suppression.growth_counts(suppression.suppression_lists(tables["address_lists"]), wanted)
 
 

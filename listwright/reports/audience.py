@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwright.config import Run
 from listwright.functions.addresses import normalized
 from listwright.functions.flags import column, is_true
-from listwright.functions.tokens import batch_token
 from listwright.operators.audiences import audiences, by_flag, catalogue_flags, mailable
-from listwright.operators.joins import broadcast_if_small, union_all
+from listwright.operators.joins import lookup, union_all
 from listwright.operators.preferences import REFRESHED_FLAGS, newsletter_flags, refresh
 from listwright.operators.suppression import stacked
+from listwright.sources.scratch import materialize
 from listwright.sources.tables import literal_table
 
 
@@ -46,53 +47,44 @@ def overlap(preferences: DataFrame, catalogue: DataFrame) -> DataFrame:
     Addresses are first counted by the combination of newsletters that they take. The matrix is
     summed from those counts, so no pairs are formed for any address.
     """
-    flags, entries = newsletter_flags(preferences), catalogue_flags(catalogue)
-    combinations = (
+    flags = newsletter_flags(preferences)
+    in_each = F.array(*(F.when(column(flag), F.count("*")) for flag in flags))
+    per_combination = (
         mailable(preferences)
         .groupBy("email")
         .agg(*(F.bool_or(is_true(flag)).alias(flag) for flag in flags))
         .groupBy(*map(column, flags))
-        .count()
+        .agg(in_each.alias("in_each"))
     )
-    takes = F.array(*(column(flag) if flag in flags else F.lit(False) for flag in entries.values()))
-    takers = combinations.select(takes.cast("array<boolean>").alias("takes"), "count")
-
-    def readers_of_each(among: Column) -> Column:
-        tests = (among & F.col("takes")[place] for place in range(len(entries)))
-        return F.array(*(F.sum(F.when(test, F.col("count")).otherwise(0)) for test in tests))
-
-    # A combination of weight nought keeps every newsletter in the result when nobody takes any.
-    nobody = [([False] * len(entries), 0)]
-    matrix = (
-        takers.union(literal_table(catalogue.sparkSession, takers.schema.toDDL(), nobody))
-        .select("*", F.posexplode("takes").alias("a", "takes_a"))
-        .groupBy("a")
-        .agg(readers_of_each(F.lit(True)).alias("all"), readers_of_each(F.col("takes_a")).alias("both"))
-    )
-    names, a, b = F.lit(list(entries)).cast("array<string>"), F.col("a"), F.col("b")
-    cells = matrix.select("a", "all", F.posexplode("both").alias("b", "n_both")).where(a < b)
-    n_a, n_b, n_both = F.get("all", a), F.get("all", b), F.col("n_both")
-    return cells.select(
-        F.get(names, a).alias("newsletter_a"),
-        F.get(names, b).alias("newsletter_b"),
-        n_a.cast("bigint").alias("n_a"),
-        n_b.cast("bigint").alias("n_b"),
-        n_both.cast("bigint").alias("n_both"),
-        F.try_divide(n_both, n_a + n_b - n_both).alias("jaccard"),
+    sums = (F.sum(F.col("in_each")[place]).alias(flag) for place, flag in enumerate(flags))
+    matrix = by_flag(per_combination).groupBy("flag_column").agg(*sums)
+    cells = materialize(matrix.unpivot("flag_column", None, "other", "n"))
+
+    pairs = literal_table(
+        catalogue.sparkSession,
+        "newsletter_a string, a string, newsletter_b string, b string",
+        [(*a, *b) for a, b in combinations(catalogue_flags(catalogue).items(), 2)],
     )
+    counts = {"n_a": ("a", "a"), "n_b": ("b", "b"), "n_both": ("a", "b")}
+    for name, (row, col) in counts.items():
+        at_cell = [F.col("row") == F.col(row), F.col("col") == F.col(col)]
+        pairs = pairs.join(cells.toDF("row", "col", name), at_cell, "left").drop("row", "col")
+    jaccard = F.try_divide("n_both", F.col("n_a") + F.col("n_b") - F.col("n_both"))
+    return pairs.fillna(0).select("newsletter_a", "newsletter_b", *counts, jaccard.alias("jaccard"))
 
 
 def reconciliation(
-    preferences: DataFrame, endpoints: DataFrame, catalogue: DataFrame, published: Run
+    preferences: DataFrame, endpoints: DataFrame, catalogue: DataFrame, definitions: DataFrame
 ) -> DataFrame:
-    """The addresses on which a newsletter's audience and its segment of a past run disagree.
+    """The addresses on which a newsletter's audience and its published segment disagree.
 
     ``state`` is ``surplus`` if published but not wanted, ``stale`` if wanted but imported only
     under another token, and ``missing`` if wanted but never imported.
     """
-    token = batch_token(F.col("name"), published).alias("token")
-    batches = broadcast_if_small(catalogue.select(F.col("name").alias("newsletter"), "app_id", token))
-    imported = endpoints.join(batches, "app_id").select(
+    tokens = definitions.select("app_id", "segment_id", F.col("include_id").alias("token"))
+    entries = catalogue.select(F.col("name").alias("newsletter"), "app_id", "segment_id")
+    batches = materialize(entries.join(tokens, ["app_id", "segment_id"], "left"))
+    imported = lookup(endpoints, batches, "app_id", "inner").select(
         "newsletter", "address", is_true(F.col("include_id") == F.col("token")).alias("published")
     )
     wanted = audiences(preferences, catalogue).select(

@@ -58,9 +58,9 @@ def lapse_forecast(
     # Adding one flips the trailing ones and the first nought, which is the first day out.
     first_out = F.bit_count(days.bitwiseXOR(days + 1)) - 1
     days_out = days_ahead + 1 - F.bit_count(days)
-    return members.where((first_out > 0) & (days_out > 0)).select(
-        "email", F.date_add(F.lit(run.date), first_out).alias("lapses_on"), days_out.alias("days_out")
-    )
+    lapses_on = F.date_add(F.lit(run.date), first_out)
+    lapsing = members.where((first_out > 0) & (days_out > 0))
+    return lapsing.select("email", lapses_on.alias("lapses_on"), days_out.alias("days_out"))
 
 
 def _turning_points(lines: DataFrame) -> DataFrame:

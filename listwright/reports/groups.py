@@ -32,11 +32,11 @@ def identity_groups(tables: Warehouse, rules: Rules) -> DataFrame:
         .select("partner_id", F.concat(F.lit("mail:"), normalized("email")).alias("key"))
     )
     known = lookup(mailboxes, partners.select("partner_id"), "partner_id", "left_semi")
-    return group_partners(partners, tax_ids.unionByName(known))
+    return group_partners(partners.select("partner_id"), tax_ids.unionByName(known))
 
 
 def group_partners(partners: DataFrame, keys: DataFrame) -> DataFrame:
-    """``group_id`` and ``group_size`` of each ``partner_id``, where sharing a ``key`` joins them.
+    """Add ``group_id`` and ``group_size`` to partners, where sharing a ``key`` joins them.
 
     Each partner is linked only to the least partner with the key, never to all the others.
     """
@@ -49,7 +49,7 @@ def group_partners(partners: DataFrame, keys: DataFrame) -> DataFrame:
     links = lookup(keys, shared, "key", "inner").select("partner_id", "least")
     groups = connected_components(links).toDF("partner_id", "group_id", "group_size")
     return partners.join(groups, "partner_id", "left").select(
-        "partner_id",
+        *partners.columns,
         F.coalesce("group_id", "partner_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
@@ -58,5 +58,6 @@ def group_partners(partners: DataFrame, keys: DataFrame) -> DataFrame:
 def beneficiary_chains(tables: Warehouse, run: Run) -> DataFrame:
     """Each tax id that a chain of beneficiaries reaches from a holder, and its shortest chain."""
     crm = Crm(tables, run.rules)
-    holders = crm.contract_lines(is_primary(run.rules) & in_force(run.date)).select("partner_tax_id")
-    return nearest_roots(crm.beneficiary_links(), holders).toDF("tax_id", "hops", "root_tax_id")
+    held = crm.contract_lines(is_primary(run.rules) & in_force(run.date))
+    chains = nearest_roots(crm.beneficiary_links(), held.select("partner_tax_id"))
+    return chains.toDF("tax_id", "hops", "root_tax_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from listwright.config import Rules
 from listwright.functions.addresses import domain_of, has_two_parts, tidied, verdict, with_domain
 from listwright.functions.flags import is_true
-from listwright.operators.joins import lookup, union_all
+from listwright.operators.joins import lookup, narrowed, union_all
 from listwright.reports.groups import group_partners
 from listwright.reports.typos import domain_corrections
 from listwright.sources.scratch import materialize
@@ -42,14 +42,14 @@ def link_records(tables: Warehouse, rules: Rules) -> DataFrame:
     """
     records = materialize(_keyed_records(tables, rules))
     persons = materialize(_persons(records))
-    by_id = materialize(lookup(records, persons.select("partner_id", "person_id"), "partner_id"))
-    linked = by_id.where(F.col("person_id").isNotNull())
-    loose = by_id.where(F.col("person_id").isNull()).drop("person_id")
-    everyone = union_all(
-        [linked.withColumn("matched_by", F.lit(RULES[0])), _match(loose, persons, linked)]
-    )
-    everyone = materialize(everyone.select(*_RECORD, "person_id", "matched_by"))
-    return lookup(everyone, _best_details(linked, rules), "person_id")
+    matched = materialize(_match_exactly(records, persons))
+    linked = matched.where(F.col("person_id").isNotNull())
+    loose = materialize(matched.where(F.col("person_id").isNull()).select(*records.columns))
+
+    guessed = materialize(_match_loosely(loose, persons, _mailboxes(records, persons)))
+    everyone = linked.select(*guessed.columns).unionByName(guessed)
+    own = linked.where(F.col("matched_by") == "partner_id")
+    return lookup(everyone, _best_details(own, rules), "person_id")
 
 
 def tax_key(tax_id: Column | str, rules: Rules) -> Column:
@@ -59,20 +59,25 @@ def tax_key(tax_id: Column | str, rules: Rules) -> Column:
     return F.when(bare.rlike("[0-9]"), bare)
 
 
-def slip_keys(text: Column) -> Column:
-    """Keys that two texts share just when one wrong, missing or swapped character at most differs."""
-
-    def keys_at(place: Column) -> Column:
-        first, second = text.substr(place, F.lit(1)), text.substr(place + 1, F.lit(1))
-        either_order = F.concat(F.lit("~"), F.least(first, second), F.greatest(first, second))
-        return F.array(
-            F.overlay(text, F.lit("?"), place, 1),
-            F.overlay(text, F.lit("?"), place, 0),
-            F.overlay(text, either_order, place, 2),
-        )
+def with_slips(rows: DataFrame) -> DataFrame:
+    """The rows, once for each ``slip`` of their ``tax_key``: the key with one place left open.
 
-    keys = F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), keys_at))
-    return F.when(F.length(text).between(*TAX_ID_LENGTHS), keys)
+    Two keys share a slip just when they differ at most in one wrong or missing character, or in
+    two swapped neighbours.
+    """
+    key, place = F.col("tax_key"), F.col("place")
+    first, second = key.substr(place, F.lit(1)), key.substr(place + 1, F.lit(1))
+    either_order = F.concat(F.lit("~"), F.least(first, second), F.greatest(first, second))
+    slips = F.array(
+        F.overlay(key, F.lit("?"), place, 1),
+        F.overlay(key, F.lit("?"), place, 0),
+        F.overlay(key, either_order, place, 2),
+    )
+    return (
+        rows.where(F.length(key).between(*TAX_ID_LENGTHS))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(key) + 1)))
+        .select(*rows.columns, F.explode(slips).alias("slip"))
+    )
 
 
 def _keyed_records(tables: Warehouse, rules: Rules) -> DataFrame:
@@ -111,12 +116,15 @@ def _persons(records: DataFrame) -> DataFrame:
     """``partner_id``, ``tax_key`` and ``person_id`` of each partner."""
     partners = records.where(F.col("source") == "partner").select("partner_id", "tax_key")
     mailboxes = materialize(_mailboxes(records, partners))
-    contested = mailboxes.groupBy("mail_key").agg((F.min("tax_key") < F.max("tax_key")).alias("x"))
-    shared = lookup(mailboxes, contested.where("x"), "mail_key", "left_semi")
-    near = shared.select("partner_id", "mail_key", F.explode(slip_keys(F.col("tax_key"))).alias("slip"))
+    contested = (
+        mailboxes.groupBy("mail_key")
+        .agg((F.min("tax_key") < F.max("tax_key")).alias("contested"))
+        .where("contested")
+    )
+    near = with_slips(lookup(mailboxes, contested, "mail_key", "left_semi"))
     keys = partners.dropna().union(near.select("partner_id", F.concat_ws(" ", "slip", "mail_key")))
     groups = group_partners(partners, keys.toDF("partner_id", "key"))
-    return partners.join(groups.select("partner_id", F.col("group_id").alias("person_id")), "partner_id")
+    return groups.select("partner_id", "tax_key", F.col("group_id").alias("person_id"))
 
 
 def _mailboxes(records: DataFrame, partners: DataFrame) -> DataFrame:
@@ -125,49 +133,54 @@ def _mailboxes(records: DataFrame, partners: DataFrame) -> DataFrame:
     return lookup(contacts, partners, "partner_id", "inner")
 
 
-def _match(loose: DataFrame, persons: DataFrame, linked: DataFrame) -> DataFrame:
-    """Find ``person_id`` and ``matched_by`` for records that name no existing partner."""
-    known = _clues(union_all([persons, _mailboxes(linked, persons)]))
-    probes = materialize(_clues(loose))
-    wanted = lookup(known, probes.select("clue").distinct(), "clue", "left_semi")
-    owners = wanted.groupBy("clue").agg(
-        F.min("person_id").alias("least"), F.max("person_id").alias("greatest")
-    )
-    # A record with a tax id of its own that matches nobody is not the owner of its mailbox.
-    fits = (F.col("rule") != RULES.index("mailbox")) | F.col("tax_key").isNull()
-    decided = F.when(F.min("least") == F.max("greatest"), F.struct("rule", F.min("least").alias("id")))
+def _match_exactly(records: DataFrame, persons: DataFrame) -> DataFrame:
+    """Add ``person_id`` and ``matched_by`` where the partner id or else the tax key is known."""
+    by_id = persons.select("partner_id", F.col("person_id").alias("by_id"))
+    by_key = persons.groupBy("tax_key").agg(F.min("person_id").alias("by_key"))
+    found = lookup(lookup(records, by_id, "partner_id"), by_key, "tax_key", profile=records)
+    rule = F.when(F.isnotnull("by_id"), "partner_id").when(F.isnotnull("by_key"), "tax_id")
+    person_id = F.coalesce("by_id", "by_key").alias("person_id")
+    return found.select(*records.columns, person_id, rule.alias("matched_by"))
+
+
+def _match_loosely(loose: DataFrame, persons: DataFrame, mailboxes: DataFrame) -> DataFrame:
+    """Find ``person_id`` and ``matched_by`` for the records that have no exact match."""
+    mailboxes = materialize(narrowed(mailboxes, loose, ["mail_key"]))
+    slips = materialize(with_slips(loose))
+    # Whoever has a tax id that matches nobody's may just share the mailbox of its owner.
+    anonymous = loose.where(F.col("tax_key").isNull())
+    attempts = {
+        "near_tax_id_and_mailbox": _sole_match(slips, with_slips(mailboxes), ["slip", "mail_key"]),
+        "near_tax_id": _sole_match(slips, with_slips(persons), ["slip"]),
+        "mailbox": _sole_match(anonymous, mailboxes, ["mail_key"]),
+    }
+    ranked = (rows.withColumn("rank", F.lit(RULES.index(rule))) for rule, rows in attempts.items())
     return (
-        union_all([lookup(probes.where(fits), owners, "clue", "inner"), loose])
-        .groupBy(*_RECORD, "rule")
-        .agg(decided.alias("match"))
+        union_all([*ranked, loose.select(*_RECORD)])
         .groupBy(*_RECORD)
-        .agg(F.min("match").alias("match"))
-        .select(
-            *_RECORD,
-            F.col("match.id").alias("person_id"),
-            F.get(F.lit(list(RULES)), F.col("match.rule")).alias("matched_by"),
+        .agg(
+            F.min_by("person_id", "rank").alias("person_id"),
+            F.get(F.lit(list(RULES)), F.min("rank")).alias("matched_by"),
         )
     )
 
 
-def _clues(rows: DataFrame) -> DataFrame:
-    """The rows, once for each ``clue`` by which a ``rule`` could recognise them."""
-    slips = rows.withColumn("slip", F.explode(slip_keys(F.col("tax_key"))))
-    evidence = {
-        "tax_id": (rows, F.col("tax_key")),
-        "near_tax_id_and_mailbox": (slips, F.concat("slip", F.lit(" "), "mail_key")),
-        "near_tax_id": (slips, F.col("slip")),
-        "mailbox": (rows, F.col("mail_key")),
-    }
-    clues = union_all(
-        source.select(
-            *rows.columns,
-            F.lit(RULES.index(rule)).alias("rule"),
-            F.concat(F.lit(f"{RULES.index(rule)} "), text).alias("clue"),
-        )
-        for rule, (source, text) in evidence.items()
+def _sole_match(records: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """The records whose keys all lead to one ``person_id``."""
+    ends = F.min("least").alias("least"), F.max("greatest").alias("greatest")
+    owners = (
+        narrowed(known, records, keys)
+        .withColumns({"least": F.col("person_id"), "greatest": F.col("person_id")})
+        .groupBy(*keys)
+        .agg(*ends)
+    )
+    return (
+        lookup(records, owners, keys, "inner")
+        .groupBy(*_RECORD)
+        .agg(*ends)
+        .where(F.col("least") == F.col("greatest"))
+        .select(*_RECORD, F.col("least").alias("person_id"))
     )
-    return clues.where(F.col("clue").isNotNull())
 
 
 def _best_details(linked: DataFrame, rules: Rules) -> DataFrame:

@@ -29,49 +29,27 @@ def integrity_report(tables: Warehouse, rules: Rules) -> DataFrame:
     Rows are counted by key before each join, so a key in very many rows is looked up once.
     """
     partners, lines = tables["partners"], tables["subscription_lines"]
-    headers, relations = tables["subscription_headers"], tables["partner_relations"]
-    dangles = F.col("id").isNull()
-
-    def with_parent(rows: DataFrame, parents: DataFrame, key: str, *others: Column) -> DataFrame:
-        return rows.groupBy(key, *others).count().join(parents, F.col(key) == F.col("id"), "left")
-
-    dated = is_true(F.col("valid_to") >= F.col("valid_from")).alias("dated")
-    tax_id, copy = F.col("tax_id"), F.col("partner_tax_id")
+    headers, listed = tables["subscription_headers"], Crm(tables, rules).listed()
     tax_ids = partners.groupBy("tax_id").count()
-    both_ends = relations.select("holder_tax_id", "related_tax_id", F.lit(1).alias("count"))
-    for end in ("holder", "related"):
-        known = tax_ids.toDF(f"{end}_tax_id", end)
-        both_ends = lookup(both_ends, known, f"{end}_tax_id", profile=relations)
-
     return union_all(
         [
-            _checks(with_parent(tables["contacts"], partners, "partner_id"), contact_partner=dangles),
-            _checks(
-                with_parent(lines, partners, "partner_id", copy, dated),
-                line_partner=dangles,
-                line_dates=~F.col("dated"),
-                line_tax_id=tax_id.isNotNull() & ~tax_id.eqNullSafe(copy),
-            ),
-            _checks(with_parent(lines, headers, "header_id"), line_header=dangles),
-            _checks(with_parent(headers, partners, "contractor_id"), header_contractor=dangles),
-            _checks(both_ends, relation_partners=F.col("holder").isNull() | F.col("related").isNull()),
-            _checks(tax_ids, partner_tax_id=tax_id.isNull() | (F.col("count") > 1)),
-            _checks(
-                Crm(tables, rules).listed().withColumn("count", F.lit(1)),
-                crm_list_null=F.col("email").isNull(),
-            ),
+            _dangling("contact_partner", tables["contacts"], "partner_id", partners),
+            _dangling("line_header", lines, "header_id", headers),
+            _dangling("header_contractor", headers, "contractor_id", partners),
+            _line_checks(lines, partners),
+            _relation_check(tables["partner_relations"], tax_ids),
+            _checks(tax_ids, partner_tax_id=F.isnull("tax_id") | (F.col("count") > 1)),
+            _checks(listed.withColumn("count", F.lit(1)), crm_list_null=F.isnull("email")),
         ]
     )
 
 
 def drop_reasons(tables: Warehouse, rules: Rules) -> DataFrame:
     """For each partner, the first rule of the active subscribers it fails, or ``subscriber``."""
-    crm = Crm(tables, rules)
+    crm, lines = Crm(tables, rules), tables["subscription_lines"]
     contracts = crm.valid_contracts().select("header_id", is_true(is_active(rules)).alias("active"))
     products = (
-        tables["subscription_lines"]
-        .where(is_primary(rules))
-        .join(contracts, "header_id", "left")
+        lookup(lines.where(is_primary(rules)), contracts, "header_id", profile=lines)
         .groupBy("partner_id")
         .agg(F.lit(True).alias("has_product"), F.bool_or("active").alias("active"))
     )
@@ -119,6 +97,32 @@ def status_conflicts(tables: Warehouse, run: Run) -> DataFrame:
     )
 
 
+def _dangling(check_name: str, rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    counted = rows.groupBy(key).count().join(parents, F.col(key) == F.col("id"), "left")
+    return _checks(counted, **{check_name: F.isnull("id")})
+
+
+def _line_checks(lines: DataFrame, partners: DataFrame) -> DataFrame:
+    dated = is_true(F.col("valid_to") >= F.col("valid_from")).alias("dated")
+    tax_id, copy = F.col("tax_id"), F.col("partner_tax_id")
+    counted = lines.groupBy("partner_id", copy, dated).count()
+    keyed = partners.withColumn("partner_id", F.col("id"))
+    return _checks(
+        lookup(counted, keyed, "partner_id", profile=lines),
+        line_partner=F.isnull("id"),
+        line_dates=~F.col("dated"),
+        line_tax_id=tax_id.isNotNull() & ~tax_id.eqNullSafe(copy),
+    )
+
+
+def _relation_check(relations: DataFrame, tax_ids: DataFrame) -> DataFrame:
+    found = relations.withColumn("count", F.lit(1))
+    for end in ("holder", "related"):
+        key = f"{end}_tax_id"
+        found = lookup(found, tax_ids.toDF(key, end), key, profile=relations)
+    return _checks(found, relation_partners=F.isnull("holder") | F.isnull("related"))
+
+
 def _checks(counted: DataFrame, **failures: Column) -> DataFrame:
     """A report row for each named failure, over rows that stand for ``count`` rows each."""
     rows = [

@@ -65,7 +65,7 @@ def bounce_heavy_hitters(events: DataFrame, percent: int = 1) -> DataFrame:
     item. A second counts just those suspects. Neither shuffles the log.
     """
     address = F.lower("destination")
-    bounces = events.where((F.col("event_type") == HARD_BOUNCE) & F.col("destination").contains("@"))
+    bounces = events.where((F.col("event_type") == HARD_BOUNCE) & address.contains("@"))
     items = bounces.select(address.alias("address"), domain_of(address).alias("domain"))
     suspects = items.freqItems(items.columns, percent / 200).first()
     only_suspects = items.select(

@@ -86,7 +86,7 @@ class Source:
 
     schema: the declared columns, as DDL.
     columns: those that are wanted; all declared ones by default.
-    condition: a SQL condition on the rows, which Spark pushes into the scan where it can.
+    condition: a test on the rows, which Spark pushes into the scan where it can.
     test_twin: what to read instead in test mode.
     keep_undeclared: whether other columns pass through, all in their stored order.
     """
@@ -94,7 +94,7 @@ class Source:
     location: Location
     schema: str
     columns: tuple[str, ...] | None = None
-    condition: str | None = None
+    condition: str | Column | None = None
     test_twin: Location | None = None
     keep_undeclared: bool = False
 
@@ -113,7 +113,7 @@ class Source:
         available = rows.columns if self.keep_undeclared else declared.names
         if unknown := [name for name in self.columns or () if name not in available]:
             raise SchemaMismatch(f"{location} has no column {', '.join(unknown)}")
-        if self.condition:
+        if self.condition is not None:
             rows = rows.where(self.condition)
         wanted = list(self.columns or available)
         return rows if wanted == rows.columns else rows.select(*map(column, wanted))

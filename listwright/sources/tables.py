@@ -10,10 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from listwright.sources.files import Path
-from listwright.sources.versions import ADDED, Version, VersionedFolder
-
-# A reader opens at most this many folders of one table.
-MAX_VERSIONS_READ = 32
+from listwright.sources.versions import Version, VersionedFolder
 
 
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
@@ -24,13 +21,15 @@ def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ())
 
 
 class StoredTable(VersionedFolder):
-    """A table whose every change lands whole or not at all.
+    """A table whose every change lands whole or not at all: a snapshot, and additions to it.
 
     schema: the columns, if they are fixed. Otherwise each snapshot brings its own.
     initial: gives the rows that the table holds before its first write. It starts empty if
         there is only a schema.
-    merge: combines rows that share a key, and must give the same whether it sees them at once
-        or in parts. It turns ``append`` into an upsert that need not rewrite the table.
+    merge: applies additions to a snapshot, with the same outcome whether it gets them at once or
+        in parts. By default they are further rows. Another function makes ``append`` an upsert
+        that does not rewrite the table.
+    additions_schema: the columns of the additions, if they are not the table's.
     """
 
     def __init__(
@@ -40,23 +39,25 @@ class StoredTable(VersionedFolder):
         schema: str | None = None,
         *,
         initial: Callable[[], DataFrame] | None = None,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        additions_schema: str | None = None,
     ) -> None:
         super().__init__(spark, path)
-        self.schema = schema
+        self._schema = schema
         self._initial = initial
-        self._merge = merge
+        self._merge = merge or (lambda snapshot, added: snapshot.unionByName(added))
+        self._additions_schema = additions_schema or schema
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change what the result holds."""
         current = self.current()
-        rows = self._scan(current)
-        return self._merged(rows) if len(current) > 1 else rows
+        snapshot = self._snapshot(current)
+        return self._merge(snapshot, self._additions(current[1:])) if current[1:] else snapshot
 
     def create(self) -> None:
         """Store the initial rows, unless the table has been written before."""
         if not self.current():
-            self.replace(self._merged(self._scan([])))
+            self.update(lambda initial: initial)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the table."""
@@ -69,35 +70,36 @@ class StoredTable(VersionedFolder):
             change(self.read()).write.parquet(path)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. Now and then this folds the earlier additions into a new snapshot."""
+        """Store an addition, together with the versions that later ones have outgrown.
+
+        So n additions leave about log n folders to read, and rewrite a row about log n times.
+        """
+        declared = StructType.fromDDL(self._additions_schema) if self._additions_schema else []
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in declared}:
+            raise ValueError(f"{self.path} takes no additions with the columns {rows.dtypes}")
         current = self.current()
-        stored = self._scan(current)
-        if sorted(rows.dtypes) != sorted(stored.dtypes):
-            raise ValueError(f"{self.path} has the columns {stored.dtypes}, not {rows.dtypes}")
-        if self._is_due_for_folding(current):
-            self.replace(self._merged(stored.unionByName(rows)), label)
-        else:
-            with self.new_version(label, ADDED) as path:
-                rows.to(stored.schema).write.parquet(path)
-
-    def _is_due_for_folding(self, current: list[Version]) -> bool:
-        if not current or len(current) >= MAX_VERSIONS_READ:
-            return True
-        if self._merge is None:
-            return False
-        # Folding when the additions outweigh the snapshot costs at most twice their size.
-        snapshot, *additions = (Path(self.spark, version.path).size() for version in current)
-        return sum(additions) >= snapshot
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._merge(rows) if self._merge else rows
-
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        if versions:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*(version.path for version in versions))
+        sizes = [Path(self.spark, version.path).size() for version in current]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        n_kept = next(outgrown, len(current))
+
+        if folded := current[max(n_kept, 1) :]:
+            rows = self._additions(folded).unionByName(rows)
+        if n_kept == 0:
+            rows = self._merge(self._snapshot(current), rows)
+        parent = current[n_kept - 1] if n_kept else None
+        with self.new_version(label, parent=parent, seen=current) as path:
+            rows.write.parquet(path)
+
+    def _snapshot(self, current: list[Version]) -> DataFrame:
+        if current:
+            reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+            return reader.parquet(current[0].path)
         if self._initial:
             return self._initial()
-        if self.schema:
-            return literal_table(self.spark, self.schema)
+        if self._schema:
+            return literal_table(self.spark, self._schema)
         raise FileNotFoundError(f"{self.path} has no complete version")
+
+    def _additions(self, versions: list[Version]) -> DataFrame:
+        paths = [version.path for version in versions]
+        return self.spark.read.schema(self._additions_schema).parquet(*paths)

@@ -15,16 +15,14 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
 from listwright.sources.files import Path
 
-FULL = "full"
-ADDED = "added"
-
 _MARKER = "_COMMITTED"
-_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{FULL}|{ADDED})(?:-(?P<label>[\w-]+))?")
+_NAME = re.compile(r"(?P<number>\d+)-(?:full|after(?P<parent>\d+))(?:-(?P<label>[\w-]+))?")
 
 
 class ConcurrentWrite(RuntimeError):
@@ -33,10 +31,10 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One write: a full snapshot, or rows added to the snapshot before it."""
+    """One write: an addition to the version numbered ``parent``, or else a full snapshot."""
 
     number: int
-    kind: str
+    parent: int | None
     label: str | None
     path: str
 
@@ -49,13 +47,15 @@ class VersionedFolder:
         self.path = path.rstrip("/")
 
     def current(self) -> list[Version]:
-        """The latest complete snapshot and the complete additions since, oldest first."""
-        found = []
-        for version in filter(self._is_complete, self._newest_first()):
-            found.append(version)
-            if version.kind == FULL:
-                break
-        return found[::-1]
+        """The newest complete version and those it builds on, from the snapshot onwards."""
+        versions = self._newest_first()
+        chain = list(islice(filter(self._is_complete, versions), 1))
+        while chain and chain[0].parent is not None:
+            parents = [v for v in versions if v.number == chain[0].parent and self._is_complete(v)]
+            if not parents:
+                raise FileNotFoundError(f"{chain[0].path} builds on a version that is gone")
+            chain.insert(0, parents[0])
+        return chain
 
     def latest(self) -> Version:
         """The newest complete version."""
@@ -70,32 +70,44 @@ class VersionedFolder:
 
     def is_at(self, label: str) -> bool:
         """Whether the newest complete version has this label."""
-        return [version.label for version in self.current()[-1:]] == [label]
+        current = self.current()
+        return bool(current) and current[-1].label == label
 
     def superseded(self) -> list[str]:
         """The subfolders that no new reader opens, for a retention policy to expire."""
         current = self.current()
-        return [v.path for v in self._newest_first() if current and v.number < current[0].number]
+        older = (v for v in self._newest_first() if current and v.number < current[-1].number)
+        return [version.path for version in older if version not in current]
 
     @contextmanager
-    def new_version(self, label: str | None = None, kind: str = FULL) -> Iterator[str]:
-        """Yield a path to write to. It becomes visible if the block ends without an error."""
+    def new_version(
+        self,
+        label: str | None = None,
+        *,
+        parent: Version | None = None,
+        seen: list[Version] | None = None,
+    ) -> Iterator[str]:
+        """Yield a path to write to. It becomes visible if the block ends without an error.
+
+        A writer that has already looked at ``current()`` passes what it has ``seen``.
+        """
+        before = self.current() if seen is None else seen
         number = 1 + max((version.number for version in self._newest_first()), default=0)
-        name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
+        kind = f"after{parent.number}" if parent else "full"
+        name = "-".join(filter(None, [f"{number:08d}", kind, label]))
         if not _NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, _ and -: {label!r}")
-        before = self.current()
         yield f"{self.path}/{name}"
         if self.current() != before:
             raise ConcurrentWrite(f"{self.path} changed while {name} was being written")
         Path(self.spark, f"{self.path}/{name}/{_MARKER}").create()
 
     def _newest_first(self) -> list[Version]:
-        matches = filter(None, map(_NAME.fullmatch, Path(self.spark, self.path).names()))
-        versions = [
-            Version(int(match["number"]), match["kind"], match["label"], f"{self.path}/{match[0]}")
-            for match in matches
-        ]
+        versions = []
+        for match in filter(None, map(_NAME.fullmatch, Path(self.spark, self.path).names())):
+            parent = int(match["parent"]) if match["parent"] else None
+            path = f"{self.path}/{match[0]}"
+            versions.append(Version(int(match["number"]), parent, match["label"], path))
         return sorted(versions, key=lambda version: version.number, reverse=True)
 
     def _is_complete(self, version: Version) -> bool:

@@ -23,7 +23,11 @@ def newcomers(store: Store) -> StoredTable:
 
 def current_endpoints(store: Store) -> StoredTable:
     """The table of each endpoint's latest import."""
-    return store.table("current_endpoints", schemas.ENDPOINTS, merge=latest_imports)
+
+    def latest_of(stored: DataFrame, imported: DataFrame) -> DataFrame:
+        return latest_imports(stored.unionByName(imported))
+
+    return store.table("current_endpoints", schemas.ENDPOINTS, merge=latest_of)
 
 
 def announce_subscribers(

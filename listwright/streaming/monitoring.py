@@ -28,8 +28,9 @@ _HOUR = ("hour_start", "app_id", "event_type")
 def hourly_counts(store: Store) -> StoredTable:
     """The table of events and late events per hour, application and type."""
 
-    def added_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*_HOUR).agg(*(F.sum(n).alias(n) for n in ("n_events", "n_late")))
+    def added_up(stored: DataFrame, more: DataFrame) -> DataFrame:
+        sums = (F.sum(count).alias(count) for count in ("n_events", "n_late"))
+        return stored.unionByName(more).groupBy(*_HOUR).agg(*sums)
 
     schema = (
         "hour_start timestamp_ntz, app_id string, event_type string, n_events bigint, n_late bigint"

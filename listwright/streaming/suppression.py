@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from listwright.config import Rules
-from listwright.functions.flags import is_true
 from listwright.operators import suppression
-from listwright.operators.joins import lookup
-from listwright.operators.preferences import mark_bounced
 from listwright.plans.lists import append_unseen
 from listwright.plans.store import Store
 from listwright.streaming.feeds import run_batches
@@ -37,14 +34,9 @@ def grow_lists(
 def flag_bounces(
     events: DataFrame, store: Store, rules: Rules, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Raise ``hard_bounce`` in the preference table.
-
-    A batch that changes a row rewrites the table, so give a large table a long interval.
-    """
+    """Raise ``hard_bounce`` in the preference table, at a cost that follows the batch's size."""
 
     def store_batch(bounced: DataFrame, _label: str) -> None:
-        unmarked = store.preferences.read().where(~is_true("hard_bounce")).select("email")
-        if not lookup(unmarked, bounced.distinct(), "email", "left_semi").isEmpty():
-            store.preferences.update(lambda stored: mark_bounced(stored, bounced))
+        store.preferences.append(bounced.distinct())
 
     return run_batches(suppression.hard_bounces(events, rules), store_batch, checkpoint, every)

@@ -15,6 +15,7 @@ RUN_AT = dt.datetime(2024, 1, 31, 8, 20)
 PLACEHOLDER = "sin.correo@relleno.example"
 DOMAINS = ["post.example"] * 12 + ["mail.example", "pots.example", "post.exampel", "pst.example"]
 PRODUCTS = ["PLAN STANDARD", "STANDARD", "X PROMO", "STANDARD + PROMO", "standard", "OTHER", None]
+EVENT_TYPES = ["unsubscribe", "hardbounce", "softbounce", "HardBounce"]
 CATALOGUE = {
     "daily": "nl_primary",
     "extra": "nl_secondary",
@@ -33,7 +34,7 @@ SPELLINGS = [
     "{}\t".format,
     "{}\n".format,
     "{}\r\n".format,
-    "{} ".format,
+    "{}\xa0".format,
     "{0},home.{0}".format,
     '"home"<{}>'.format,
     "\\{}\\".format,
@@ -155,7 +156,7 @@ def _suppression_sources(dice: _Dice, n: int, blocking: float) -> dict[str, list
         events.append(
             {
                 "event_id": event_id,
-                "event_type": dice.choice(["unsubscribe", "hardbounce", "softbounce", "HardBounce"]),
+                "event_type": dice.choice(EVENT_TYPES),
                 "destination": dice.address(),
                 "app_id": dice.choice(["app0", "app1", "unknown", None]),
                 "event_timestamp": dice.or_null(at),

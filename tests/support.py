@@ -69,10 +69,13 @@ def addresses(spark: SparkSession, *emails: str | None) -> DataFrame:
     return spark.createDataFrame(pa.table({"email": pa.array(emails, pa.string())}))
 
 
-def warehouse(spark: SparkSession, *parts: Mapping[str, list[dict]], **more: list[dict]) -> Warehouse:
+def warehouse(spark: SparkSession, *parts: Mapping[str, list], **more: list) -> Warehouse:
     """All input tables, holding the rows of all parts."""
-    merged = {name: [row for part in (*parts, more) for row in part.get(name, [])] for name in SCHEMAS}
-    return Warehouse(spark, {name: table(spark, name, *records) for name, records in merged.items()})
+    tables = {
+        name: table(spark, name, *(row for part in (*parts, more) for row in part.get(name, [])))
+        for name in SCHEMAS
+    }
+    return Warehouse(spark, tables)
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
@@ -135,7 +138,7 @@ def event(number: int, kind: str, destination: str | None, at: dt.datetime | Non
 
 
 def rows(result: DataFrame, *columns: str) -> Counter:
-    """A result's rows, or some of their columns, with repeats. A single column gives bare values."""
+    """A result's rows, or some of their columns, with repeats. One column gives bare values."""
     found = (result.select(*columns) if columns else result).collect()
     return Counter(row[0] if len(row) == 1 else tuple(row) for row in found)
 

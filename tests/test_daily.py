@@ -130,7 +130,7 @@ def test_a_run_cut_off_in_every_write_ends_like_a_clean_one(
     assert contents(store) == contents(clean_run[0])
 
 
-def test_a_restart_later_in_the_day_publishes_a_new_whole_batch(spark, sources, clean_run, tmp_path):
+def test_a_restart_hours_later_publishes_a_whole_new_batch(spark, sources, clean_run, tmp_path):
     store = Store(spark, tmp_path, sources)
     assert list(daily_refresh(sources, store, RUN, stop_after="endpoints").steps)[-1] == "endpoints"
     daily_refresh(sources, store, replace(RUN, at=RUN.at + dt.timedelta(hours=2)))
@@ -157,7 +157,7 @@ def test_a_new_installation_starts_from_nothing_and_goes_on_the_next_day(spark,
 def test_a_rehearsal_starts_from_the_live_tables_and_changes_none(spark, sources, tmp_path):
     live = Store(spark, tmp_path, sources)
     live.preferences.replace(sources["segments"].selectExpr("*", "true AS nl_later"))
-    live.ledger.replace(table(spark, "run_ledger", {"job": "audience_refresh", "last_run_at": RUN.at}))
+    live.ledger.replace(table(spark, "run_ledger", {**UPSTREAM, "job": "audience_refresh"}))
     twins = live.in_mode(test=True)
     twins.preferences.replace(table(spark, "segments", {"email": "outdated@x"}))
     before = files_under(tmp_path)

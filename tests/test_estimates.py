@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -44,7 +45,8 @@ def test_event_reach(spark, any_size_folder):
         WITH dated AS ({DATED_EVENTS_SQL})
         SELECT event_type, day, count(DISTINCT address) FILTER (event_date = day),
                count(DISTINCT address)
-        FROM (SELECT DISTINCT event_type, event_date AS day FROM dated) JOIN dated USING (event_type)
+        FROM (SELECT DISTINCT event_type, event_date AS day FROM dated)
+        JOIN dated USING (event_type)
         WHERE event_date BETWEEN day - 6 AND day GROUP BY ALL
     """
     found = estimates.event_reach_approx(spark, any_size_folder)
@@ -70,7 +72,7 @@ def test_delay_quantiles(spark, any_size_folder):
     """
     delays = dict(exact(any_size_folder, sql))
     found = estimates.event_delay_quantiles_approx(spark, any_size_folder).collect()
-    assert sorted(row[:2] for row in found) == [(t, p) for t in sorted(delays) for p in (50, 90, 99)]
+    assert bag(*(row[:2] for row in found)) == bag(*product(delays, (50, 90, 99)))
     for kind, percent, n, estimate in found:
         assert n == len(delays[kind])
         low = max(math.floor((percent / 100 - 0.005) * n), 1)

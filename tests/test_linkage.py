@@ -97,7 +97,9 @@ def test_held_out_contacts_are_found_again_after_a_slip(spark, medium_folder):
         at = dice.randrange(1, 9)
         slip = dice.choice(["", "7", tax_id[at] * 2])
         mistyped = dice.choice([tax_id[:at] + slip + tax_id[at + 1 :], tax_id.lower(), None])
-        copies.append({"partner_id": -partner_id, "partner_tax_id": mistyped, "email": email.upper()})
+        # The negative id matches no partner, and remembers the right answer.
+        copy = {"partner_id": -partner_id, "partner_tax_id": mistyped, "email": email.upper()}
+        copies.append(copy)
 
     tables = open_tables(spark, medium_folder)
     contacts = tables["contacts"].unionByName(table(spark, "contacts", *copies))

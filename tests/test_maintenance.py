@@ -7,7 +7,7 @@ import pytest
 from listwright import Store
 from listwright.plans import maintenance
 from listwright.sources.csv_files import bulk_load
-from tests.support import RUN, SCHEMAS, bag, files_under, listed, rows, table, warehouse
+from tests.support import RUN, SCHEMAS, bag, listed, rows, table, warehouse
 
 
 @pytest.fixture
@@ -21,8 +21,8 @@ def store(spark, tmp_path):
     imports = [("fresh@x", RUN.at), ("fresh@x", RUN.at.replace(day=2)), (" Left@x", RUN.at)]
     imports.append(("stale@x", RUN.at.replace(year=2023)))
     endpoints = [{"app_id": "a", "address": to, "imported_at": at} for to, at in imports]
-    sources = warehouse(spark, listed("unsubscribed", "LEFT@x"), segments=readers, endpoints=endpoints)
-    return Store(spark, tmp_path, sources)
+    left = listed("unsubscribed", "LEFT@x")
+    return Store(spark, tmp_path, warehouse(spark, left, segments=readers, endpoints=endpoints))
 
 
 def test_a_launch_widens_the_live_table_and_its_test_copy_once(store):
@@ -42,7 +42,8 @@ def test_a_repair_quarantines_and_waits_to_be_adopted(store):
     before = store.preferences.read()
     assert before.count() == 4
     maintenance.adopt_repair(store)
-    assert (store.preferences.read().count(), store.preferences.read().columns) == (2, before.columns)
+    after = store.preferences.read()
+    assert (after.count(), after.columns) == (2, before.columns)
 
 
 def test_in_test_mode_only_the_twin_is_replaced(store):
@@ -78,6 +79,7 @@ def test_every_contact_lands_in_one_of_the_two_tables(spark, store):
         "a@x, b@x": "several",
         "a@x\n": "white_space",
         "a @x": "white_space",
+        "a\xa0@x": "white_space",
         "a@@x": "malformed",
         "@x": "malformed",
         "<a@x>": "malformed",

@@ -104,8 +104,8 @@ def test_nothing_after_the_cutoff_moves_a_risk(spark, medium_folder, model):
         subscription_headers=tables["subscription_headers"].drop("status"),
         segments=tables["segments"].drop("hard_bounce", "opted_out"),
     )
-    risks = [{row[0]: row.risk for row in model(spark, t).collect()} for t in (tables, without_future)]
-    assert risks[0] == risks[1]
+    whole, blind = model(spark, tables), model(spark, without_future)
+    assert rows(whole, whole.columns[0], "risk") == rows(blind, whole.columns[0], "risk")
 
 
 def test_recommendations_find_hidden_choices(spark, any_size_folder, large_folder):

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from listwright import Warehouse, queries
 from listwright.operators import preferences
 from listwright.operators.entitlements import entitlements
+from listwright.operators.joins import ROWS_PER_SLICE
 from listwright.operators.members import current_lines
 from listwright.operators.subscribers import subscriber_cohorts
 from listwright.operators.suppression import suppression_lists
 from listwright.queries.base import open_tables
-from tests.support import RUN, customer, executed_plan, settings, warehouse
+from tests.support import AS_IF_LARGE, RUN, customer, rows, settings, warehouse
 
 QUERIES = queries.by_name()
 
 
 @pytest.fixture(autouse=True)
 def no_automatic_broadcast(spark):
-    changes = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
-    with settings(spark, changes):
+    unabridged = {"spark.sql.maxMetadataStringLength": 2000}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, **unabridged}):
         yield
 
 
@@ -33,8 +34,7 @@ def scans(result, table):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["active_subscribers", "eligible_members", "cohort_counts", "segments_change_log", "audience_overlap"],
+    "name", ["cohort_counts", "segments_change_log", "audience_overlap", "domain_typo_suggestions"]
 )
 def test_nothing_that_grows_is_broadcast_or_sent_to_python(spark, medium_folder, name):
     plan = planned(QUERIES[name](spark, medium_folder))
@@ -73,21 +73,16 @@ def test_a_contract_with_a_third_of_all_lines_is_split_between_tasks(spark):
 
     def copies(name, key, value):
         constants = {column: F.lit(held) for column, held in one[name].first().asDict().items()}
-        numbered = spark.range(90_000, numPartitions=12).toDF("n")
+        numbered = spark.range(90_000, numPartitions=48).toDF("n")
         return numbered.withColumns({**constants, key: value}).to(one[name].schema)
 
     hot = F.when(F.col("n") % 3 == 0, 0).otherwise(F.col("n"))
     tables = {
-        "subscription_lines": copies("subscription_lines", "header_id", hot).withColumn(
-            "partner_id", F.xxhash64(F.monotonically_increasing_id())
-        ),
+        "subscription_lines": copies("subscription_lines", "header_id", hot),
         "subscription_headers": copies("subscription_headers", "id", F.col("n")),
     }
-    scaled_down = {
-        "spark.sql.shuffle.partitions": 64,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    }
-    with settings(spark, scaled_down):
-        assert "skew=true" in executed_plan(current_lines(Warehouse(spark, tables), RUN))
+    fixed = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}
+    with settings(spark, {**AS_IF_LARGE, **fixed, ROWS_PER_SLICE: 500}):
+        per_task = rows(current_lines(Warehouse(spark, tables), RUN).select(F.spark_partition_id()))
+    assert per_task.total() == 90_000
+    assert max(per_task.values()) < 9_000

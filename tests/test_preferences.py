@@ -32,7 +32,8 @@ def lists(spark, **entries):
 def test_the_primary_flag_keeps_a_subscribers_own_choice(spark):
     choices = {"on": True, "off": False, "unset": None, "new": False, "gone": True, None: True}
     stored = table(spark, "segments", *({"email": e, "nl_primary": v} for e, v in choices.items()))
-    cohorts = entitled(spark, active_subscriber=["on", "off", "unset", "new"], new_subscriber=["new"])
+    active = ["on", "off", "unset", "new"]
+    cohorts = entitled(spark, active_subscriber=active, new_subscriber=["new"])
 
     def flags(first_run):
         updated = preferences.update_primary(stored, cohorts, first_run=first_run)
@@ -89,7 +90,8 @@ def test_refresh_equals_its_steps_in_every_combination(spark, safeguards, first_
     steps = preferences.suppress(steps, entries, safeguards)
 
     run = replace(RUN, safeguards=safeguards)
-    assert rows(preferences.refresh(stored, cohorts, entries, run, first_run=first_run)) == rows(steps)
+    refreshed = preferences.refresh(stored, cohorts, entries, run, first_run=first_run)
+    assert rows(refreshed) == rows(steps)
 
 
 def test_refresh_passes_unknown_columns_through_and_needs_the_known_ones(spark):

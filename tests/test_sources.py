@@ -78,7 +78,8 @@ def test_the_test_switch_selects_the_twin_if_there_is_one(spark, folder_of_lines
 def test_undeclared_columns_pass_only_when_asked(spark, folder_of_lines):
     source = Source(folder_of_lines, "product string")
     assert source.scan(spark).columns == ["product"]
-    assert replace(source, keep_undeclared=True).scan(spark).columns == ["id", "product", "valid_to"]
+    open_ended = replace(source, keep_undeclared=True)
+    assert open_ended.scan(spark).columns == ["id", "product", "valid_to"]
 
 
 def test_a_zoned_timestamp_becomes_utc_clock_time(spark):

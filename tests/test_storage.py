@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from listwright.sources import scratch, tables
+from listwright.sources import scratch
 from listwright.sources.tables import StoredTable, literal_table
 from listwright.sources.versions import ConcurrentWrite
 from tests.support import addresses, bag, rows
@@ -16,7 +16,7 @@ from tests.support import addresses, bag, rows
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"))
+    table = StoredTable(spark, str(tmp_path / "table"), "email string")
     table.replace(addresses(spark, "a", "b"))
     return table
 
@@ -50,29 +50,39 @@ def test_a_writer_that_was_overtaken_does_not_undo_the_other(spark, stored):
     assert rows(stored.read()) == bag("a", "b", "c")
 
 
-def test_additions_are_folded_before_there_are_too_many(spark, stored, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_VERSIONS_READ", 3)
-    for letter in "cdef":
-        stored.append(addresses(spark, letter))
-    assert rows(stored.read()) == bag(*"abcdef")
-    assert len(stored.current()) == 2
+def test_many_additions_leave_few_folders_to_read(spark, tmp_path):
+    numbers = StoredTable(spark, str(tmp_path), "id bigint", initial=lambda: spark.range(50_000))
+    numbers.create()
+    snapshot = numbers.latest()
+    for number in range(50_000, 50_016):
+        numbers.append(spark.range(number, number + 1, numPartitions=1))
+    assert rows(numbers.read()) == bag(*range(50_016))
+    assert numbers.current()[0] == snapshot and len(numbers.current()) <= 6
+    assert len(numbers.current()) + len(numbers.superseded()) == 17
 
 
 def test_a_merging_table_reads_the_same_before_and_after_folding(spark, tmp_path):
+    def added_up(stored, more):
+        return stored.union(more).groupBy("key").agg(F.sum("n").alias("n"))
+
     schema = "key string, n bigint"
-    counts = StoredTable(
-        spark, str(tmp_path), schema, merge=lambda t: t.groupBy("key").agg(F.sum("n").alias("n"))
-    )
-    kinds = set()
-    for total in range(1, 5):
+    counts, n_folders = StoredTable(spark, str(tmp_path), schema, merge=added_up), []
+    for total in range(1, 6):
         counts.append(literal_table(spark, schema, [("a", 1)]))
-        kinds.add(counts.latest().kind)
+        n_folders.append(len(counts.current()))
         assert rows(counts.read()) == bag(("a", total))
-    assert kinds == {"full", "added"}
+    assert n_folders[:2] == [1, 2] and 1 in n_folders[2:]
+
+
+def test_an_addition_without_its_snapshot_is_not_taken_for_the_table(spark, tmp_path):
+    (tmp_path / "00000002-after1").mkdir()
+    (tmp_path / "00000002-after1" / "_COMMITTED").touch()
+    with pytest.raises(FileNotFoundError, match="builds on a version that is gone"):
+        StoredTable(spark, str(tmp_path), "email string").read()
 
 
 def test_misuse_is_refused(spark, stored, tmp_path):
-    with pytest.raises(ValueError, match="has the columns"):
+    with pytest.raises(ValueError, match="takes no additions"):
         stored.append(spark.range(1))
     with pytest.raises(ValueError, match="label"):
         stored.replace(stored.read(), "../elsewhere")

@@ -29,7 +29,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def run_stream(spark, tmp_path, monkeypatch):
-    """Feed rows to a job in three batches, crashing once just after the job has stored something."""
+    """Feed rows to a job in three batches, with one crash just after it has stored something."""
 
     def run(name, start, *inputs, records=None):
         records, feed = records or TABLES[name], tmp_path / "feed"
@@ -43,7 +43,8 @@ def run_stream(spark, tmp_path, monkeypatch):
             create(path, text)
             raise OSError("a crash made up for this test")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        crash = pytest.raises(StreamingQueryException, match="made up")
+        with monkeypatch.context() as patch, crash:
             patch.setattr(Path, "create", create_and_crash)
             start(stream, *inputs, str(tmp_path / "checkpoint")).awaitTermination()
         start(stream, *inputs, str(tmp_path / "checkpoint")).awaitTermination()
@@ -81,7 +82,8 @@ def test_bounces_are_flagged_on_the_stored_rows(store, run_stream):
 def test_subscribers_are_announced_once(spark, store, run_stream):
     tables = warehouse(spark, TABLES)
     twice = TABLES["subscription_headers"] + TABLES["subscription_headers"][1:]
-    run_stream("subscription_headers", audiences.announce_subscribers, tables, store, RUN, records=twice)
+    announce = audiences.announce_subscribers
+    run_stream("subscription_headers", announce, tables, store, RUN, records=twice)
     assert rows(audiences.newcomers(store).read()) == rows(activations(tables, RUN))
 
 
@@ -125,4 +127,5 @@ def test_alerts_equal_a_search_through_all_pairs(store, run_stream):
         if kind in ("hardbounce", "softbounce")
         and any(who == email and when < at <= when + FORTNIGHT for who, when in left)
     }
-    assert rows(monitoring.alerts(store).read(), "event_id", "email", "bounced_at") == bag(*expected)
+    raised = monitoring.alerts(store).read()
+    assert rows(raised, "event_id", "email", "bounced_at") == bag(*expected)

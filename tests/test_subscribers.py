@@ -56,7 +56,8 @@ def test_newcomers_were_activated_within_the_look_back(spark):
 
 
 def test_one_contract_must_be_both_new_and_for_the_product(spark):
-    other_product = customer(2, partner_id=1, product="PROMO", activated_at=dt.datetime(2024, 1, 30))
+    yesterday = dt.datetime(2024, 1, 30)
+    other_product = customer(2, partner_id=1, product="PROMO", activated_at=yesterday)
     assert rows(subscribers(warehouse(spark, customer(1), other_product), RUN, NEW)) == bag()
 
 

@@ -19,7 +19,8 @@ def workbook(sheets, shared=None):
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as book:
         for place, (name, data) in enumerate(sheets.items()):
             part = f"xl/worksheets/sheet{len(sheets) - place}.xml"
-            book.writestr(part, f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>')
+            sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
+            book.writestr(part, sheet)
             entries += f'<sheet name="{name}" sheetId="{place + 1}" r:id="r{place}"/>'
             links += f'<Relationship Id="r{place}" Type="{LINKS}/worksheet" Target="/{part}"/>'
         if shared:

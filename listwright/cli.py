@@ -116,7 +116,7 @@ def _repair_preferences(job: Job) -> None:
 
 def _import_preferences(job: Job) -> None:
     """Replace the stored preferences by the source table, where readers make their choices."""
-    job.store.preferences.replace(job.tables["segments"])
+    daily.import_preferences(job.tables, job.store)
 
 
 def _stage_preferences(job: Job) -> None:

@@ -66,10 +66,10 @@ def _sources(config: dict[str, Any], rules: Rules) -> dict[str, Source]:
         if entry is False:
             sources.pop(name, None)
             continue
-        condition, twin = entry.pop("condition", None), entry.pop("test_twin", None)
-        twin = _location(twin, rules) if twin else None
-        location = _location(entry, rules)
-        sources[name] = declared_source(name, location, condition=condition, test_twin=twin)
+        settings = {key: entry.pop(key) for key in ("condition", "copy_first") if key in entry}
+        if "test_twin" in entry:
+            settings["test_twin"] = _location(entry.pop("test_twin"), rules)
+        sources[name] = declared_source(name, _location(entry, rules), **settings)
     return sources
 
 

@@ -1,8 +1,9 @@
 """Risks of hard bounce, unsubscribe and lapse.
 
-Each model learns from the month before its cutoff, with features as they stood when that month
-began, and then scores the state at the cutoff. The outcome after the cutoff is returned next to
-the score so that the model can be judged, and has no part in it.
+Each model learns only from what was known before its cutoff, and then scores the state at the
+cutoff. Where features change over time, it learns from the month before, with the features as they
+stood when that month began. The outcome after the cutoff is returned next to the score so that
+the model can be judged, and has no part in it.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,13 +67,12 @@ def hard_bounce_risk(
         return lifted.withColumn("n_soft", F.col(f"soft_{use}"))
 
     features = [
-        F.col("lift"),
         F.col("n_soft") > 0,
         F.log1p("n_soft"),
         F.col("in_use"),
         verdict(F.col("email"), rules.placeholder_address) == "ok",
     ]
-    risk = fit_risk(state("train"), features, _happened_before(cutoff))
+    risk = fit_risk(state("train"), features, _happened_before(cutoff), F.col("lift"))
     return state("score").select("email", F.col("first_at").isNotNull().alias("bounced"), risk)
 
 
@@ -139,29 +140,40 @@ def renewal_lapse_risk(headers: DataFrame, lines: DataFrame, month: dt.date) ->
     unrenewed = F.col("known_end") == F.col("term_end")
     lifts = _lifts(due["train"], "kind", unrenewed)
 
-    features = [F.coalesce("lift", F.lit(0.0)), F.log("age"), F.log("length")]
-    risk = fit_risk(lookup(due["train"], lifts, "kind"), features, unrenewed)
+    features, lift = [F.log("age"), F.log("length")], F.coalesce("lift", F.lit(0.0))
+    risk = fit_risk(lookup(due["train"], lifts, "kind"), features, unrenewed, lift)
     lapsed = (F.col("final_end") == F.col("term_end")).alias("lapsed")
     return lookup(due["score"], lifts, "kind").select("header_id", "term_end", lapsed, risk)
 
 
-def fit_risk(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
+def fit_risk(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, lift: Column | None = None
+) -> Column:
     """Fit a logistic regression and return it as the plain expression ``risk``.
 
-    Features count to one decimal, and equal examples are weighted instead of repeated. The
-    solver's many passes therefore read a small table, however many examples there are.
+    ``lift`` is added to the log odds as it is, so it still counts where there is little to learn
+    from. Features count to one decimal and equal examples are pooled, so the solver's passes read
+    a small table however many examples there are.
     """
+
+    def coarse(value: Column) -> Column:
+        return F.rint(value * 10) / 10
+
     values = [feature.cast("double") for feature in features]
-    coarse = F.array(*(F.rint(value * 10) / 10 for value in values)).alias("values")
-    cells = materialize(examples.groupBy(coarse, outcome.cast("double").alias("label")).count())
-    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return F.lit(highest or 0.0).alias("risk")
-    learner = LogisticRegression(weightCol="count", regParam=REGULARIZATION)
-    model = learner.fit(cells.withColumn("features", array_to_vector("values")))
-    # Cut to four decimals, the weights do not depend on the order in which sums were taken.
-    intercept, *weights = (round(float(w), 4) for w in (model.intercept, *model.coefficients))
-    log_odds = sum((value * weight for value, weight in zip(values, weights)), F.lit(intercept))
+    log_odds = F.lit(0.0) if lift is None else lift
+    cells = materialize(
+        examples.groupBy(F.array(*map(coarse, values)).alias("x"), coarse(log_odds).alias("offset"))
+        .agg(F.avg(outcome.cast("double")).alias("label"), F.count("*").alias("n"))
+    )
+    overall = cells.agg(F.avg("label")).first()[0]
+    if overall is not None and 0 < overall < 1:
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="n", offsetCol="offset", regParam=REGULARIZATION
+        )
+        model = learner.fit(cells.withColumn("features", array_to_vector("x")))
+        # Cut to four decimals, the weights do not depend on the order in which sums were taken.
+        intercept, *weights = np.around([model.intercept, *model.coefficients], 4).tolist()
+        log_odds += intercept + sum(value * weight for value, weight in zip(values, weights))
     return (1 / (1 + F.exp(-log_odds))).alias("risk")
 
 

@@ -15,16 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.functions.flags import column
-from listwright.sources.scratch import materialize_counted
+from listwright.sources.scratch import materialize, materialize_counted
 
 # Session settings and their defaults: the size up to which a table is broadcast and not searched
 # for hot keys, and the number of a hot key's rows that one task should get.
 SMALL_TABLE_BYTES = "spark.listwright.smallTableBytes"
 ROWS_PER_SLICE = "spark.listwright.rowsPerSlice"
-_DEFAULTS = {SMALL_TABLE_BYTES: 8 * 1024 * 1024, ROWS_PER_SLICE: 100_000}
+_DEFAULTS = {SMALL_TABLE_BYTES: 4 * 1024 * 1024, ROWS_PER_SLICE: 25_000}
 
 # A key that is not among this many heaviest holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
+# More slices than a stage has tasks would spread a key no further.
+_MAX_SLICES = 200_000
+# How many of a slice's rows are looked at to estimate a key's weight.
 _PROBES_PER_SLICE = 50
 
 
@@ -35,8 +38,12 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its size allows, and leave it to be shuffled if not."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    """Mark a table that should be small for broadcast, or leave it to be shuffled if it is not.
+
+    A join or a JDBC query has no useful size estimate, so it is written out and measured.
+    """
+    measured = rows if is_small(rows) else materialize(rows)
+    return F.broadcast(measured) if is_small(measured) else measured
 
 
 def lookup(
@@ -128,7 +135,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
         rows.select(*keys)
         .sample(probes / slice_rows, seed=0)
         .groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys))
-        .agg(F.floor(F.count("*") / probes).alias("_slices"))
+        .agg(F.least(F.floor(F.count("*") / probes), F.lit(_MAX_SLICES)).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"))
         .limit(_MAX_HOT_KEYS)

@@ -64,8 +64,9 @@ def activations(tables: Warehouse, run: Run, *, recent_only: bool = False) -> Da
         .select("partner_id", F.col("activated_at").cast("date").alias("activated_on"))
         .distinct()
     )
-    per_spelling = _at_mailboxes(crm, per_partner).select("activated_on", "email").distinct()
-    cleared = _with_clearance(crm, per_spelling, run).where("cleared")
+    # A partner has many dates, so repeated contacts must go before they are multiplied by them.
+    reached = _at_mailboxes(crm, per_partner, without_repeats=True).select("activated_on", "email")
+    cleared = _with_clearance(crm, reached.distinct(), run).where("cleared")
     return cleared.select("activated_on", normalized("email").alias("email")).distinct()
 
 
@@ -90,11 +91,12 @@ def _tests(run: Run, cohort: str) -> _Tests:
     return _Tests(line, contract)
 
 
-def _at_mailboxes(crm: Crm, per_partner: DataFrame) -> DataFrame:
+def _at_mailboxes(crm: Crm, per_partner: DataFrame, *, without_repeats: bool = False) -> DataFrame:
     """Carry what is known of partners to the raw addresses of those who are persons."""
     persons = per_partner.join(crm.persons(), "partner_id", "left_semi")
     contacts = crm.usable_contacts().select("partner_id", "email")
-    return lookup(contacts, persons, "partner_id", "inner")
+    rows = contacts.distinct() if without_repeats else contacts
+    return lookup(rows, persons, "partner_id", "inner", profile=contacts)
 
 
 def _with_clearance(crm: Crm, rows: DataFrame, run: Run) -> DataFrame:

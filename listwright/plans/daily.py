@@ -11,6 +11,7 @@ import logging
 import time
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ STEPS = (
     "ledger",
 )
 
-REQUIRED_TABLES = (
+REFRESH_TABLES = (
     "contacts",
     "partners",
     "subscription_headers",
@@ -48,9 +49,10 @@ REQUIRED_TABLES = (
     "address_lists",
     "mail_events",
     "dnc_sheet",
-    "newsletters",
 )
 
+_IMPORTED = "imported"
+
 
 @dataclass
 class RunReport:
@@ -82,10 +84,11 @@ def daily_refresh(
         log.warning("%s does not run on %s: %s", run.schedule.job, run.date, report.status)
         return report
 
-    sources.require(*REQUIRED_TABLES)
+    sources.require(*REFRESH_TABLES, "newsletters")
+    opened = time.monotonic()
     with scratch_scope(sources.spark):
         for step in _daily_steps(sources, targets.in_mode(test=run.test), run, report, started):
-            report.steps[step] = time.monotonic() - started - sum(report.steps.values())
+            report.steps[step] = time.monotonic() - opened - sum(report.steps.values())
             log.info("%s done in %.1f s", step, report.steps[step])
             if step == stop_after:
                 break
@@ -100,6 +103,7 @@ def backfill(
     Each day runs at the local time of day of ``run`` and sees the delivery events that had
     arrived by then. There is no gate, and nothing is published or recorded.
     """
+    sources.require(*REFRESH_TABLES)
     store = targets.in_mode(test=run.test)
     if run.test:
         _copy_live_tables(store)
@@ -109,12 +113,17 @@ def backfill(
     for day in open_days:
         arrived = sources["mail_events"].where(F.col("arrived_at") <= timestamp(day.at))
         with scratch_scope(sources.spark):
-            seen = sources.replacing(mail_events=arrived, dnc_sheet=sources["dnc_sheet"])
+            seen = sources.replacing(mail_events=arrived)
             for step in _refresh_steps(seen, store, day, RunReport(Status.READY)):
                 log.info("%s done for %s", step, day.date)
     return [day.date for day in open_days]
 
 
+def import_preferences(sources: Warehouse, targets: Store) -> None:
+    """Replace the stored preferences by the source table, which then counts as not refreshed."""
+    targets.preferences.replace(sources["segments"], _IMPORTED)
+
+
 def refresh_preferences(
     targets: Store, entitled: DataFrame, run: Run, *, first_run: bool = False
 ) -> None:
@@ -177,7 +186,8 @@ def _refresh_steps(sources: Warehouse, store: Store, run: Run, report: RunReport
 
 
 def _is_refreshed(store: Store, run: Run) -> bool:
-    return not run.test and store.preferences.has(run.date.isoformat())
+    since_import = takewhile(lambda label: label != _IMPORTED, store.preferences.labels())
+    return not run.test and run.date.isoformat() in since_import
 
 
 def _copy_live_tables(twins: Store) -> None:

@@ -12,7 +12,7 @@ from listwright.config import Run
 from listwright.functions.addresses import normalized
 from listwright.functions.flags import column, is_true
 from listwright.operators.audiences import audiences, by_flag, catalogue_flags, mailable
-from listwright.operators.joins import lookup, union_all
+from listwright.operators.joins import broadcast_if_small, union_all
 from listwright.operators.preferences import REFRESHED_FLAGS, newsletter_flags, refresh
 from listwright.operators.suppression import stacked
 from listwright.sources.scratch import materialize
@@ -83,8 +83,8 @@ def reconciliation(
     """
     tokens = definitions.select("app_id", "segment_id", F.col("include_id").alias("token"))
     entries = catalogue.select(F.col("name").alias("newsletter"), "app_id", "segment_id")
-    batches = materialize(entries.join(tokens, ["app_id", "segment_id"], "left"))
-    imported = lookup(endpoints, batches, "app_id", "inner").select(
+    batches = broadcast_if_small(entries.join(tokens, ["app_id", "segment_id"], "left"))
+    imported = endpoints.join(batches, "app_id").select(
         "newsletter", "address", is_true(F.col("include_id") == F.col("token")).alias("published")
     )
     wanted = audiences(preferences, catalogue).select(

@@ -121,7 +121,8 @@ def _persons(records: DataFrame) -> DataFrame:
         .agg((F.min("tax_key") < F.max("tax_key")).alias("contested"))
         .where("contested")
     )
-    near = with_slips(lookup(mailboxes, contested, "mail_key", "left_semi"))
+    sharing = lookup(mailboxes, contested, "mail_key", "left_semi").groupBy("mail_key", "tax_key")
+    near = with_slips(sharing.agg(F.min("partner_id").alias("partner_id")))
     keys = partners.dropna().union(near.select("partner_id", F.concat_ws(" ", "slip", "mail_key")))
     groups = group_partners(partners, keys.toDF("partner_id", "key"))
     return groups.select("partner_id", "tax_key", F.col("group_id").alias("person_id"))

@@ -49,7 +49,7 @@ def bulk_load(table: StoredTable, path: str, label: str | None = None) -> None:
     open or an unreadable value raises ``RejectedBatch``, which names the fault and the file.
     A batch with a ``label`` is loaded only once.
     """
-    if label and table.has(label):
+    if label and label in table.labels():
         return
     try:
         table.append(_typed_rows(table.spark, path, table.read().schema), label)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from listwright.functions.clock import without_zone
 from listwright.functions.flags import column
+from listwright.sources.scratch import materialize
 
 # For a declared type, the other stored types that fit it without loss.
 _NARROWER_TYPES = {
@@ -89,6 +90,8 @@ class Source:
     condition: a test on the rows, which Spark pushes into the scan where it can.
     test_twin: what to read instead in test mode.
     keep_undeclared: whether other columns pass through, all in their stored order.
+    copy_first: whether to read the table just once, into the shared checkpoint folder. That
+        spares a warehouse repeated queries, and gives all steps of a run the same rows.
     """
 
     location: Location
@@ -97,6 +100,7 @@ class Source:
     condition: str | Column | None = None
     test_twin: Location | None = None
     keep_undeclared: bool = False
+    copy_first: bool = False
 
     def scan(self, spark: SparkSession, *, test: bool = False, verify: bool = True) -> DataFrame:
         """Open the table, failing at once if it does not match its declaration.
@@ -116,7 +120,9 @@ class Source:
         if self.condition is not None:
             rows = rows.where(self.condition)
         wanted = list(self.columns or available)
-        return rows if wanted == rows.columns else rows.select(*map(column, wanted))
+        if wanted != rows.columns:
+            rows = rows.select(*map(column, wanted))
+        return materialize(rows) if self.copy_first else rows
 
 
 def conform(rows: DataFrame, schema: str, described_as: str) -> DataFrame:

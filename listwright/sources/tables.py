@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from listwright.sources.files import Path
 from listwright.sources.versions import Version, VersionedFolder
 
+# Up to this size, rewriting a table costs less than having every reader merge its additions.
+REWRITE_BYTES = 16 * 1024 * 1024
+
 
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
     """A few rows of settings as a table, of a size that Spark knows when it plans a join."""
@@ -27,8 +30,8 @@ class StoredTable(VersionedFolder):
     initial: gives the rows that the table holds before its first write. It starts empty if
         there is only a schema.
     merge: applies additions to a snapshot, with the same outcome whether it gets them at once or
-        in parts. By default they are further rows. Another function makes ``append`` an upsert
-        that does not rewrite the table.
+        in parts. By default they are further rows. Another function makes ``append`` an upsert,
+        which a large table defers to its readers rather than be rewritten each time.
     additions_schema: the columns of the additions, if they are not the table's.
     """
 
@@ -45,6 +48,7 @@ class StoredTable(VersionedFolder):
         super().__init__(spark, path)
         self._schema = schema
         self._initial = initial
+        self._is_upserted = merge is not None
         self._merge = merge or (lambda snapshot, added: snapshot.unionByName(added))
         self._additions_schema = additions_schema or schema
 
@@ -78,10 +82,7 @@ class StoredTable(VersionedFolder):
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in declared}:
             raise ValueError(f"{self.path} takes no additions with the columns {rows.dtypes}")
         current = self.current()
-        sizes = [Path(self.spark, version.path).size() for version in current]
-        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-        n_kept = next(outgrown, len(current))
-
+        n_kept = self._n_to_keep(current)
         if folded := current[max(n_kept, 1) :]:
             rows = self._additions(folded).unionByName(rows)
         if n_kept == 0:
@@ -90,6 +91,13 @@ class StoredTable(VersionedFolder):
         with self.new_version(label, parent=parent, seen=current) as path:
             rows.write.parquet(path)
 
+    def _n_to_keep(self, current: list[Version]) -> int:
+        sizes = [Path(self.spark, version.path).size() for version in current]
+        if self._is_upserted and sum(sizes) <= REWRITE_BYTES:
+            return 0
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return next(outgrown, len(current))
+
     def _snapshot(self, current: list[Version]) -> DataFrame:
         if current:
             reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read

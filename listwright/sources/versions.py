@@ -64,14 +64,13 @@ class VersionedFolder:
             raise FileNotFoundError(f"{self.path} has no complete version")
         return current[-1]
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label was ever completed."""
-        return any(v.label == label and self._is_complete(v) for v in self._newest_first())
+    def labels(self) -> Iterator[str | None]:
+        """The labels of all completed writes, newest first."""
+        return (version.label for version in self._newest_first() if self._is_complete(version))
 
     def is_at(self, label: str) -> bool:
         """Whether the newest complete version has this label."""
-        current = self.current()
-        return bool(current) and current[-1].label == label
+        return next(self.labels(), None) == label
 
     def superseded(self) -> list[str]:
         """The subfolders that no new reader opens, for a retention policy to expire."""

@@ -65,7 +65,13 @@ class Warehouse:
                 self._opened[name] = self.source(name).scan(self.spark, **self._scan_settings)
 
     def replacing(self, **tables: Source | DataFrame | None) -> Warehouse:
-        """The warehouse opened anew, with some tables swapped. None takes a table away."""
+        """The same warehouse with some tables swapped. None takes a table away."""
         merged = {**self._tables, **tables}
         kept = {name: table for name, table in merged.items() if table is not None}
-        return Warehouse(self.spark, kept, **self._scan_settings)
+        other = Warehouse(self.spark, kept, **self._scan_settings)
+        other._opened |= {name: rows for name, rows in self._opened.items() if name not in tables}
+        return other
+
+    def reopened(self) -> Warehouse:
+        """The same warehouse, seeing the files that have come since its tables were opened."""
+        return Warehouse(self.spark, self._tables, **self._scan_settings)

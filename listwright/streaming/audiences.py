@@ -45,7 +45,7 @@ def announce_subscribers(
     """
 
     def store_batch(batch: DataFrame, _label: str) -> None:
-        crm = tables.replacing(subscription_headers=batch)
+        crm = tables.reopened().replacing(subscription_headers=batch)
         append_unseen(newcomers(store), activations(crm, run))
 
     return run_batches(headers, store_batch, checkpoint, every)

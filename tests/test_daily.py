@@ -8,7 +8,7 @@ import pytest
 
 from listwright import Store, backfill, daily_refresh
 from listwright.operators.ledger import Status
-from listwright.plans.daily import STEPS
+from listwright.plans.daily import STEPS, import_preferences
 from listwright.plans.lists import ListGrowth
 from listwright.plans.publish import published_members
 from listwright.sources.files import Path
@@ -138,6 +138,14 @@ def test_a_restart_hours_later_publishes_a_whole_new_batch(spark, sources, clean
     assert members[0] == members[1]
 
 
+def test_preferences_imported_after_a_stop_are_refreshed_again(spark, sources, clean_run, tmp_path):
+    store = Store(spark, tmp_path, sources)
+    for _ in range(2):
+        import_preferences(sources, store)
+        daily_refresh(sources, store, RUN, stop_after="preferences")
+    assert rows(store.preferences.read()) == rows(clean_run[0].preferences.read())
+
+
 def test_a_new_installation_starts_from_nothing_and_goes_on_the_next_day(spark, sources, tmp_path):
     new = sources.replacing(run_ledger=table(spark, "run_ledger", UPSTREAM))
     store = Store(spark, tmp_path)

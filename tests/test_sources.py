@@ -75,6 +75,13 @@ def test_the_test_switch_selects_the_twin_if_there_is_one(spark, folder_of_lines
     assert Source(folder_of_lines, SCHEMA).scan(spark, test=True).count() == 4
 
 
+def test_a_source_that_is_copied_first_is_not_queried_again(spark, tmp_path):
+    query = query_on_embedded_database(spark, tmp_path)
+    copy = Source(query, SCHEMA, copy_first=True).scan(spark)
+    assert "JDBC" not in executed_plan(copy)
+    assert rows(copy) == bag(*LINES)
+
+
 def test_undeclared_columns_pass_only_when_asked(spark, folder_of_lines):
     source = Source(folder_of_lines, "product string")
     assert source.scan(spark).columns == ["product"]

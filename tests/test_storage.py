@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from listwright.sources import scratch
+from listwright.sources import scratch, tables
 from listwright.sources.tables import StoredTable, literal_table
 from listwright.sources.versions import ConcurrentWrite
 from tests.support import addresses, bag, rows
@@ -34,7 +34,7 @@ def test_a_failed_write_leaves_no_trace_in_the_table(spark, stored, write):
     with pytest.raises(SparkRuntimeException):
         write(stored, spark.range(100, numPartitions=20).select(last_fails.alias("email")), "day-1")
     assert rows(stored.read()) == bag("a", "b")
-    assert not stored.has("day-1")
+    assert "day-1" not in stored.labels()
 
     write(stored, addresses(spark, "c"), "day-1")
     assert stored.is_at("day-1") and "c" in rows(stored.read()) and "x" not in rows(stored.read())
@@ -61,7 +61,9 @@ def test_many_additions_leave_few_folders_to_read(spark, tmp_path):
     assert len(numbers.current()) + len(numbers.superseded()) == 17
 
 
-def test_a_merging_table_reads_the_same_before_and_after_folding(spark, tmp_path):
+def test_deferred_upserts_read_the_same_before_and_after_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "REWRITE_BYTES", 0)
+
     def added_up(stored, more):
         return stored.union(more).groupBy("key").agg(F.sum("n").alias("n"))
 

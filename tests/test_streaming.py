@@ -52,6 +52,12 @@ def run_stream(spark, tmp_path, monkeypatch):
     return run
 
 
+@pytest.fixture(params=["rewritten", "deferred"])
+def either_way_of_merging(request, monkeypatch):
+    if request.param == "deferred":
+        monkeypatch.setattr("listwright.sources.tables.REWRITE_BYTES", 0)
+
+
 def destinations(records, kind):
     of_kind = (row["destination"] for row in records if row["event_type"] == kind)
     return {address.lower() for address in of_kind if address is not None}
@@ -72,7 +78,7 @@ def test_lists_gain_each_new_address_once(store, run_stream):
     }
 
 
-def test_bounces_are_flagged_on_the_stored_rows(store, run_stream):
+def test_bounces_are_flagged_on_the_stored_rows(store, run_stream, either_way_of_merging):
     run_stream("mail_events", suppression.flag_bounces, store, RUN.rules)
     bounced = recent_hard_bounces()
     expected = ((r["email"], r["email"] in bounced or r["hard_bounce"]) for r in TABLES["segments"])
@@ -87,7 +93,7 @@ def test_subscribers_are_announced_once(spark, store, run_stream):
     assert rows(audiences.newcomers(store).read()) == rows(activations(tables, RUN))
 
 
-def test_the_latest_import_wins_whenever_it_arrives(store, run_stream):
+def test_the_latest_import_wins_whenever_it_arrives(store, run_stream, either_way_of_merging):
     run_stream("endpoints", audiences.track_endpoints, store)
     expected = latest_imports(store.endpoints.read())
     assert rows(audiences.current_endpoints(store).read()) == rows(expected)

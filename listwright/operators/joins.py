@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listwright.functions.flags import column
+from listwright.functions.flags import any_of, column
 from listwright.sources.scratch import materialize, materialize_counted
 
 # Session settings and their defaults: the size up to which a table is broadcast and not searched
@@ -75,9 +75,13 @@ def lookup(
 
 
 def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each distinct fresh row replace all stored rows with its key. Other rows stay."""
-    kept = lookup(stored, fresh.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(fresh.distinct(), allowMissingColumns=True)
+    """Let each distinct fresh row replace all stored rows with its key. Other rows stay.
+
+    Fresh rows without a key are left out. Both uses of the rest share one scan and one shuffle.
+    """
+    fresh = fresh.where(~any_of(F.isnull(key) for key in keys)).distinct()
+    kept = lookup(stored, fresh.select(*keys), keys, "left_anti")
+    return kept.unionByName(fresh, allowMissingColumns=True)
 
 
 def unseen(candidates: DataFrame, stored: DataFrame, key: str | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ def newsletter_flags(preferences: DataFrame) -> list[str]:
 def refresh(
     preferences: DataFrame,
     entitled: DataFrame,
-    lists: Mapping[str, DataFrame],
+    lists: DataFrame,
     run: Run,
     *,
     first_run: bool = False,
@@ -89,9 +89,7 @@ def mirror(preferences: DataFrame, cohorts: Mapping[str, DataFrame]) -> DataFram
     return _changed(lookup(preferences, facts, "email"), preferences, changes)
 
 
-def suppress(
-    preferences: DataFrame, lists: Mapping[str, DataFrame], safeguards: Safeguards
-) -> DataFrame:
+def suppress(preferences: DataFrame, lists: DataFrame, safeguards: Safeguards) -> DataFrame:
     """Raise ``hard_bounce`` and ``opted_out`` on the rows whose address is listed."""
     joined = lookup(preferences, _listings(preferences, lists, safeguards), "email")
     return _changed(joined, preferences, _suppression_changes())
@@ -147,17 +145,18 @@ def deduplicate(preferences: DataFrame) -> tuple[DataFrame, DataFrame]:
     return merged, preferences.where(~has_address)
 
 
-def _listings(
-    preferences: DataFrame, lists: Mapping[str, DataFrame], safeguards: Safeguards
-) -> DataFrame:
+def _listings(preferences: DataFrame, lists: DataFrame, safeguards: Safeguards) -> DataFrame:
     """``_bounced`` and ``_refused`` for each exact ``email`` that matches a list entry."""
-    email = F.col("email")
+    email, name = F.col("email"), F.col("list_name")
     key = list_key(email, safeguards).alias("email")
-    refusals = lists[DO_NOT_CONTACT]
+    bounced, refused = name == HARD_BOUNCED, name == DO_NOT_CONTACT
     if safeguards.apply_unsubscribes:
-        refusals = refusals.unionByName(lists[UNSUBSCRIBED])
-    sets = {"_bounced": lists[HARD_BOUNCED].select(key), "_refused": refusals.select(key)}
-    listed = memberships(sets)
+        refused |= name == UNSUBSCRIBED
+    listed = (
+        lists.where(bounced | refused)
+        .groupBy(key)
+        .agg(F.bool_or(bounced).alias("_bounced"), F.bool_or(refused).alias("_refused"))
+    )
     if not safeguards.normalize_exclusions:
         return listed
     # Looking up the few other spellings here spares the wide rows a second join.

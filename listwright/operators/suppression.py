@@ -1,19 +1,17 @@
 """What belongs on the three suppression lists.
 
-Addresses enter a list in lower case but untrimmed, just as they were mailed or written down.
+Lists travel together, as one table of ``list_name`` and ``email``. Addresses enter them in lower
+case but untrimmed, just as they were mailed or written down.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.config import Rules
 from listwright.functions.addresses import normalized
 from listwright.functions.clock import timestamp
-from listwright.operators.joins import union_all
 from listwright.sources.warehouse import Warehouse
 
 UNSUBSCRIBED = "unsubscribed"
@@ -27,40 +25,30 @@ HARD_BOUNCE = "hardbounce"
 SOFT_BOUNCE = "softbounce"
 
 
-def list_entries(address_lists: DataFrame, *names: str) -> DataFrame:
+def list_entries(lists: DataFrame, *names: str) -> DataFrame:
     """The ``email`` entries of the named lists, as stored."""
-    return address_lists.where(F.col("list_name").isin(*names)).select("email")
-
+    return lists.where(F.col("list_name").isin(*names)).select("email")
 
-def suppression_lists(address_lists: DataFrame) -> dict[str, DataFrame]:
-    """The entries of each suppression list, by its name."""
-    return {name: list_entries(address_lists, name) for name in SUPPRESSION_LISTS}
 
-
-def stacked(lists: Mapping[str, DataFrame]) -> DataFrame:
-    """Several lists as one table of ``list_name`` and ``email``."""
-    return union_all(
-        entries.select(F.lit(name).alias("list_name"), "email") for name, entries in lists.items()
-    )
+def suppression_lists(lists: DataFrame) -> DataFrame:
+    """The suppression lists among others."""
+    return lists.where(F.col("list_name").isin(*SUPPRESSION_LISTS))
 
 
-def suppressed_addresses(address_lists: DataFrame) -> DataFrame:
+def suppressed_addresses(lists: DataFrame) -> DataFrame:
     """The distinct normalized addresses on any suppression list."""
-    entries = list_entries(address_lists, *SUPPRESSION_LISTS).dropna()
+    entries = suppression_lists(lists).dropna()
     return entries.select(normalized("email").alias("email")).distinct()
 
 
 def unsubscribes(events: DataFrame) -> DataFrame:
     """The address of every unsubscribe in the delivery log, however old."""
-    return _addresses(events.where(F.col("event_type") == UNSUBSCRIBE), "destination")
+    return _addresses(events.where(_is_unsubscribe()), "destination")
 
 
 def hard_bounces(events: DataFrame, rules: Rules) -> DataFrame:
     """The address of every hard bounce that is too recent to be forgiven."""
-    bounces = events.where(F.col("event_type") == HARD_BOUNCE)
-    if rules.bounce_since is not None:
-        bounces = bounces.where(F.col("event_timestamp") >= timestamp(rules.bounce_since))
-    return _addresses(bounces, "destination")
+    return _addresses(events.where(_is_recent_hard_bounce(rules)), "destination")
 
 
 def do_not_contact_requests(cells: DataFrame, rules: Rules) -> DataFrame:
@@ -68,39 +56,53 @@ def do_not_contact_requests(cells: DataFrame, rules: Rules) -> DataFrame:
     return _addresses(cells.where(F.col("sheet_name") == rules.request_sheet), "email")
 
 
-def candidates(tables: Warehouse, rules: Rules) -> dict[str, DataFrame]:
-    """What each suppression list should hold, by its name. Addresses repeat."""
-    return {
-        UNSUBSCRIBED: unsubscribes(tables["mail_events"]),
-        HARD_BOUNCED: hard_bounces(tables["mail_events"], rules),
-        DO_NOT_CONTACT: do_not_contact_requests(tables["dnc_sheet"], rules),
-    }
+def logged_candidates(events: DataFrame, rules: Rules) -> DataFrame:
+    """What the delivery log puts on its two lists, from one pass over it. Addresses repeat."""
+    name = F.when(_is_unsubscribe(), UNSUBSCRIBED).otherwise(HARD_BOUNCED).alias("list_name")
+    relevant = events.where(_is_unsubscribe() | _is_recent_hard_bounce(rules))
+    return _addresses(relevant, "destination", name)
 
 
-def with_candidates(tables: Warehouse, rules: Rules) -> dict[str, DataFrame]:
-    """Each list's entries together with its candidates: what it will match once it has grown."""
-    wanted = candidates(tables, rules)
-    stored = suppression_lists(tables["address_lists"])
-    return {name: entries.unionByName(wanted[name]) for name, entries in stored.items()}
+def candidates(tables: Warehouse, rules: Rules) -> DataFrame:
+    """What the log and the workbooks put on the three lists. Addresses repeat."""
+    requests = do_not_contact_requests(tables["dnc_sheet"], rules)
+    logged = logged_candidates(tables["mail_events"], rules)
+    return logged.unionByName(requests.withColumn("list_name", F.lit(DO_NOT_CONTACT)))
 
 
-def growth_counts(lists: Mapping[str, DataFrame], wanted: Mapping[str, DataFrame]) -> DataFrame:
-    """Each list's ``previous``, ``added`` and ``total`` entries if it took what it lacks."""
-    entries = stacked(lists).withColumn("stored", F.lit(1))
-    per_address = (
-        entries.unionByName(stacked(wanted).withColumn("stored", F.lit(0)))
-        .groupBy("list_name", "email")
-        .agg(F.sum("stored").alias("stored"))
+def with_candidates(tables: Warehouse, rules: Rules) -> DataFrame:
+    """The lists together with their candidates: what they will match once they have grown."""
+    return suppression_lists(tables["address_lists"]).unionByName(candidates(tables, rules))
+
+
+def growth_counts(lists: DataFrame, additions: DataFrame) -> DataFrame:
+    """Each suppression list's ``previous``, ``added`` and ``total`` entries, even if empty."""
+    entries = lists.withColumn("new", F.lit(False)).unionByName(
+        additions.withColumn("new", F.lit(True))
     )
-    rows = []
-    for name in lists:
-        stored = F.when(F.col("list_name") == name, F.col("stored"))
-        previous = F.coalesce(F.sum(stored), F.lit(0)).alias("previous")
-        added = F.count_if(stored == 0).alias("added")
-        rows.append(F.struct(F.lit(name).alias("list_name"), previous, added))
-    counts = per_address.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-    return counts.withColumn("total", F.col("previous") + F.col("added"))
-
-
-def _addresses(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(F.col(name).isNotNull()).select(F.lower(name).alias("email"))
+
+    def row(name: str) -> Column:
+        own = F.col("list_name") == name
+        return F.struct(
+            F.lit(name).alias("list_name"),
+            F.count_if(own & ~F.col("new")).alias("previous"),
+            F.count_if(own & F.col("new")).alias("added"),
+            F.count_if(own).alias("total"),
+        )
+
+    return entries.agg(F.array(*map(row, SUPPRESSION_LISTS)).alias("rows")).select(F.inline("rows"))
+
+
+def _is_unsubscribe() -> Column:
+    return F.col("event_type") == UNSUBSCRIBE
+
+
+def _is_recent_hard_bounce(rules: Rules) -> Column:
+    bounced = F.col("event_type") == HARD_BOUNCE
+    if rules.bounce_since is None:
+        return bounced
+    return bounced & (F.col("event_timestamp") >= timestamp(rules.bounce_since))
+
+
+def _addresses(rows: DataFrame, name: str, *others: Column) -> DataFrame:
+    return rows.where(F.col(name).isNotNull()).select(*others, F.lower(name).alias("email"))

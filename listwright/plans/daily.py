@@ -23,7 +23,7 @@ from listwright.operators.entitlements import cohort_counts, entitlements
 from listwright.operators.ledger import FinishedRun, Status, gate_status, record_runs
 from listwright.operators.subscribers import ACTIVE
 from listwright.plans import publish
-from listwright.plans.lists import ListGrowth, grow_list
+from listwright.plans.lists import ListGrowth, ListUpdate
 from listwright.plans.store import Store
 from listwright.sources.scratch import scratch_scope
 from listwright.sources.warehouse import Warehouse
@@ -85,6 +85,7 @@ def daily_refresh(
         return report
 
     sources.require(*REFRESH_TABLES, "newsletters")
+    targets.require_adopted()
     opened = time.monotonic()
     with scratch_scope(sources.spark):
         for step in _daily_steps(sources, targets.in_mode(test=run.test), run, report, started):
@@ -168,9 +169,9 @@ def _daily_steps(
 
 
 def _refresh_steps(sources: Warehouse, store: Store, run: Run, report: RunReport) -> Iterator[str]:
-    wanted = suppression.candidates(sources, run.rules)
-    for name, table in store.lists.items():
-        report.lists[name] = grow_list(table, wanted[name])
+    update = ListUpdate(store, suppression.candidates(sources, run.rules))
+    for name in store.lists:
+        report.lists[name] = update.apply(name)
         yield name
 
     stored = store.preferences.read()
@@ -193,5 +194,5 @@ def _is_refreshed(store: Store, run: Run) -> bool:
 def _copy_live_tables(twins: Store) -> None:
     live = twins.in_mode(test=False)
     twins.preferences.replace(live.preferences.read())
-    for name, entries in live.read_lists().items():
-        twins.lists[name].replace(entries)
+    for name, table in live.lists.items():
+        twins.lists[name].replace(table.read())

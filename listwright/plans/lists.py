@@ -8,39 +8,44 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from listwright.operators.joins import unseen
-from listwright.sources.scratch import materialize_counted, scratch_scope
-from listwright.sources.tables import StoredTable
+from listwright.operators.suppression import growth_counts, list_entries
+from listwright.plans.store import Store
+from listwright.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ListGrowth:
-    """A list's entries before a run, and those that the run added."""
+    """A list's entries before a run, those that the run added, and both together."""
 
     previous: int
     added: int
-
-    @property
-    def total(self) -> int:
-        return self.previous + self.added
-
-
-def append_unseen(table: StoredTable, candidates: DataFrame, key: str | None = None) -> int:
-    """Append the distinct candidates that a table lacks, and say how many they were.
-
-    Nothing is written if there are none, so doing it twice is the same as doing it once.
-    """
-    with scratch_scope(table.spark):
-        new, n_new = materialize_counted(unseen(candidates, table.read(), key))
-        if n_new:
-            table.append(new)
-    return n_new
-
-
-def grow_list(table: StoredTable, candidates: DataFrame) -> ListGrowth:
-    """Create a suppression list if it is missing, and add the addresses that it lacks."""
-    table.create()
-    growth = ListGrowth(table.read().count(), append_unseen(table, candidates))
-    log.info("%s: %d + %d = %d entries", table.path, growth.previous, growth.added, growth.total)
-    return growth
+    total: int
+
+
+class ListUpdate:
+    """What the lists lack of some candidates: found for all at once, then stored list by list."""
+
+    def __init__(self, store: Store, candidates: DataFrame) -> None:
+        stored = store.read_lists()
+        self._tables = store.lists
+        self._additions = materialize(unseen(candidates, stored))
+        counts = growth_counts(stored, self._additions).collect()
+        self._growth = {name: ListGrowth(*sizes) for name, *sizes in counts}
+
+    def apply(self, name: str) -> ListGrowth:
+        """Create one list if it is missing, and append its additions if it has any."""
+        table, growth = self._tables[name], self._growth[name]
+        table.create()
+        if growth.added:
+            table.append(list_entries(self._additions, name))
+        log.info("%s: %d + %d = %d entries", name, growth.previous, growth.added, growth.total)
+        return growth
+
+
+def grow_lists(store: Store, candidates: DataFrame) -> dict[str, ListGrowth]:
+    """Add to each list the candidates that it lacks. Doing it again writes nothing."""
+    with scratch_scope(store.spark):
+        update = ListUpdate(store, candidates)
+        return {name: update.apply(name) for name in store.lists}

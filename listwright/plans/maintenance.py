@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listwright.config import Rules, Run
 from listwright.operators import endpoints, preferences
-from listwright.operators.suppression import stacked, suppressed_addresses
+from listwright.operators.suppression import suppressed_addresses
 from listwright.plans.store import Store
 from listwright.reports.quality import contact_verdicts
 from listwright.sources.csv_files import write_csv
@@ -52,7 +52,7 @@ def stage_preferences(store: Store) -> str:
 
 def prune_endpoints(store: Store, run: Run, keep_days: int = ENDPOINT_KEEP_DAYS) -> None:
     """Drop superseded imports, suppressed addresses and endpoints not imported for some days."""
-    suppressed = suppressed_addresses(stacked(store.read_lists()))
+    suppressed = suppressed_addresses(store.read_lists())
     store.endpoints.update(lambda stored: endpoints.prune(stored, suppressed, run.day(-keep_days)))
 
 

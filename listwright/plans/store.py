@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from listwright.operators import entitlements
 from listwright.operators.endpoints import DEFINITION_SCHEMA
+from listwright.operators.joins import union_all
 from listwright.operators.preferences import mark_bounced
-from listwright.operators.suppression import SUPPRESSION_LISTS, list_entries, stacked
+from listwright.operators.suppression import SUPPRESSION_LISTS, list_entries
 from listwright.sources import schemas
 from listwright.sources.exports import EditorialExport, NewsletterExports
 from listwright.sources.files import Path
@@ -74,15 +75,24 @@ class Store:
         """A table under the root, whether or not it has been written yet."""
         return StoredTable(self.spark, self.path(name), schema, **options)
 
-    def read_lists(self) -> dict[str, DataFrame]:
-        """The entries of each suppression list, by its name."""
-        return {name: table.read() for name, table in self.lists.items()}
+    def read_lists(self) -> DataFrame:
+        """The suppression lists as one table of ``list_name`` and ``email``."""
+        return union_all(
+            table.read().select(F.lit(name).alias("list_name"), "email")
+            for name, table in self.lists.items()
+        )
+
+    def require_adopted(self) -> None:
+        """Open the tables yet to be taken over, so that a fault stops a job before it writes."""
+        for table in (self.preferences, self.endpoints):
+            if not table.current():
+                table.read()
 
     def over(self, sources: Warehouse) -> Warehouse:
         """The input tables, with this store's in place of those that it has taken over."""
         crm_lists = sources["address_lists"].where(~F.col("list_name").isin(*SUPPRESSION_LISTS))
         return sources.replacing(
-            address_lists=crm_lists.unionByName(stacked(self.read_lists())),
+            address_lists=crm_lists.unionByName(self.read_lists()),
             segments=self.preferences.read(),
             endpoints=self.endpoints.read(),
             run_ledger=self.whole_ledger(sources),

@@ -11,7 +11,7 @@ from listwright.config import Run, Safeguards
 from listwright.operators.endpoints import segment_sizes
 from listwright.operators.ledger import freshness
 from listwright.operators.preferences import REFRESHED_FLAGS
-from listwright.operators.suppression import UNSUBSCRIBED, stacked
+from listwright.operators.suppression import UNSUBSCRIBED
 from listwright.plans import daily
 from listwright.plans.publish import published_members
 from listwright.plans.store import Store
@@ -174,16 +174,15 @@ def daily_refresh_restart(
         tables = open_tables(spark, data)
         store = Store(spark, root, tables)
         daily.daily_refresh(tables, store, run, stop_after=stop_after)
-    stored = {
-        **store.read_lists(),
-        "segments": store.preferences.read(),
-        "endpoints": store.endpoints.read().withColumnRenamed("address", "email"),
-    }
-    finished = bool(store.ledger.current())
-    addresses = stacked(stored).where(F.col("email").isNotNull() & F.lit(finished))
-    return addresses.groupBy(F.col("list_name").alias("store"), "email").agg(
-        F.count("*").alias("n_rows")
+    stored = (
+        store.read_lists()
+        .toDF("store", "email")
+        .union(store.preferences.read().select(F.lit("segments"), "email"))
+        .union(store.endpoints.read().select(F.lit("endpoints"), "address"))
     )
+    has_finished = F.lit(bool(store.ledger.current()))
+    addresses = stored.where(has_finished & F.col("email").isNotNull())
+    return addresses.groupBy("store", "email").agg(F.count("*").alias("n_rows"))
 
 
 DAILY_REFRESH_RESTART_SQL = f"""

@@ -13,7 +13,6 @@ from listwright.operators.entitlements import entitlements
 from listwright.operators.ledger import has_run
 from listwright.operators.members import eligible_members
 from listwright.operators.subscribers import ACTIVE, NEW, SECONDARY, subscriber_cohorts, subscribers
-from listwright.operators.suppression import suppression_lists
 from listwright.plans import maintenance
 from listwright.plans.daily import refresh_preferences
 from listwright.queries.base import DEFAULT_RUN, Data, open_tables, trial_store
@@ -94,7 +93,7 @@ def segments_suppress(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN
     """Each row's suppression flags once the hard-bounce and do-not-contact lists are applied."""
     tables = open_tables(spark, data)
     flags = tables["segments"].select("email", "hard_bounce", "opted_out")
-    return preferences.suppress(flags, suppression_lists(tables["address_lists"]), run.safeguards)
+    return preferences.suppress(flags, tables["address_lists"], run.safeguards)
 
 
 _SUPPRESSION_FLAGS = """
@@ -131,7 +130,7 @@ FROM (FROM flagged UNION ALL BY NAME (FROM members EXCEPT SELECT email FROM flag
 def segments_change_log(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> DataFrame:
     """What a refresh would change, address by address and flag by flag."""
     tables = open_tables(spark, data)
-    stored, lists = tables["segments"], suppression_lists(tables["address_lists"])
+    stored, lists = tables["segments"], tables["address_lists"]
     return change_log(stored, entitlements(tables, stored, run), lists, run)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listwright.config import Run
 from listwright.operators import suppression
 from listwright.operators.joins import unseen
-from listwright.plans.lists import grow_list
+from listwright.plans.lists import grow_lists
 from listwright.queries.base import BOUNCE_SINCE, DEFAULT_RUN, Data, open_tables, trial_store
 
 
@@ -58,10 +58,8 @@ def suppression_append(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RU
     """Grow the three suppression lists and return them as stored."""
     tables = open_tables(spark, data)
     store = trial_store(tables)
-    wanted = suppression.candidates(tables, run.rules)
-    for name, table in store.lists.items():
-        grow_list(table, wanted[name])
-    return suppression.stacked(store.read_lists())
+    grow_lists(store, suppression.candidates(tables, run.rules))
+    return store.read_lists()
 
 
 LIST_ADDITIONS_SQL = f"""
@@ -79,8 +77,9 @@ WHERE list_name IN ('unsubscribed', 'hard_bounced', 'do_not_contact')
 def suppression_counts(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each suppression list's size before and after the day's additions."""
     tables = open_tables(spark, data)
-    wanted = suppression.candidates(tables, run.rules)
-    return suppression.growth_counts(suppression.suppression_lists(tables["address_lists"]), wanted)
+    lists = suppression.suppression_lists(tables["address_lists"])
+    additions = unseen(suppression.candidates(tables, run.rules), lists)
+    return suppression.growth_counts(lists, additions)
 
 
 SUPPRESSION_COUNTS_SQL = f"""

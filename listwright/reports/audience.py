@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,6 @@ from listwright.functions.flags import column, is_true
 from listwright.operators.audiences import audiences, by_flag, catalogue_flags, mailable
 from listwright.operators.joins import broadcast_if_small, union_all
 from listwright.operators.preferences import REFRESHED_FLAGS, newsletter_flags, refresh
-from listwright.operators.suppression import stacked
 from listwright.sources.scratch import materialize
 from listwright.sources.tables import literal_table
 
@@ -100,19 +98,19 @@ def reconciliation(
     return both.groupBy("newsletter", "address").agg(state.alias("state")).dropna()
 
 
-def leaks(mailed: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+def leaks(mailed: DataFrame, lists: DataFrame) -> DataFrame:
     """Each ``app_id`` and normalized ``email`` that is mailed, and each list that it is on."""
 
     def by_address(rows: DataFrame, label: str) -> DataFrame:
         addresses = rows.select(label, normalized("email").alias("email"))
         return addresses.where(F.col("email") != "").distinct()
 
-    found = by_address(mailed, "app_id").join(by_address(stacked(lists), "list_name"), "email")
+    found = by_address(mailed, "app_id").join(by_address(lists, "list_name"), "email")
     return found.select("app_id", "email", "list_name")
 
 
 def change_log(
-    preferences: DataFrame, entitled: DataFrame, lists: Mapping[str, DataFrame], run: Run
+    preferences: DataFrame, entitled: DataFrame, lists: DataFrame, run: Run
 ) -> DataFrame:
     """Each ``email`` and ``flag`` that a refresh would change, with its old and new value.
 

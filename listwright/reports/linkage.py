@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from listwright.config import Rules
 from listwright.functions.addresses import domain_of, has_two_parts, tidied, verdict, with_domain
-from listwright.functions.flags import is_true
 from listwright.operators.joins import lookup, narrowed, union_all
 from listwright.reports.groups import group_partners
 from listwright.reports.typos import domain_corrections
@@ -81,12 +80,15 @@ def with_slips(rows: DataFrame) -> DataFrame:
 
 
 def _keyed_records(tables: Warehouse, rules: Rules) -> DataFrame:
-    """The distinct records, with ``tax_key``, the repaired ``address`` and its ``mail_key``."""
+    """The distinct records, with ``tax_key``, the repaired ``address`` and its ``mail_key``.
+
+    ``choice`` is 1 for a default address, 2 for another one in use, and otherwise null.
+    """
     partners = tables["partners"].select(F.col("id").alias("partner_id"), "tax_id")
     in_use = (F.col("is_active") == rules.yes) & (F.col("contact_type") == rules.email_contact)
-    is_default = F.when(in_use, is_true(F.col("is_default") == rules.yes)).alias("is_default")
+    choice = F.when(in_use & (F.col("is_default") == rules.yes), 1).when(in_use, 2).alias("choice")
     contacts = tables["contacts"].select(
-        "partner_id", F.col("partner_tax_id").alias("tax_id"), "email", is_default
+        "partner_id", F.col("partner_tax_id").alias("tax_id"), "email", choice
     )
     ends = F.explode(F.array("holder_tax_id", "related_tax_id")).alias("tax_id")
     relations = tables["partner_relations"].select(ends).dropna()
@@ -96,7 +98,7 @@ def _keyed_records(tables: Warehouse, rules: Rules) -> DataFrame:
     records = materialize(
         union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
         .groupBy(*_RECORD)
-        .agg(F.max("is_default").alias("is_default"))
+        .agg(F.min("choice").alias("choice"))
         .withColumns({"tax_key": tax_key("tax_id", rules), "address": tidied("email")})
         .withColumn("domain", F.when(has_two_parts(address), domain_of(address)))
     )
@@ -108,7 +110,7 @@ def _keyed_records(tables: Warehouse, rules: Rules) -> DataFrame:
         lookup(records, corrections, "domain")
         .withColumn("address", F.coalesce(with_domain(address, "meant"), address))
         .withColumn("mail_key", F.nullif(mail_key, placeholder))
-        .select(*_RECORD, "is_default", "tax_key", "address", "mail_key")
+        .select(*_RECORD, "choice", "tax_key", "address", "mail_key")
     )
 
 
@@ -188,8 +190,8 @@ def _best_details(linked: DataFrame, rules: Rules) -> DataFrame:
     """Per person, the tax id of the first partner record and the best sound address in use."""
     has_tax_id = (F.col("source") == "partner") & F.col("tax_key").isNotNull()
     sound = verdict(F.col("address"), rules.placeholder_address) == "ok"
-    mailable = sound & F.col("is_default").isNotNull()
-    preference = F.struct((~F.col("is_default")).alias("spare"), "partner_id", "address")
+    mailable = sound & F.col("choice").isNotNull()
+    preference = F.struct("choice", "partner_id", "address")
     return linked.groupBy("person_id").agg(
         F.min_by("tax_id", F.when(has_tax_id, F.col("partner_id"))).alias("person_tax_id"),
         F.min(F.when(mailable, preference))["address"].alias("mailbox"),

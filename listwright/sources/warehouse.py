@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,8 @@ class Warehouse:
         self._tables = dict(tables)
         self._opened = {name: rows for name, rows in tables.items() if isinstance(rows, DataFrame)}
         self._scan_settings = {"test": test, "verify": verify}
+        # A source's copy must last as long as this object, not as the step that first reads it.
+        self._context = copy_context()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, *, verify: bool = True) -> Warehouse:
@@ -62,7 +65,8 @@ class Warehouse:
         """Open tables now, so that a missing or changed one stops a job before it writes."""
         for name in names:
             if name not in self._opened:
-                self._opened[name] = self.source(name).scan(self.spark, **self._scan_settings)
+                scan = self.source(name).scan
+                self._opened[name] = self._context.run(scan, self.spark, **self._scan_settings)
 
     def replacing(self, **tables: Source | DataFrame | None) -> Warehouse:
         """The same warehouse with some tables swapped. None takes a table away."""

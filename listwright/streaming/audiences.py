@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from listwright.config import Run
 from listwright.operators.endpoints import latest_imports
 from listwright.operators.subscribers import activations
-from listwright.plans.lists import append_unseen
 from listwright.plans.store import Store
 from listwright.sources import schemas
 from listwright.sources.tables import StoredTable
 from listwright.sources.warehouse import Warehouse
-from listwright.streaming.feeds import run_batches
+from listwright.streaming.feeds import append_unseen, run_batches
 
 
 def newcomers(store: Store) -> StoredTable:

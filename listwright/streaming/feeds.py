@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from listwright.operators.joins import unseen
 from listwright.sources.scratch import materialize_counted, scratch_scope
+from listwright.sources.tables import StoredTable
 
 
 def read_feed(
@@ -31,6 +33,13 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return timed.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
 
 
+def append_unseen(table: StoredTable, rows: DataFrame, key: str | None = None) -> None:
+    """Append the distinct rows that a table lacks, so that a repeated batch adds nothing."""
+    new, n_new = materialize_counted(unseen(rows, table.read(), key))
+    if n_new:
+        table.append(new)
+
+
 def run_batches(
     stream: DataFrame,
     store_batch: Callable[[DataFrame, str], object],

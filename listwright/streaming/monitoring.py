@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listwright.functions.clock import hour_start
-from listwright.operators.joins import lookup
+from listwright.operators.joins import lookup, narrowed
 from listwright.operators.suppression import HARD_BOUNCE, SOFT_BOUNCE, UNSUBSCRIBE
-from listwright.plans.lists import append_unseen
 from listwright.plans.store import Store
 from listwright.sources.scratch import materialize
 from listwright.sources.tables import StoredTable
-from listwright.streaming.feeds import first_sightings, run_batches
+from listwright.streaming.feeds import append_unseen, first_sightings, run_batches
 
 LATE_AFTER = dt.timedelta(hours=1)
 
@@ -75,19 +74,18 @@ def alert_on_late_mail(
     """Append to ``alerts`` each bounce that shortly follows an unsubscribe of its address.
 
     Either event may arrive first, so both are kept in a table. A batch reads back only the
-    periods next to its own events, and shuffles only the events of its own addresses.
+    periods next to its own events, and never compares old events with each other again.
     """
     stream = evidence(events)
     kept = store.table("mailed_after_unsubscribe_evidence", stream.schema.toNullable().toDDL())
 
     def store_batch(batch: DataFrame, label: str) -> None:
+        earlier = kept.read().where(F.col("period").isin(_periods_around(batch)))
+        all_known = narrowed(earlier, batch, ["email"]).unionByName(batch)
+        found = covered_bounces(batch, all_known).unionByName(covered_bounces(earlier, batch))
+        append_unseen(alerts(store), materialize(found.distinct()), "event_id")
         if not kept.is_at(label):
-            kept.append(batch.sortWithinPartitions("period"), label)
-        first, last = batch.agg(F.min("period") - 1, F.max("period") + 1).first()
-        nearby = kept.read().where(F.col("period").between(first, last))
-        related = lookup(nearby, batch.select("email").distinct(), "email", "left_semi")
-        found = materialize(bounces_after_unsubscribe(materialize(related)))
-        append_unseen(alerts(store), found, "event_id")
+            kept.append(batch.distinct().sortWithinPartitions("period"), label)
 
     return run_batches(stream, store_batch, checkpoint, every)
 
@@ -106,8 +104,8 @@ def evidence(events: DataFrame) -> DataFrame:
     )
 
 
-def bounces_after_unsubscribe(known: DataFrame) -> DataFrame:
-    """The distinct bounces in some evidence that come within ``ALERT_DAYS`` after an unsubscribe.
+def covered_bounces(bounces_in: DataFrame, unsubscribes_in: DataFrame) -> DataFrame:
+    """The bounces that come within ``ALERT_DAYS`` after an unsubscribe, from two sets of evidence.
 
     An unsubscribe covers the rest of its own period and the start of the next. So only the first
     and last of each address and period matter, and a bounce is compared with one row, however
@@ -121,14 +119,19 @@ def bounces_after_unsubscribe(known: DataFrame) -> DataFrame:
     expiry = at + F.lit(dt.timedelta(days=ALERT_DAYS))
     parts = F.array(cover(period, at, F.lit(None)), cover(period + 1, F.lit(None), expiry))
     covers = (
-        known.where("unsubscribed")
+        unsubscribes_in.where("unsubscribed")
         .select("email", F.inline(parts))
         .groupBy("email", "period")
         .agg(F.min("after").alias("after"), F.max("until").alias("until"))
     )
     return (
-        lookup(known.where(~F.col("unsubscribed")), covers, ["email", "period"], "inner")
+        lookup(bounces_in.where(~F.col("unsubscribed")), covers, ["email", "period"], "inner")
         .where((at > F.col("after")) | (at <= F.col("until")))
         .select("event_id", "email", "app_id", at.alias("bounced_at"))
-        .distinct()
     )
+
+
+def _periods_around(batch: DataFrame) -> list[int]:
+    """The periods of a batch's events and their neighbours. A year has only 26 periods."""
+    periods = batch.select("period").distinct().collect()
+    return sorted({period + step for (period,) in periods for step in (-1, 0, 1)})

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listwright.config import Rules
 from listwright.operators import suppression
-from listwright.plans.lists import append_unseen
+from listwright.plans import lists
 from listwright.plans.store import Store
 from listwright.streaming.feeds import run_batches
 
@@ -19,16 +19,11 @@ def grow_lists(
 
     The lists are the stream's memory, so it also respects what the daily job has added.
     """
-    wanted = {
-        suppression.UNSUBSCRIBED: suppression.unsubscribes(events),
-        suppression.HARD_BOUNCED: suppression.hard_bounces(events, rules),
-    }
 
-    def store_batch(batch: DataFrame, _label: str) -> None:
-        for name in wanted:
-            append_unseen(store.lists[name], suppression.list_entries(batch, name))
+    def store_batch(candidates: DataFrame, _label: str) -> None:
+        lists.grow_lists(store, candidates)
 
-    return run_batches(suppression.stacked(wanted), store_batch, checkpoint, every)
+    return run_batches(suppression.logged_candidates(events, rules), store_batch, checkpoint, every)
 
 
 def flag_bounces(

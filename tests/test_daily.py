@@ -12,6 +12,8 @@ from listwright.plans.daily import STEPS, import_preferences
 from listwright.plans.lists import ListGrowth
 from listwright.plans.publish import published_members
 from listwright.sources.files import Path
+from listwright.sources.scan import CatalogTable, SchemaMismatch
+from listwright.sources.warehouse import declared_source
 from tests.support import RUN, bag, customer, event, files_under, listed, rows, table, warehouse
 
 YESTERDAY = RUN.at - dt.timedelta(days=1)
@@ -81,7 +83,11 @@ def power_cut(monkeypatch, should_fail):
 def test_a_run_publishes_and_reports(clean_run):
     store, report = clean_run
     assert (report.status, tuple(report.steps)) == (Status.READY, STEPS)
-    assert list(report.lists.values()) == [ListGrowth(1, 1), ListGrowth(0, 1), ListGrowth(0, 1)]
+    assert report.lists == {
+        "unsubscribed": ListGrowth(1, 1, 2),
+        "hard_bounced": ListGrowth(0, 1, 1),
+        "do_not_contact": ListGrowth(0, 1, 1),
+    }
     assert rows(published_members(store), "app_id", "address") == bag(
         ("daily", "new@x"),
         *(("club", f"{name}@x") for name in ("loyal", "new", "missed")),
@@ -97,12 +103,16 @@ def test_a_second_start_on_the_same_day_writes_nothing(sources, clean_run):
     assert files_under(store.root) == before
 
 
-def test_a_closed_gate_or_a_missing_source_stops_before_any_write(spark, sources, tmp_path, caplog):
+def test_a_closed_gate_or_a_faulty_source_stops_before_any_write(spark, sources, tmp_path, caplog):
     tomorrow = replace(RUN, at=RUN.at + dt.timedelta(days=1))
     assert not daily_refresh(sources, Store(spark, tmp_path, sources), tomorrow).steps
     assert "upstream_stale" in caplog.text
     with pytest.raises(KeyError, match="newsletters"):
         daily_refresh(sources.replacing(newsletters=None), Store(spark, tmp_path, sources), RUN)
+    sources["segments"].drop("opted_out").createOrReplaceTempView("too_narrow")
+    faulty = sources.replacing(segments=declared_source("segments", CatalogTable("too_narrow")))
+    with pytest.raises(SchemaMismatch, match="opted_out is missing"):
+        daily_refresh(faulty, Store(spark, tmp_path, faulty), RUN)
     assert not files_under(tmp_path)
 
 
@@ -158,7 +168,7 @@ def test_a_new_installation_starts_from_nothing_and_goes_on_the_next_day(spark,
     tomorrow = replace(RUN, at=RUN.at + dt.timedelta(days=1))
     loaded = table(spark, "run_ledger", {**UPSTREAM, "last_run_at": tomorrow.at})
     report = daily_refresh(new.replacing(run_ledger=loaded), store, tomorrow)
-    assert (report.status, report.lists["unsubscribed"]) == (Status.READY, ListGrowth(1, 0))
+    assert (report.status, report.lists["unsubscribed"]) == (Status.READY, ListGrowth(1, 0, 1))
     assert set(rows(store.endpoints.read(), "imported_at")) == {tomorrow.at}
 
 

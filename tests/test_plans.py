@@ -55,6 +55,10 @@ def test_all_subscriber_cohorts_share_one_scan_of_the_lines(spark, medium_folder
     assert "StringContains(product,PROMO)" in lines
 
 
+def test_both_logged_lists_share_one_scan_of_the_log(spark, medium_folder):
+    assert len(scans(QUERIES["suppression_counts"](spark, medium_folder), "mail_events")) == 1
+
+
 def test_all_audiences_share_one_scan_and_need_no_shuffle(spark, medium_folder):
     audiences = QUERIES["newsletter_audiences"](spark, medium_folder)
     assert len(scans(audiences, "segments")) == 1

@@ -14,7 +14,7 @@ from listwright.operators.subscribers import ACTIVE, SECONDARY
 from listwright.operators.suppression import SUPPRESSION_LISTS
 from listwright.sources.scan import SchemaMismatch
 from listwright.sources.tables import literal_table
-from tests.support import RUN, addresses, bag, rows, table
+from tests.support import RUN, bag, rows, table
 
 
 def entitled(spark, **cohorts):
@@ -26,7 +26,8 @@ def entitled(spark, **cohorts):
 
 
 def lists(spark, **entries):
-    return {name: addresses(spark, *entries.get(name, ())) for name in SUPPRESSION_LISTS}
+    records = [(name, email) for name in SUPPRESSION_LISTS for email in entries.get(name, ())]
+    return literal_table(spark, "list_name string, email string", records)
 
 
 def test_the_primary_flag_keeps_a_subscribers_own_choice(spark):

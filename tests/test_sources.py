@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from listwright.sources.scan import CatalogTable, Folder, SchemaMismatch, Source, WarehouseQuery
+from listwright.sources.scratch import scratch_scope
 from listwright.sources.tables import literal_table
+from listwright.sources.warehouse import Warehouse
 from tests.support import bag, executed_plan, rows
 
 SCHEMA = "id bigint, product string, valid_to date"
@@ -77,7 +79,9 @@ def test_the_test_switch_selects_the_twin_if_there_is_one(spark, folder_of_lines
 
 def test_a_source_that_is_copied_first_is_not_queried_again(spark, tmp_path):
     query = query_on_embedded_database(spark, tmp_path)
-    copy = Source(query, SCHEMA, copy_first=True).scan(spark)
+    tables = Warehouse(spark, {"lines": Source(query, SCHEMA, copy_first=True)})
+    with scratch_scope(spark):
+        copy = tables["lines"]
     assert "JDBC" not in executed_plan(copy)
     assert rows(copy) == bag(*LINES)
 

@@ -69,9 +69,9 @@ def recent_hard_bounces():
 
 
 def test_lists_gain_each_new_address_once(store, run_stream):
-    before = {name: rows(entries) for name, entries in store.read_lists().items()}
+    before = {name: rows(table.read()) for name, table in store.lists.items()}
     run_stream("mail_events", suppression.grow_lists, store, RUN.rules)
-    assert {name: rows(entries) for name, entries in store.read_lists().items()} == {
+    assert {name: rows(table.read()) for name, table in store.lists.items()} == {
         "unsubscribed": before["unsubscribed"] | bag(*destinations(EVENTS, "unsubscribe")),
         "hard_bounced": before["hard_bounced"] | bag(*recent_hard_bounces()),
         "do_not_contact": before["do_not_contact"],

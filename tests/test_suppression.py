@@ -5,9 +5,9 @@ import datetime as dt
 from listwright.config import Rules
 from listwright.operators import suppression
 from listwright.operators.joins import unseen
-from listwright.plans.lists import ListGrowth, grow_list
-from listwright.sources.tables import StoredTable
-from tests.support import RUN, addresses, bag, event, files_under, rows, table
+from listwright.plans.lists import ListGrowth, grow_lists
+from listwright.plans.store import Store
+from tests.support import RUN, addresses, bag, event, files_under, listed, rows, table, warehouse
 
 
 def test_addresses_are_lowered_but_not_trimmed_and_entries_compare_exactly(spark):
@@ -32,19 +32,21 @@ def test_bounces_count_from_the_cutoff_on(spark):
 
 
 def test_a_list_only_grows_and_a_second_run_writes_nothing(spark, tmp_path):
-    earlier = addresses(spark, "a@x", "a@x", None)
-    stored = StoredTable(spark, str(tmp_path), "email string", initial=lambda: earlier)
-    wanted = addresses(spark, "a@x", "b@x", "b@x")
+    earlier = listed("unsubscribed", "a@x", "a@x", None), listed("hard_bounced", "b@x")
+    log = [event(1, "unsubscribe", to, RUN.at) for to in ("a@x", "b@x", "B@x")]
+    tables = warehouse(spark, *earlier, mail_events=log)
+    store, wanted = Store(spark, tmp_path, tables), suppression.candidates(tables, RUN.rules)
 
-    growth = grow_list(stored, wanted)
-    assert (growth.previous, growth.added, growth.total) == (3, 1, 4)
-    assert rows(stored.read()) == bag("a@x", "a@x", None, "b@x")
+    assert grow_lists(store, wanted)["unsubscribed"] == ListGrowth(3, 1, 4)
+    assert rows(store.lists["unsubscribed"].read()) == bag("a@x", "a@x", None, "b@x")
 
     before = files_under(tmp_path)
-    assert grow_list(stored, wanted) == ListGrowth(4, 0)
+    assert grow_lists(store, wanted)["unsubscribed"] == ListGrowth(4, 0, 4)
     assert files_under(tmp_path) == before
 
 
-def test_a_missing_list_is_created_even_with_nothing_to_add(spark, tmp_path):
-    grow_list(StoredTable(spark, str(tmp_path), "email string"), addresses(spark))
-    assert StoredTable(spark, str(tmp_path)).read().columns == ["email"]
+def test_missing_lists_are_created_even_with_nothing_to_add(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    grow_lists(store, suppression.candidates(warehouse(spark), RUN.rules))
+    for created in store.lists.values():
+        assert spark.read.parquet(created.latest().path).columns == ["email"]

@@ -171,11 +171,13 @@ def _match_loosely(loose: DataFrame, persons: DataFrame, mailboxes: DataFrame) -
 def _sole_match(records: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
     """The records whose keys all lead to one ``person_id``."""
     ends = F.min("least").alias("least"), F.max("greatest").alias("greatest")
-    owners = (
+    # Written out, because Spark's size estimate misses how many slips a tax key has.
+    owners = materialize(
         narrowed(known, records, keys)
         .withColumns({"least": F.col("person_id"), "greatest": F.col("person_id")})
         .groupBy(*keys)
         .agg(*ends)
+        .join(records.select(*keys).distinct(), keys, "left_semi")
     )
     return (
         lookup(records, owners, keys, "inner")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwright.functions.addresses import domain_of, has_two_parts, normalized, with_domain
-from listwright.operators.joins import lookup
+from listwright.operators.joins import is_small, lookup
 from listwright.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -42,6 +42,9 @@ def domain_corrections(
     # them there. Keeping the largest of them is exact, and no variant has a crowd behind it.
     largest = F.min(F.struct((-F.col("count")).alias("minus_size"), F.col("domain").alias("meant")))
     index = _variants(common, max_distance).groupBy("variant", "places").agg(largest.alias("best"))
+    # Spark's estimates miss that a domain has hundreds of variants, and it might broadcast them.
+    index = materialize(index)
+    index = F.broadcast(index) if is_small(index) else index.hint("merge")
 
     # A domain far longer than every common one has no match, and is spared its many variants.
     longest = common.agg(F.max(F.length("domain"))).scalar()

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from listwright import Warehouse, queries
+from listwright.functions.addresses import domain_of
 from listwright.operators import preferences
 from listwright.operators.entitlements import entitlements
-from listwright.operators.joins import ROWS_PER_SLICE
+from listwright.operators.joins import ROWS_PER_SLICE, SMALL_TABLE_BYTES
 from listwright.operators.members import current_lines
 from listwright.operators.subscribers import subscriber_cohorts
 from listwright.operators.suppression import suppression_lists
 from listwright.queries.base import open_tables
+from listwright.reports.typos import domain_corrections
 from tests.support import AS_IF_LARGE, RUN, customer, rows, settings, warehouse
 
 QUERIES = queries.by_name()
@@ -34,13 +36,20 @@ def scans(result, table):
 
 
 @pytest.mark.parametrize(
-    "name", ["cohort_counts", "segments_change_log", "audience_overlap", "domain_typo_suggestions"]
+    "name", ["cohort_counts", "segments_change_log", "audience_overlap", "crm_integrity_report"]
 )
 def test_nothing_that_grows_is_broadcast_or_sent_to_python(spark, medium_folder, name):
     plan = planned(QUERIES[name](spark, medium_folder))
     assert not re.search("Broadcast|Cartesian|Python|InArrow|InPandas", plan)
 
 
+def test_domain_variants_are_not_broadcast_on_a_mere_estimate(spark, medium_folder):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m", SMALL_TABLE_BYTES: 1000}):
+        contacts = open_tables(spark, medium_folder)["contacts"]
+        corrections = domain_corrections(contacts.select(domain_of("email").alias("domain")))
+        assert not re.search("Broadcast|Cartesian|Python", planned(corrections))
+
+
 def test_filters_and_columns_reach_the_scans(spark, medium_folder):
     newcomers = QUERIES["new_subscribers"](spark, medium_folder)
     (lines,), (headers,) = (scans(newcomers, f"subscription_{n}") for n in ("lines", "headers"))

@@ -1,12 +1,13 @@
 """Every query with an exact result equals the plain SQL statement beside it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from listwright import queries
 from tests.messy_tables import messy_tables
-from tests.support import RUN, assert_matches_sql, write_tables
+from tests.support import AS_IF_LARGE, RUN, assert_matches_sql, settings, write_tables
 
 QUERIES = queries.by_name()
 STATEMENTS = {
@@ -16,9 +17,27 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["medium", "messy"])
+def comparisons(request, spark):
+    """The outcome of each selected comparison. One query leaves cores idle, so four run at once.
+
+    The sample tables are taken as they are, and the messy ones as if they were large.
+    """
+    folder = request.getfixturevalue(f"{request.param}_folder")
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    with settings(spark, AS_IF_LARGE if request.param == "messy" else {}):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

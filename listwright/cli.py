@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from listwright import queries
 from listwright.config import Run
 from listwright.installation import ConfigError, Installation
+from listwright.operators.audiences import catalogue_flags
 from listwright.operators.ledger import FinishedRun, Status
 from listwright.operators.suppression import SUPPRESSION_LISTS
 from listwright.plans import daily, maintenance
@@ -61,6 +62,8 @@ def _daily(job: Job) -> int:
     """Run the daily job, or finish a stopped one, and print its report."""
     tables = job.tables
     if job.args.only:
+        if unknown := set(job.args.only) - catalogue_flags(tables["newsletters"]).keys():
+            raise SystemExit(f"not in the catalogue: {', '.join(sorted(unknown))}")
         chosen = tables["newsletters"].where(F.col("name").isin(job.args.only))
         tables = tables.replacing(newsletters=chosen)
     report = daily.daily_refresh(tables, job.store, job.run, stop_after=job.args.stop_after)

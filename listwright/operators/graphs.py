@@ -51,8 +51,8 @@ def nearest_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     """Each ``node`` that directed links lead to from a root: fewest ``hops``, least such ``root``.
 
     Roots themselves are left out. Every pass offers each node its predecessors' best paths. A
-    node also keeps a shortcut to one ancestor, whose reach doubles with each pass, so a plain
-    chain of n links takes O(log n) passes.
+    node also keeps shortcuts to two ancestors, whose reach doubles with each pass. So a chain of
+    n links takes O(log n) passes, even if each link also runs backwards.
     """
     roots = materialize(roots.toDF("node").dropna().distinct())
     links = links.toDF("source", "node").where(F.col("source") != F.col("node"))
@@ -63,7 +63,7 @@ def nearest_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     inner = F.col("root").isNull()
     first_hop = F.when(~inner, F.struct(F.lit(1).cast("bigint").alias("hops"), "root"))
     known = links.groupBy("node").agg(
-        F.min(first_hop).alias("path"), F.min(F.when(inner, F.col("source"))).alias("ancestor")
+        F.min(first_hop).alias("path"), _two_ancestors(F.when(inner, F.array("source")))
     )
     known, n_improved = materialize_counted(known, F.col("path").isNotNull())
     steps, reach = links.where(inner).select("source", "node"), 1
@@ -73,26 +73,33 @@ def nearest_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
         reach *= 2
         if reach > n_links:
             # What shortcuts are left only go around cycles.
-            known, reach = known.withColumn("ancestor", F.when(F.lit(False), F.col("node"))), 1
+            known, reach = known.withColumn("ancestors", F.slice("ancestors", 1, 0)), 1
     return known.where(F.col("path").isNotNull()).select(
         "node", F.col("path.hops").cast("int").alias("hops"), "path.root"
     )
 
 
 def _relaxed(known: DataFrame, steps: DataFrame, reach: int) -> DataFrame:
-    """Each node's best path and next ancestor, after hearing over all steps and shortcuts."""
-    shortcuts = known.select(F.col("ancestor").alias("source"), "node", F.lit(True).alias("far"))
-    upstream = known.select(F.col("node").alias("source"), "path", "ancestor")
-    heard = lookup(union_all([steps, shortcuts.dropna()]), upstream, "source", "inner")
-    hops = F.col("path.hops") + F.when(F.col("far"), reach).otherwise(1)
-    offers = heard.select(
+    """Each node's best path and next ancestors, after hearing over all steps and shortcuts."""
+    far = F.col("far")
+    shortcuts = known.select(F.explode("ancestors").alias("source"), "node").dropna()
+    ways = union_all([steps, shortcuts.withColumn("far", F.lit(True))])
+    upstream = known.select(F.col("node").alias("source"), "path", "ancestors")
+    hops = F.col("path.hops") + F.when(far, reach).otherwise(1)
+    offers = lookup(ways, upstream, "source", "inner").select(
         "node",
         F.when(F.col("path").isNotNull(), F.struct(hops.alias("hops"), "path.root")).alias("path"),
-        F.when(F.col("far"), F.col("ancestor")).alias("ancestor"),
+        F.when(far, F.array_remove("ancestors", F.col("node"))).alias("ancestors"),
     )
     own = known.select("node", "path", F.col("path").alias("earlier"))
-    best = (F.min(name).alias(name) for name in ("path", "ancestor", "earlier"))
-    return union_all([offers, own]).groupBy("node").agg(*best)
+    best = (F.min(name).alias(name) for name in ("path", "earlier"))
+    return union_all([offers, own]).groupBy("node").agg(*best, _two_ancestors(F.col("ancestors")))
+
+
+def _two_ancestors(candidates: Column) -> Column:
+    """The least and the greatest in a group's arrays: on a chain, one in either direction."""
+    ends = F.array(F.min(F.array_min(candidates)), F.max(F.array_max(candidates)))
+    return F.array_distinct(ends).alias("ancestors")
 
 
 def _rank(node: str, seed: int) -> Column:

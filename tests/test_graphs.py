@@ -12,11 +12,14 @@ from tests.support import bag, rows
 DICE = random.Random(4)
 NODES = DICE.sample(range(10_000), 600)
 CHAIN = list(zip(NODES, NODES[1:]))
+RING = [(-1, 20_000), (20_000, 20_001), (20_001, -1)]
 GRAPHS = {
     "empty": [],
     "loops and repeats": [(1, 1), (2, 3), (3, 2), (2, 3), (4, 4), (4, 5)],
     "long chain": DICE.sample(CHAIN, len(CHAIN)),
     "hub": [(NODES[0], node) for node in NODES[:200]] + CHAIN[199:230] + CHAIN[300:330],
+    # Each node's least and greatest predecessors are decoys, so shortcuts are of no help.
+    "decoys": [(source, node) for node in range(5, 15) for source in (-1, node - 1, 20_000)] + RING,
     "sparse": [(DICE.choice(NODES), DICE.choice(NODES)) for _ in range(750)],
 }
 
@@ -59,10 +62,11 @@ def test_the_nearest_and_then_least_root_is_found(spark, name):
     assert rows(found) == bag(*((node, *min(paths[node])) for node in paths.keys() - roots))
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("back", [[], [link[::-1] for link in CHAIN]], ids=["one-way", "two-way"])
+def test_a_long_chain_takes_few_passes(spark, monkeypatch, back):
     passes, relax = [], graphs._relaxed
     monkeypatch.setattr(graphs, "_relaxed", lambda *args: passes.append(args) or relax(*args))
     start = literal_table(spark, "root int", [(NODES[0],)])
-    found = graphs.nearest_roots(literal_table(spark, "a int, b int", CHAIN), start)
+    found = graphs.nearest_roots(literal_table(spark, "a int, b int", CHAIN + back), start)
     assert max(rows(found, "hops")) == 599
     assert len(passes) <= 11

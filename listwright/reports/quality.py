@@ -36,10 +36,10 @@ def integrity_report(tables: Warehouse, rules: Rules) -> DataFrame:
             _dangling("contact_partner", tables["contacts"], "partner_id", partners),
             _dangling("line_header", lines, "header_id", headers),
             _dangling("header_contractor", headers, "contractor_id", partners),
-            _line_checks(lines, partners),
-            _relation_check(tables["partner_relations"], tax_ids),
-            _checks(tax_ids, partner_tax_id=F.isnull("tax_id") | (F.col("count") > 1)),
-            _checks(listed.withColumn("count", F.lit(1)), crm_list_null=F.isnull("email")),
+            _line_faults(lines, partners),
+            _relation_faults(tables["partner_relations"], tax_ids),
+            _tally(tax_ids, partner_tax_id=F.isnull("tax_id") | (F.col("count") > 1)),
+            _tally(listed.withColumn("count", F.lit(1)), crm_list_null=F.isnull("email")),
         ]
     )
 
@@ -99,15 +99,15 @@ def status_conflicts(tables: Warehouse, run: Run) -> DataFrame:
 
 def _dangling(check_name: str, rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
     counted = rows.groupBy(key).count().join(parents, F.col(key) == F.col("id"), "left")
-    return _checks(counted, **{check_name: F.isnull("id")})
+    return _tally(counted, **{check_name: F.isnull("id")})
 
 
-def _line_checks(lines: DataFrame, partners: DataFrame) -> DataFrame:
+def _line_faults(lines: DataFrame, partners: DataFrame) -> DataFrame:
     dated = is_true(F.col("valid_to") >= F.col("valid_from")).alias("dated")
     tax_id, copy = F.col("tax_id"), F.col("partner_tax_id")
     counted = lines.groupBy("partner_id", copy, dated).count()
     keyed = partners.withColumn("partner_id", F.col("id"))
-    return _checks(
+    return _tally(
         lookup(counted, keyed, "partner_id", profile=lines),
         line_partner=F.isnull("id"),
         line_dates=~F.col("dated"),
@@ -115,15 +115,15 @@ def _line_checks(lines: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def _relation_check(relations: DataFrame, tax_ids: DataFrame) -> DataFrame:
+def _relation_faults(relations: DataFrame, tax_ids: DataFrame) -> DataFrame:
     found = relations.withColumn("count", F.lit(1))
     for end in ("holder", "related"):
         key = f"{end}_tax_id"
         found = lookup(found, tax_ids.toDF(key, end), key, profile=relations)
-    return _checks(found, relation_partners=F.isnull("holder") | F.isnull("related"))
+    return _tally(found, relation_partners=F.isnull("holder") | F.isnull("related"))
 
 
-def _checks(counted: DataFrame, **failures: Column) -> DataFrame:
+def _tally(counted: DataFrame, **failures: Column) -> DataFrame:
     """A report row for each named failure, over rows that stand for ``count`` rows each."""
     rows = [
         F.struct(

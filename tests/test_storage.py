@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from listwright.sources import scratch, tables
+from listwright.sources.files import Path
 from listwright.sources.tables import StoredTable, literal_table
 from listwright.sources.versions import ConcurrentWrite
 from tests.support import addresses, bag, rows
@@ -83,6 +84,14 @@ def test_an_addition_without_its_snapshot_is_not_taken_for_the_table(spark, tmp_
         StoredTable(spark, str(tmp_path), "email string").read()
 
 
+def test_a_folder_lists_its_names_whatever_they_hold(spark, tmp_path):
+    assert Path(spark, str(tmp_path)).names() == Path(spark, f"{tmp_path}/missing").names() == []
+    names = ["a b", "a,b", "a=5%25"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert sorted(Path(spark, str(tmp_path)).names()) == names
+
+
 def test_misuse_is_refused(spark, stored, tmp_path):
     with pytest.raises(ValueError, match="takes no additions"):
         stored.append(spark.range(1))

@@ -1,0 +1,47 @@
+"""Joins that touch few rows of a large table, without shuffling the rest.
+
+The keys of the smaller side set bits in a filter of fixed size, which is broadcast. Only rows
+whose bit is set go on to the join. The filter never hides a match; once there are about as many
+keys as bits it lets most rows through, and the join is then an ordinary one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many rows of 64 bits, however many keys there are.
+_FILTER_WORDS = 1 << 20
+
+
+def screened(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """All rows whose column ``on`` has a value that is in ``keys``, and a few others."""
+    return _marked(rows, keys, on).where("_maybe").drop("_maybe")
+
+
+def split_join(rows: DataFrame, facts: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """A left join in two parts: rows that may match with their facts, and the rest as they are."""
+    marked = _marked(rows, facts, on)
+    joined = marked.where("_maybe").drop("_maybe").join(facts, on, "left")
+    return joined, marked.where(~F.col("_maybe")).drop("_maybe")
+
+
+def attach(rows: DataFrame, facts: DataFrame, on: str) -> DataFrame:
+    """The rows of ``rows.join(facts, on, "left")``. Both tables are read twice."""
+    joined, others = split_join(rows, facts, on)
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def _marked(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    word, bit = _slot(on)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return probed.withColumn("_maybe", is_set).drop("_word", "_bits")
+
+
+def _slot(key: str) -> tuple[Column, Column]:
+    code = F.xxhash64(key)
+    place = code.bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    return F.shiftright(code, 6).bitwiseAND(_FILTER_WORDS - 1), bit

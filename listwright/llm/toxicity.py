@@ -42,6 +42,8 @@ class Training:
     learning_rate: float = 0.05
     # What one unit of weight, or of a vector's length, must save in total log loss.
     penalty: float = 0.5
+    # The share of a text's terms that each step hides, so that no term leans on its neighbours.
+    dropout: float = 0.15
     seed: int = 0
 
 
@@ -193,6 +195,7 @@ def _descend(
     for step in range(1, training.steps + 1):
         batch = random.choice(len(toxic), min(training.batch_size, len(toxic)), replace=False)
         present = np.unpackbits(bits[batch], axis=1, count=len(terms)).astype(np.float32)
+        present *= random.random(present.shape, np.float32) >= training.dropout
         errors = (model.probabilities(present) - toxic[batch])[:, None] / len(batch)
         by_term = present.T @ errors
         by_vector = present.T @ (errors * (present @ vectors)) - by_term * vectors

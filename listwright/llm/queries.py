@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,35 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+), lengths AS (
+    SELECT DISTINCT least(len(words), 10) AS n FROM texts WHERE is_item AND len(words) > 0
+), runs AS (
+    SELECT is_item, id, n, unnest(range(len(words) - n + 1)) AS first,
+           unnest([array_to_string(words[i + 1 : i + n], ' ') FOR i IN range(len(words) - n + 1)])
+               AS run
+    FROM texts JOIN lengths ON NOT is_item OR n = least(len(words), 10)
+), hits AS (
+    SELECT d.id, CAST(i.id AS VARCHAR) AS item, unnest(range(d.first, d.first + d.n)) AS place
+    FROM runs d JOIN runs i USING (run) WHERE i.is_item AND NOT d.is_item
+), found AS (
+    SELECT id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item)) AS items
+    FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+       items IS NOT NULL AS contaminated
+FROM texts LEFT JOIN found USING (id) WHERE NOT is_item
+"""
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's base spans, counted by kind and digested, and all its ``spans`` as text."""
 
@@ -150,6 +181,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under a Jaccard index of 0.9 or more on three-word shingles."""
     similarity = Similarity(width=3, threshold=0.9)

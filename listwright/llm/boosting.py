@@ -45,7 +45,8 @@ def margins(forest: Sequence[Split | float], features: np.ndarray) -> np.ndarray
     def leaves(node: Split | float) -> np.ndarray | float:
         if not isinstance(node, Split):
             return node
-        return np.where(features[:, node.feature] <= node.bound, leaves(node.low), leaves(node.high))
+        is_low = features[:, node.feature] <= node.bound
+        return np.where(is_low, leaves(node.low), leaves(node.high))
 
     return sum(map(leaves, forest), np.zeros(len(features)))
 

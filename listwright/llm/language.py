@@ -71,7 +71,8 @@ def fit_language_model(
     rows = pc.index_in(cells["lang"], pa.array(languages, pa.string())).to_numpy()
     matrix[rows, cells["bucket"].to_numpy()] += cells["n"].to_numpy()
     likelihoods = np.log(matrix / matrix.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(languages, np.log(sizes / sizes.sum()), likelihoods, max_order, bucket_bits)
+    priors = np.log(sizes / sizes.sum())
+    return LanguageModel(languages, priors, likelihoods, max_order, bucket_bits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -69,7 +69,8 @@ class PhraseIndex:
         starts = store(self._intersect(plans, slop, probe_terms))
 
         spelled = lookup(starts, plans.select("phrase", "words"), "phrase", "inner")
-        claims = spelled.groupBy("doc").agg(F.collect_set(F.struct("words", "start")).alias("claims"))
+        claimed = F.collect_set(F.struct("words", "start"))
+        claims = spelled.groupBy("doc").agg(claimed.alias("claims"))
         texts = self.docs.select(_doc().alias("doc"), row_key().alias("key"), "text")
         checked = let(
             words(whole_text()),
@@ -88,10 +89,10 @@ class PhraseIndex:
         """Each phrase with its ``probes``: terms and their offsets, the shortest list first."""
         terms = phrases.select("words", F.posexplode("words").alias("offset", "word"))
         terms = terms.withColumn("term", F.hash("word"))
-        lengths = screened(self.postings, terms, "term").groupBy("term").count()
+        lengths = store(screened(self.postings, terms, "term").groupBy("term").count())
         probe = F.struct(F.coalesce("count", F.lit(0)).alias("length"), "term", "offset")
         rarest = F.slice(F.sort_array(F.collect_list(probe)), 1, probe_terms)
-        plans = terms.join(store(lengths), "term", "left").groupBy("words").agg(rarest.alias("probes"))
+        plans = terms.join(lengths, "term", "left").groupBy("words").agg(rarest.alias("probes"))
         return plans.where("probes[0].length > 0").withColumn("phrase", F.xxhash64("words"))
 
     def _intersect(self, plans: DataFrame, slop: int, probe_terms: int) -> DataFrame:
@@ -105,8 +106,8 @@ class PhraseIndex:
 
         rarest = F.col("probes")[0]
         asked = plans.select("phrase", "probes", rarest["term"].alias("term"))
-        starts = lookup(shifted(rarest), asked, "term", "inner")
-        starts = starts.withColumn("start", F.col("position") - rarest["offset"]).where("start >= 0")
+        hits = lookup(shifted(rarest), asked, "term", "inner")
+        starts = hits.withColumn("start", F.col("position") - rarest["offset"]).where("start >= 0")
         for place in range(1, probe_terms):
             probe = F.coalesce(F.get("probes", place), rarest)
             due = {"term": probe["term"], "position": F.col("start") + probe["offset"]}

@@ -127,7 +127,8 @@ def _selected_spans(docs: DataFrame, detector: Detector) -> DataFrame:
     ).where(base | (F.col("probability") >= threshold))
 
     def covered(*order: Column | str) -> Column:
-        earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy("key").orderBy(*order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.max("end").over(earlier), F.lit(0))
 
     widest_first = "start", F.desc("end"), base.desc(), F.desc("probability"), place
@@ -148,7 +149,9 @@ def _selected_spans(docs: DataFrame, detector: Detector) -> DataFrame:
     )
 
 
-def _threshold(chances: np.ndarray, hits: np.ndarray, counts: np.ndarray, precision: float) -> float:
+def _threshold(
+    chances: np.ndarray, hits: np.ndarray, counts: np.ndarray, precision: float
+) -> float:
     for bound in np.linspace(0.5, 0.99, 50):
         taken = chances >= bound
         if taken.any() and hits[taken].sum() >= precision * counts[taken].sum():

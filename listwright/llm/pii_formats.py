@@ -17,7 +17,7 @@ from listwright.llm.pii_candidates import IMPERSONAL_CUES, PERSONAL_CUES, luhn_r
 _PERSONAL = {
     "email": (
         *("????.???@?????.com", "????## @ ?????.org", "????? [at] ?????.net"),
-        *("????(at)?????(dot)com", "?????? at ????? dot com", "???.??? [at] ???? [dot] co [dot] uk"),
+        *("????(at)?????(dot)com", "?????? at ????? dot com", "??.?? [at] ???? [dot] co [dot] uk"),
     ),
     "ip": (
         *("1##.##.1##.##", "1#[.]1##[.]#[.]1##", "1##.1#.##[.]##", "1# dot ## dot 1## dot #"),
@@ -87,7 +87,7 @@ def _filled(form: Column) -> Column:
     alphabets = {"#": "0123456789", "?": "abcdefghijklmnopqrstuvwxyz", "%": "0123456789abcdef"}
 
     def fill(sign: Column, place: Column) -> Column:
-        choices = F.coalesce(*(F.when(sign == s, letters) for s, letters in alphabets.items()), sign)
+        choices = F.coalesce(*(F.when(sign == key, own) for key, own in alphabets.items()), sign)
         return F.substr(choices, F.pmod(F.hash("id", place), F.length(choices)) + 1, F.lit(1))
 
     return F.array_join(F.transform(F.split(form, ""), fill), "")

@@ -139,7 +139,10 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     trees = store(count_tokens(docs))
     cleaned = recount_edited(substitutions(docs, CLEANING), trees).select(
-        F.col("old_key").alias("key"), F.col("n_tokens").alias("after"), "n_edits", "n_chars_encoded"
+        F.col("old_key").alias("key"),
+        F.col("n_tokens").alias("after"),
+        "n_edits",
+        "n_chars_encoded",
     )
     return trees.join(cleaned.distinct(), "key", "left").select(
         "key.doc_id",

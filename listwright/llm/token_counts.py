@@ -50,7 +50,8 @@ class Tokenizer:
     def shipped(self, spark: SparkSession) -> Callable[[], Callable[[str], list[tuple[int, int]]]]:
         """What a task calls to get the function from a text to its segments' sizes and counts."""
         path = Path(os.environ.get("TOKENIZER_DIR", ""), self.ranks_file)
-        vocabulary, segment_chars = spark.sparkContext.broadcast(path.read_bytes()), self.segment_chars
+        vocabulary = spark.sparkContext.broadcast(path.read_bytes())
+        segment_chars = self.segment_chars
 
         def load() -> Callable[[str], list[tuple[int, int]]]:
             lines = map(bytes.split, vocabulary.value.splitlines())

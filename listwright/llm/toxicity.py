@@ -82,7 +82,7 @@ def fit_toxicity_model(
     labelled = _texts(docs).join(F.broadcast(sample), "doc_id")
     with scratch_scope(docs.sparkSession):
         drawn = labelled.select(draw.alias("draw"), "toxic", "text")
-        examples = store(drawn.mapInArrow(_term_sets, "draw bigint, toxic boolean, terms array<int>"))
+        examples = store(drawn.mapInArrow(_term_sets, "draw long, toxic boolean, terms array<int>"))
         terms = _telling_terms(examples, training.max_terms)
         bits, toxic = _packed_examples(examples, terms, training.max_examples)
     return _descend(terms, bits, toxic, training)
@@ -167,7 +167,7 @@ def _packed_examples(
             bits = pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
             yield batch.drop_columns("terms").append_column("bits", bits)
 
-    packed = examples.mapInArrow(pack, "draw bigint, toxic boolean, bits binary")
+    packed = examples.mapInArrow(pack, "draw long, toxic boolean, bits binary")
     table = packed.orderBy("draw", "bits").limit(max_examples).toArrow()
     bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8)
     return bits.reshape(-1, len(terms) // 8 + 1), table["toxic"].to_numpy()

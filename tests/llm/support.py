@@ -24,7 +24,8 @@ CLASHING = (
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    words = ("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def odd_rows() -> list[tuple]:
@@ -48,7 +49,7 @@ def odd_rows() -> list[tuple]:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Rows of (doc_id, text, lang, source), padded with nulls, beside columns with clashing names."""
+    """Rows of (doc_id, text, lang, source), padded with nulls, and columns with clashing names."""
     table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
     extra = [F.lit(name).alias(name) for name in CLASHING]
     return spark.createDataFrame(table).coalesce(3).select("*", *extra)

@@ -88,7 +88,8 @@ def test_toxicity_that_no_sum_of_weights_can_express(spark):
 
 def test_toxicity_of_odd_rows_from_a_bounded_sample(spark):
     rows = [(n, prose(n, 20) + " Harsh!" * (n % 4 == 0)) for n in range(400)]
-    marks = [*((n, int(n % 4 == 0)) for n in range(400)), (0, 0), (None, 1), (9001, 0), (9007, None)]
+    marks = [(n, int(n % 4 == 0)) for n in range(400)]
+    marks += [(0, 0), (None, 1), (9001, 0), (9007, None)]
     docs = documents(spark, [*rows, (500, prose(500, 60_000) + " ¡harsh!"), *odd_rows()])
     training = Training(max_examples=200)
     model = fit_toxicity_model(docs, labels(spark, marks), training)

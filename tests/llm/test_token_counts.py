@@ -49,7 +49,8 @@ def test_generations_of_random_edits(spark, count):
         rows = []
         for doc_id, text in texts.items():
             bounds = sorted(chance.choices(range(len(text) + 1), k=2 * chance.randint(0, 6)))
-            edits = [(*span, scribble(chance.choice([0, 2, 30]))) for span in zip(bounds[::2], bounds[1::2])]
+            spans = zip(bounds[::2], bounds[1::2])
+            edits = [(*span, scribble(chance.choice([0, 2, 30]))) for span in spans]
             rows.append((doc_id, text, edits))
             for start, end, replacement in reversed(edits):
                 texts[doc_id] = texts[doc_id][:start] + replacement + texts[doc_id][end:]
@@ -68,7 +69,8 @@ def test_only_the_edited_region_is_encoded_and_odd_edits_are_defined(spark, coun
         (5, "no tree", []),
     ]
     trees = count_tokens(documents(spark, [row[:2] for row in rows[:4]] * 2))
-    result = sorted(recount_edited(with_edits(spark, rows), trees).collect(), key=lambda r: r.doc_id)
+    result = recount_edited(with_edits(spark, rows), trees).collect()
+    result.sort(key=lambda row: row.doc_id)
     texts = [f"{long[:100_000]} new {long[100_003:]}", "XbY", "from nothing", "no edits", "no tree"]
     assert [(row.text, row.n_tokens) for row in result] == [(text, count(text)) for text in texts]
     assert result[0].n_chars_encoded < 600
@@ -77,9 +79,9 @@ def test_only_the_edited_region_is_encoded_and_odd_edits_are_defined(spark, coun
 
 def test_the_sample_corpus(spark, medium_folder, count):
     any_pattern = regex.compile("|".join(f"({pattern})" for pattern in CLEANING))
-    expected = []
+    expected, replacements = [], list(CLEANING.values())
     for doc_id, text, *_ in sample_rows(medium_folder):
-        cleaned, n_edits = any_pattern.subn(lambda m: list(CLEANING.values())[m.lastindex - 1], text)
+        cleaned, n_edits = any_pattern.subn(lambda found: replacements[found.lastindex - 1], text)
         expected.append((doc_id, count(text), n_edits, count(cleaned)))
     assert bag(token_counts(spark, medium_folder).drop("n_chars_reencoded")) == bag(expected)
     assert any(row[2] for row in expected)

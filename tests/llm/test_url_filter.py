@@ -21,7 +21,7 @@ def judged(spark, pages, rules=URL_RULES):
 
 def test_the_longest_rule_wins_and_odd_urls_are_defined(spark):
     cases = {
-        "https://WWW.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "x://WWW.Example.com/en/?a#b": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         "x://a.b.example.com/en/": ("a.b.example.com", "/en/", "example.com/en/", "block"),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),

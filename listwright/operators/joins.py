@@ -8,14 +8,16 @@ one side is an aggregate that is already partitioned by the key.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.functions.flags import any_of, column
-from listwright.sources.scratch import materialize, materialize_counted
+from listwright.sources.scratch import materialize
 
 # Session settings and their defaults: the size up to which a table is broadcast and not searched
 # for hot keys, and the number of a hot key's rows that one task should get.
@@ -30,6 +32,9 @@ _MAX_SLICES = 200_000
 # How many of a slice's rows are looked at to estimate a key's weight.
 _PROBES_PER_SLICE = 50
 
+# The hot keys found in each table that is still in use, so that a run looks for them only once.
+_profiles: WeakKeyDictionary[DataFrame, dict[tuple, DataFrame | None]] = WeakKeyDictionary()
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, which starts from file sizes, is within the limit."""
@@ -60,7 +65,7 @@ def lookup(
     join, with the columns of ``rows`` first. Small facts are broadcast. Otherwise a hot key's rows
     are salted into slices and its facts are copied to each slice. Finding the hot keys takes a
     pass over the key columns, so if ``rows`` is costly to compute, give the scan that it comes
-    from as ``profile``.
+    from as ``profile``. A table is profiled once for each key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     profile = rows if profile is None else profile
@@ -74,6 +79,17 @@ def lookup(
     return joined if names == joined.columns else joined.select(*map(column, names))
 
 
+def fan_out(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An inner join of two tables that may both have many rows per key, the first the most.
+
+    A key is sliced by the rows that it will make, which is the product of its rows on both sides.
+    """
+    counts = rows.groupBy(key).count().join(others.groupBy(key).count(), key).toDF(key, "n", "m")
+    slices = F.least(F.floor(F.col("n") * F.col("m") / _setting(rows, ROWS_PER_SLICE)), F.col("n"))
+    weighed = counts.select(F.col(key).alias(f"_hot_{key}"), slices.alias("_slices"))
+    return _salted_join(rows, others, [key], "inner", _heaviest(weighed))
+
+
 def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let each distinct fresh row replace all stored rows with its key. Other rows stay.
 
@@ -134,18 +150,38 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     The estimate only decides where rows are joined, never which rows come out.
     """
     slice_rows = _setting(rows, ROWS_PER_SLICE)
-    probes = min(_PROBES_PER_SLICE, slice_rows)
-    heaviest = (
-        rows.select(*keys)
-        .sample(probes / slice_rows, seed=0)
-        .groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys))
-        .agg(F.least(F.floor(F.count("*") / probes), F.lit(_MAX_SLICES)).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    hot, n_hot = materialize_counted(heaviest)
-    return hot if n_hot else None
+    known, question = _profiles.setdefault(rows, {}), (*keys, slice_rows)
+    if question not in known:
+        probes = min(_PROBES_PER_SLICE, slice_rows)
+        known[question] = _heaviest(
+            rows.select(*keys)
+            .sample(probes / slice_rows, seed=0)
+            .groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys))
+            .agg(F.floor(F.count("*") / probes).alias("_slices"))
+        )
+    return known[question]
+
+
+def _heaviest(weighed: DataFrame) -> DataFrame | None:
+    """The keys that need the most ``_slices``, as a literal table."""
+    split = weighed.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(_MAX_HOT_KEYS)
+    split = split.withColumn("_slices", F.least("_slices", F.lit(_MAX_SLICES)))
+    hot = split.toArrow()
+    return split.sparkSession.createDataFrame(hot, split.schema) if hot.num_rows else None
+
+
+def _stable_lot(rows: DataFrame) -> Column:
+    """A number that tells rows apart and, unlike a random one, is the same in a repeated task.
+
+    Rows straight from files have their place in the file. Others have only their values and their
+    partition, since their order within it may change.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.collectLeaves().size() == 1 and plan.metadataOutput().size() == 1:
+        if "row_index" in plan.metadataOutput().head().dataType().simpleString():
+            return F.xxhash64(F.spark_partition_id(), rows.metadataColumn("_metadata")["row_index"])
+    values = (column(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    return F.xxhash64(F.spark_partition_id(), *values)
 
 
 def _salted_join(
@@ -159,10 +195,9 @@ def _salted_join(
         return matched.withColumn(name, F.coalesce("_slices", F.lit(1))).drop(*hot.columns)
 
     pairs = [(F.col(key), F.col(f"_hot_{key}")) for key in keys]
-    # The partition number separates identical rows, and unlike a random number it is the same
-    # when a lost task is run again.
-    spread = sliced(rows, [a.eqNullSafe(b) for a, b in pairs], "_ways").withColumn(
-        "_salt", F.pmod(F.spark_partition_id(), F.col("_ways"))
+    numbered = rows.withColumn("_salt", _stable_lot(rows))
+    spread = sliced(numbered, [a.eqNullSafe(b) for a, b in pairs], "_ways").withColumn(
+        "_salt", F.pmod(F.col("_salt"), F.col("_ways"))
     )
     copied = sliced(facts, [a == b for a, b in pairs], "_copies").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))

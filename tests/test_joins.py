@@ -3,19 +3,25 @@
 import pytest
 from pyspark.sql import functions as F
 
+from listwright.operators import joins
 from listwright.operators.joins import (
     ROWS_PER_SLICE,
     SMALL_TABLE_BYTES,
     broadcast_if_small,
+    fan_out,
     has_no_null,
     lookup,
     memberships,
     unseen,
     upsert,
 )
+from listwright.operators.sparse_joins import attach, screened
+from listwright.sources.scratch import materialize
 from listwright.sources.tables import literal_table
 from tests.support import AS_IF_LARGE, addresses, bag, executed_plan, rows, settings
 
+FIXED_PARTITIONS = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}
+
 
 def skewed(spark, n_rows, hot=0):
     """Rows of which a third are identical and have the hot key, in many partitions."""
@@ -40,14 +46,46 @@ def test_lookup_spreads_a_hot_key_that_the_plain_join_gives_to_one_task(spark):
     def largest_share(joined):
         return max(rows(joined.select(F.spark_partition_id())).values()) / 60_000
 
-    fixed = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}
-    with settings(spark, {**AS_IF_LARGE, **fixed, ROWS_PER_SLICE: 400}):
+    with settings(spark, {**AS_IF_LARGE, **FIXED_PARTITIONS, ROWS_PER_SLICE: 400}):
         many = skewed(spark, 60_000)
         facts = many.groupBy("key").count()
         assert largest_share(many.join(facts, "key")) > 0.33
         assert largest_share(lookup(many, facts, "key", "inner")) < 0.1
 
 
+@pytest.mark.parametrize("origin", ["identical rows of a file", "computed rows"])
+def test_lookup_spreads_a_hot_key_that_lies_in_one_partition(spark, origin):
+    key = F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).alias("key")
+    many = spark.range(60_000, numPartitions=3).select(key, "id")
+    many = many if origin == "computed rows" else materialize(many.drop("id")).where("key >= 0")
+    with settings(spark, {**AS_IF_LARGE, **FIXED_PARTITIONS, ROWS_PER_SLICE: 400}):
+        joined = lookup(many, many.groupBy("key").count(), "key", "inner")
+        per_task = rows(joined.select(F.spark_partition_id()))
+    assert per_task.total() == 60_000 and max(per_task.values()) < 6_000
+
+
+def test_a_key_is_split_by_the_product_of_its_rows_on_both_sides(spark):
+    mailboxes, dates = (spark.range(n).select(F.lit(1).alias("key"), "id") for n in (300, 200))
+    with settings(spark, {**AS_IF_LARGE, **FIXED_PARTITIONS, ROWS_PER_SLICE: 400}):
+        per_task = rows(fan_out(mailboxes, dates, "key").select(F.spark_partition_id()))
+    assert per_task.total() == 60_000 and max(per_task.values()) < 6_000
+
+
+def test_a_table_is_profiled_once_for_each_key(spark, as_if_large, monkeypatch):
+    many, heaviest, probes = skewed(spark, 900), joins._heaviest, []
+    monkeypatch.setattr(joins, "_heaviest", lambda rows: probes.append(rows) or heaviest(rows))
+    for limit in (10, 20):
+        lookup(many.where(F.col("key") < limit), spark.range(5).toDF("key"), "key", profile=many)
+    assert len(probes) == 1
+
+
+def test_a_screen_loses_no_match_and_stops_most_other_rows(spark):
+    many, facts = spark.range(20_000), spark.range(0, 40_000, 100).withColumn("fact", F.lit(1))
+    passed = set(rows(screened(many, facts, "id")))
+    assert passed >= set(range(0, 20_000, 100)) and len(passed) < 210
+    assert rows(attach(many, facts, "id")) == rows(many.join(facts, "id", "left"))
+
+
 def test_lookup_does_not_salt_even_keys(spark, as_if_large):
     even = spark.range(100).toDF("key")
     assert "_salt" not in executed_plan(lookup(even, even, "key"))

@@ -1,62 +1,58 @@
 """Readers' tastes, from the open newsletters that they chose themselves.
 
-A reader's ``choices`` are a bit set over the flags. Spark counts the readers of each set, and the
-models work on those counts, of which there are at most 2^flags however many readers there are.
+A reader's ``choices`` are the names of the flags that are on, in the order of ``flags``. Spark
+counts the readers of each set of choices and the models work on those counts, so neither the
+number of newsletters nor that of different sets has a limit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.functions.flags import column
 from listwright.operators.joins import lookup
-from listwright.operators.preferences import ENTITLED_FLAGS, newsletter_flags
 from listwright.sources.scratch import materialize
 from listwright.sources.tables import literal_table
 
-# Clustering holds the count of every set of choices in memory.
-MAX_CHOICE_SETS = 2**16
+# The columns of the newsletters that need no entitlement.
+OPEN_FLAGS = (
+    "nl_free",
+    "nl_sport",
+    "nl_markets",
+    "nl_politics",
+    "nl_culture",
+    "nl_food",
+    "nl_science",
+)
 
 # How many readers' worth of weight general popularity has in a recommendation.
 POPULARITY_WEIGHT = 10.0
 
-
-def open_flags(preferences: DataFrame) -> list[str]:
-    """The columns of the newsletters that need no entitlement."""
-    return [flag for flag in newsletter_flags(preferences) if flag not in ENTITLED_FLAGS]
+_Cluster = tuple[int, list[float]]
 
 
 def reader_choices(preferences: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Each ``email`` with any of the flags on in any of its rows, and those ``choices``."""
-    if not 1 <= len(flags) <= 63:
-        raise ValueError("there must be between 1 and 63 newsletters to choose from")
-    bits = (F.when(column(flag), 1 << place).otherwise(0) for place, flag in enumerate(flags))
-    rows = preferences.select("email", sum(bits, F.lit(0).cast("bigint")).alias("choices"))
-    chosen = rows.where(F.col("email").isNotNull() & (F.col("choices") != 0))
-    return chosen.groupBy("email").agg(F.bit_or("choices").alias("choices"))
+    taken = (F.when(F.bool_or(column(flag)), flag) for flag in flags)
+    choices = F.array_compact(F.array(*taken)).alias("choices")
+    readers = preferences.where(F.col("email").isNotNull()).groupBy("email").agg(choices)
+    return readers.where(F.size("choices") > 0)
 
 
-def hold_out(readers: DataFrame, flags: Sequence[str]) -> DataFrame:
+def hold_out(readers: DataFrame) -> DataFrame:
     """Hide one choice of a quarter of the readers with several, to judge recommendations by.
 
     Hashes of the address decide whose and which, so every run hides the same ``hidden_flag``.
     """
-    taken = F.filter(_options(flags), lambda option: _takes(option["bit"]))
     lots = F.transform(
-        taken, lambda option: F.struct(F.md5(F.concat("email", option["flag"])), option.alias("of"))
-    )
-    selected = (F.bit_count("choices") > 1) & (F.md5("email") < "4")
-    hidden = F.when(selected, F.array_min(lots)["of"])
-    return readers.withColumn("hidden", hidden).select(
-        "email",
-        (F.col("choices") - F.coalesce("hidden.bit", F.lit(0))).alias("choices"),
-        F.col("hidden.flag").alias("hidden_flag"),
+        "choices", lambda flag: F.struct(F.md5(F.concat("email", flag)), flag.alias("flag"))
     )
+    selected = (F.size("choices") > 1) & (F.md5("email") < "4")
+    hidden = readers.withColumn("hidden_flag", F.when(selected, F.array_min(lots)["flag"]))
+    return hidden.withColumn("choices", F.array_except("choices", F.array("hidden_flag")))
 
 
 def recommend(readers: DataFrame, flags: Sequence[str]) -> DataFrame:
@@ -67,17 +63,21 @@ def recommend(readers: DataFrame, flags: Sequence[str]) -> DataFrame:
     """
     readers = materialize(readers)
     counts = materialize(readers.groupBy("choices").count())
-    options = counts.select("*", F.inline(_options(flags)))
-    taken = _takes(F.col("bit"))
+    options = counts.withColumn("flag", F.explode(F.lit(list(flags))))
+    taken = F.array_contains("choices", F.col("flag"))
     share = F.sum(F.when(taken, F.col("count")).otherwise(0)) / F.sum("count")
     popularity = options.groupBy("flag").agg(share.alias("share"))
+    extended = options.where(taken).select(
+        F.array_remove("choices", F.col("flag")).alias("choices"),
+        "flag",
+        F.col("count").alias("n_extended"),
+    )
 
     score = F.coalesce("n_extended", F.lit(0)) + POPULARITY_WEIGHT * F.col("share")
     best = (
         options.where(~taken)
-        .withColumn("extended", F.col("choices") + F.col("bit"))
-        .join(counts.toDF("extended", "n_extended"), "extended", "left")
-        .join(popularity, "flag")
+        .join(extended, ["choices", "flag"], "left")
+        .join(F.broadcast(popularity), "flag")
         .groupBy("choices")
         .agg(F.min(F.struct(-score, "flag"))["flag"].alias("recommended_flag"))
     )
@@ -87,60 +87,70 @@ def recommend(readers: DataFrame, flags: Sequence[str]) -> DataFrame:
 def fit_clusters(readers: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Up to four reader types by k-means, as ``cluster_id``, ``size`` and ``mean`` vector.
 
-    Every split of the readers by two newsletters is tried as a start. Since k-means never raises
-    the cost, the result is at least as good as the best such split.
+    It starts from the best split of the readers by two newsletters. Since k-means never raises
+    the cost, the result is at least as good as that. Only the means leave the executors.
     """
-    counted = readers.groupBy("choices").count().take(MAX_CHOICE_SETS + 1)
-    if len(counted) > MAX_CHOICE_SETS:
-        raise ValueError(f"over {MAX_CHOICE_SETS} sets of choices; cluster on fewer newsletters")
-    clusters = []
-    if counted:
-        sets, weights = np.array(sorted(counted)).T
-        points = (sets[:, None] >> np.arange(len(flags))) & 1
-        splits = list(combinations(points.T, 2)) or [(points[:, 0], points[:, 0])]
-        fits = (_k_means(points, weights, 2 * first + second) for first, second in splits)
-        _, sizes, means = min(fits, key=lambda fit: fit[0])
-        clusters = zip(range(len(sizes)), sizes.tolist(), means.tolist())
+    counts = materialize(readers.groupBy("choices").count())
+    earlier, clusters = [], _clusters(counts, _best_split(counts, flags), flags)
+    while clusters != earlier:
+        earlier = clusters
+        clusters = _clusters(counts, _nearest([mean for _, mean in earlier], flags), flags)
+    rows = [(number, size, mean) for number, (size, mean) in enumerate(clusters)]
     schema = "cluster_id int, size bigint, mean array<double>"
-    return literal_table(readers.sparkSession, schema, clusters)
+    return literal_table(readers.sparkSession, schema, rows)
 
 
-def assign_clusters(readers: DataFrame, clusters: DataFrame) -> DataFrame:
+def assign_clusters(readers: DataFrame, clusters: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Each ``email`` with the ``cluster_id`` of the nearest of the four means."""
-
-    def distance(mean: list[float]) -> Column:
-        gaps = (F.getbit("choices", F.lit(place)) - value for place, value in enumerate(mean))
-        return sum(gap * gap for gap in gaps).alias("distance")
-
-    scored = [
-        F.struct(distance(mean), F.lit(number).alias("number"))
-        for number, mean in clusters.select("cluster_id", "mean").collect()
-    ]
-    nearest = F.array_min(F.array(*scored))["number"] if scored else F.lit(None).cast("int")
+    means = [mean for _, mean in sorted(clusters.select("cluster_id", "mean").collect())]
+    nearest = _nearest(means, flags) if means else F.lit(None).cast("int")
     return readers.select("email", nearest.alias("cluster_id"))
 
 
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, labels: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """Cost, sizes and means once no weighted point is nearer to another cluster's mean."""
-    while True:
-        _, labels = np.unique(labels, return_inverse=True)
-        members = (labels == np.arange(labels.max() + 1)[:, None]) * weights
-        sizes = members.sum(axis=1)
-        means = members @ points / sizes[:, None]
-        distances = ((points[:, None] - means) ** 2).sum(axis=2)
-        nearest = distances.argmin(axis=1)
-        if (nearest == labels).all():
-            return distances.min(axis=1) @ weights, sizes, means
-        labels = nearest
+def _best_split(counts: DataFrame, flags: Sequence[str]) -> Column:
+    """A reader's cell in the cheapest split by two flags.
+
+    A split's cost is a constant less the sum over its cells of |vector sum|^2 / readers.
+    """
+
+    def cell(first: Column | str, second: Column | str) -> Column:
+        takes = [F.array_contains("choices", flag).cast("int") for flag in (first, second)]
+        return 2 * takes[0] + takes[1]
+
+    each_flag = F.explode(F.lit(list(flags)))
+    splits = counts.withColumn("a", each_flag).withColumn("b", each_flag).where("a <= b")
+    sums = _flag_sums(splits, "a", "b", cell(F.col("a"), F.col("b")).alias("cell"))
+    squares = F.sum(F.when(F.col("flag").isNotNull(), F.pow("n", 2)))
+    merits = sums.groupBy("a", "b", "cell").agg((squares / F.max("n")).alias("merit"))
+    ranked = merits.groupBy("a", "b").agg(F.round(F.sum("merit"), 6).alias("merit"))
+    best = ranked.orderBy(F.desc("merit"), "a", "b").first()
+    return cell(best.a, best.b) if best else F.lit(0)
+
+
+def _clusters(counts: DataFrame, label: Column, flags: Sequence[str]) -> list[_Cluster]:
+    """The size and mean of the readers under each label, in the labels' order."""
+    sums = _flag_sums(counts.withColumn("label", label), "label").collect()
+    takers = {(row.label, row.flag): row.n for row in sums}
+    sizes = sorted((row.label, row.n) for row in sums if row.flag is None)
+    return [(size, [takers.get((at, flag), 0) / size for flag in flags]) for at, size in sizes]
 
 
-def _options(flags: Sequence[str]) -> Column:
-    """An array with each newsletter's ``flag`` name and ``bit``."""
-    bits = F.lit([1 << place for place in range(len(flags))]).cast("array<bigint>")
-    return F.arrays_zip(F.lit(list(flags)).alias("flag"), bits.alias("bit"))
+def _flag_sums(counts: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per group, the ``n`` readers who take each ``flag``, and under a null flag all of them."""
+    taken = F.explode(F.array_append("choices", F.lit(None).cast("string")))
+    return counts.withColumn("flag", taken).groupBy(*keys, "flag").agg(F.sum("count").alias("n"))
 
 
-def _takes(bit: Column) -> Column:
-    return F.col("choices").bitwiseAND(bit) != 0
+def _nearest(means: Sequence[list[float]], flags: Sequence[str]) -> Column:
+    """The place of the mean that is nearest to a reader's choices."""
+
+    def distance(mean: list[float]) -> Column:
+        if_taken = F.map_from_arrays(F.lit(list(flags)), F.lit([1 - 2 * share for share in mean]))
+        if_none_taken = F.lit(sum(share * share for share in mean))
+        return F.aggregate("choices", if_none_taken, lambda total, flag: total + if_taken[flag])
+
+    scored = (
+        F.struct(distance(mean).alias("distance"), F.lit(place).alias("place"))
+        for place, mean in enumerate(means)
+    )
+    return F.array_min(F.array(*scored))["place"]

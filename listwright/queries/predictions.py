@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,19 +34,20 @@ def renewal_lapse_risk(
     return risk.renewal_lapse_risk(headers, lines, month or run.day(-run.date.day))
 
 
-def newsletter_recommendations(spark: SparkSession, data: Data) -> DataFrame:
+def newsletter_recommendations(
+    spark: SparkSession, data: Data, *, flags: Sequence[str] = tastes.OPEN_FLAGS
+) -> DataFrame:
     """The open newsletter to offer each reader next, beside a choice hidden from the model."""
-    preferences = open_tables(spark, data)["segments"]
-    flags = tastes.open_flags(preferences)
-    readers = tastes.hold_out(tastes.reader_choices(preferences, flags), flags)
+    readers = tastes.hold_out(tastes.reader_choices(open_tables(spark, data)["segments"], flags))
     return tastes.recommend(readers, flags).drop("choices")
 
 
-def preference_clusters(spark: SparkSession, data: Data) -> DataFrame:
+def preference_clusters(
+    spark: SparkSession, data: Data, *, flags: Sequence[str] = tastes.OPEN_FLAGS
+) -> DataFrame:
     """Learn and store four reader types, and return each reader's type."""
     tables = open_tables(spark, data)
-    flags = tastes.open_flags(tables["segments"])
     readers = materialize(tastes.reader_choices(tables["segments"], flags))
     clusters = trial_store(tables).table("reader_types")
     clusters.replace(tastes.fit_clusters(readers, flags))
-    return tastes.assign_clusters(readers, clusters.read())
+    return tastes.assign_clusters(readers, clusters.read(), flags)

@@ -153,3 +153,28 @@ def test_few_tastes_give_few_clusters_with_their_sizes_and_means(spark):
     choices = tastes.reader_choices(table(spark, "segments", *readers), flags)
     clusters = tastes.fit_clusters(choices, flags).collect()
     assert sorted((row.size, row.mean) for row in clusters) == [(1, [1, 0]), (2, [0, 1])]
+
+
+@pytest.mark.parametrize("name", ["newsletter_recommendations", "preference_clusters"])
+def test_a_new_column_changes_nothing_until_it_is_named(spark, messy_folder, name):
+    query, tables = getattr(predictions, name), open_tables(spark, messy_folder)
+    wider = tables["segments"].withColumn("nl_weekend", F.hash("email") % 4 != 0)
+    assert rows(query(spark, tables.replacing(segments=wider))) == rows(query(spark, tables))
+
+
+def readers_of(spark, n_readers, takes):
+    columns = (F.expr(test).alias(flag) for flag, test in takes.items())
+    segments = spark.range(n_readers).select(F.col("id").cast("string").alias("email"), *columns)
+    return tastes.reader_choices(segments, list(takes))
+
+
+def test_any_number_of_newsletters(spark):
+    takes = {f"nl_{place}": f"id = {place} OR {place} = 69 AND id > 0" for place in range(70)}
+    offers = tastes.recommend(readers_of(spark, 70, takes), list(takes))
+    assert rows(offers.where("email = '0'"), "recommended_flag") == bag("nl_69")
+
+
+def test_any_number_of_different_choices(spark):
+    takes = {f"nl_{place}": f"getbit(id + 1, {place}) = 1" for place in range(17)}
+    clusters = tastes.fit_clusters(readers_of(spark, 2**16 + 4, takes), list(takes))
+    assert sum(row.size for row in clusters.collect()) == 2**16 + 4

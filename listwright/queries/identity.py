@@ -83,3 +83,9 @@ SELECT * FROM reached WHERE hops > 0
 def partner_fuzzy_linkage(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> DataFrame:
     """The person and mailbox that each partner, contact and relation means, typos and all."""
     return linkage.link_records(open_tables(spark, data), run.rules)
+
+
+def typed_form_linkage(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The person that each hand-typed contact and relation form means, before it enters the CRM."""
+    linked = linkage.link_records(open_tables(spark, data), run.rules, forms=True)
+    return linked.where(linked["source"].isin("contact_form", "relation_form"))

@@ -13,42 +13,52 @@ from pyspark.sql import functions as F
 
 from listwright.config import Rules
 from listwright.functions.addresses import domain_of, has_two_parts, tidied, verdict, with_domain
-from listwright.operators.joins import lookup, narrowed, union_all
+from listwright.operators.joins import lookup, union_all
+from listwright.operators.sparse_joins import screened
 from listwright.reports.groups import group_partners
 from listwright.reports.typos import domain_corrections
 from listwright.sources.scratch import materialize
 from listwright.sources.warehouse import Warehouse
 
 # The ways in which a record is linked, most reliable first.
-RULES = ("partner_id", "tax_id", "near_tax_id_and_mailbox", "near_tax_id", "mailbox")
-
-# A text of another length is no tax id, and matches only itself.
-TAX_ID_LENGTHS = (6, 32)
+RULES = (
+    "partner_id",
+    "tax_id",
+    "near_tax_id_and_mailbox",
+    "near_tax_id_and_near_mailbox",
+    "near_tax_id",
+    "mailbox",
+)
+
+# So many tax ids are one slip from a shorter one that it takes a mailbox to confirm the link.
+TELLING_TAX_ID = 6
 
 _RECORD = ("source", "partner_id", "tax_id", "email")
 
 
-def link_records(tables: Warehouse, rules: Rules) -> DataFrame:
+def link_records(tables: Warehouse, rules: Rules, *, forms: bool = False) -> DataFrame:
     """Each distinct partner, contact and end of a relation, with the person that it means.
 
     ``source``, ``partner_id``, ``tax_id`` and ``email`` are the record as stored. ``person_id`` is
     the least partner id of the person and ``matched_by`` one of ``RULES``; both are null where no
-    rule decides. ``person_tax_id`` and ``mailbox`` are the person's best tax id and address.
+    rule decides. ``person_tax_id`` and ``mailbox`` are the person's best tax id and address, from
+    all of their linked records, the more reliably linked first. With ``forms``, the hand-typed
+    contact and relation forms are linked too.
 
     Partners are one person if their tax ids are equal but for case, punctuation and markers, or
     if they are one slip apart and the partners share a mailbox. A mailbox alone joins no partners,
     since families share them.
     """
-    records = materialize(_keyed_records(tables, rules))
+    records = materialize(_keyed_records(tables, rules, forms))
     persons = materialize(_persons(records))
     matched = materialize(_match_exactly(records, persons))
-    linked = matched.where(F.col("person_id").isNotNull())
-    loose = materialize(matched.where(F.col("person_id").isNull()).select(*records.columns))
+    loose = matched.where(F.col("person_id").isNull()).select(*records.columns)
+    guessed = materialize(_match_loosely(loose, persons, matched))
 
-    guessed = materialize(_match_loosely(loose, persons, _mailboxes(records, persons)))
-    everyone = linked.select(*guessed.columns).unionByName(guessed)
-    own = linked.where(F.col("matched_by") == "partner_id")
-    return lookup(everyone, _best_details(own, rules), "person_id")
+    everyone = matched.where(F.col("person_id").isNotNull()).unionByName(guessed)
+    described = lookup(everyone, _best_details(everyone, rules), "person_id")
+    matched_by = F.get(F.lit(list(RULES)), "rule").alias("matched_by")
+    return described.select(*_RECORD, "person_id", matched_by, "person_tax_id", "mailbox")
 
 
 def tax_key(tax_id: Column | str, rules: Rules) -> Column:
@@ -58,28 +68,28 @@ def tax_key(tax_id: Column | str, rules: Rules) -> Column:
     return F.when(bare.rlike("[0-9]"), bare)
 
 
-def with_slips(rows: DataFrame) -> DataFrame:
-    """The rows, once for each ``slip`` of their ``tax_key``: the key with one place left open.
+def with_slips(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, once for each ``slip`` of a key: a hash of the key with one place left open.
 
-    Two keys share a slip just when they differ at most in one wrong or missing character, or in
-    two swapped neighbours.
+    Two keys share a slip when they differ at most in one wrong or missing character, or in two
+    swapped neighbours.
     """
-    key, place = F.col("tax_key"), F.col("place")
+    key, place = F.col(name), F.col("place")
     first, second = key.substr(place, F.lit(1)), key.substr(place + 1, F.lit(1))
     either_order = F.concat(F.lit("~"), F.least(first, second), F.greatest(first, second))
-    slips = F.array(
+    slips = (
         F.overlay(key, F.lit("?"), place, 1),
         F.overlay(key, F.lit("?"), place, 0),
         F.overlay(key, either_order, place, 2),
     )
     return (
-        rows.where(F.length(key).between(*TAX_ID_LENGTHS))
+        rows.where(key.isNotNull())
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(key) + 1)))
-        .select(*rows.columns, F.explode(slips).alias("slip"))
+        .select(*rows.columns, F.explode(F.array(*map(F.xxhash64, slips))).alias("slip"))
     )
 
 
-def _keyed_records(tables: Warehouse, rules: Rules) -> DataFrame:
+def _keyed_records(tables: Warehouse, rules: Rules, forms: bool) -> DataFrame:
     """The distinct records, with ``tax_key``, the repaired ``address`` and its ``mail_key``.
 
     ``choice`` is 1 for a default address, 2 for another one in use, and otherwise null.
@@ -87,12 +97,16 @@ def _keyed_records(tables: Warehouse, rules: Rules) -> DataFrame:
     partners = tables["partners"].select(F.col("id").alias("partner_id"), "tax_id")
     in_use = (F.col("is_active") == rules.yes) & (F.col("contact_type") == rules.email_contact)
     choice = F.when(in_use & (F.col("is_default") == rules.yes), 1).when(in_use, 2).alias("choice")
-    contacts = tables["contacts"].select(
-        "partner_id", F.col("partner_tax_id").alias("tax_id"), "email", choice
-    )
+    contact = "partner_id", F.col("partner_tax_id").alias("tax_id"), "email", choice
     ends = F.explode(F.array("holder_tax_id", "related_tax_id")).alias("tax_id")
-    relations = tables["partner_relations"].select(ends).dropna()
-    sources = {"partner": partners, "contact": contacts, "relation": relations}
+    sources = {
+        "partner": partners,
+        "contact": tables["contacts"].select(*contact),
+        "relation": tables["partner_relations"].select(ends).dropna(),
+    }
+    if forms:
+        sources["contact_form"] = tables["typed_contacts"].select(*contact)
+        sources["relation_form"] = tables["typed_relations"].select(ends).dropna()
 
     address = F.col("address")
     records = materialize(
@@ -117,75 +131,75 @@ def _keyed_records(tables: Warehouse, rules: Rules) -> DataFrame:
 def _persons(records: DataFrame) -> DataFrame:
     """``partner_id``, ``tax_key`` and ``person_id`` of each partner."""
     partners = records.where(F.col("source") == "partner").select("partner_id", "tax_key")
-    mailboxes = materialize(_mailboxes(records, partners))
+    contacts = records.select("partner_id", "mail_key").dropna()
+    mailboxes = materialize(lookup(contacts, partners, "partner_id", "inner", profile=records))
     contested = (
         mailboxes.groupBy("mail_key")
         .agg((F.min("tax_key") < F.max("tax_key")).alias("contested"))
         .where("contested")
     )
     sharing = lookup(mailboxes, contested, "mail_key", "left_semi").groupBy("mail_key", "tax_key")
-    near = with_slips(sharing.agg(F.min("partner_id").alias("partner_id")))
+    near = with_slips(sharing.agg(F.min("partner_id").alias("partner_id")), "tax_key")
     keys = partners.dropna().union(near.select("partner_id", F.concat_ws(" ", "slip", "mail_key")))
     groups = group_partners(partners, keys.toDF("partner_id", "key"))
     return groups.select("partner_id", "tax_key", F.col("group_id").alias("person_id"))
 
 
-def _mailboxes(records: DataFrame, partners: DataFrame) -> DataFrame:
-    """The partners' rows, once for each ``mail_key`` among their contacts."""
-    contacts = records.select("partner_id", "mail_key").dropna()
-    return lookup(contacts, partners, "partner_id", "inner")
-
-
 def _match_exactly(records: DataFrame, persons: DataFrame) -> DataFrame:
-    """Add ``person_id`` and ``matched_by`` where the partner id or else the tax key is known."""
+    """Add ``person_id`` and the ``rule``'s number where the partner id or the tax key is known."""
     by_id = persons.select("partner_id", F.col("person_id").alias("by_id"))
     by_key = persons.groupBy("tax_key").agg(F.min("person_id").alias("by_key"))
     found = lookup(lookup(records, by_id, "partner_id"), by_key, "tax_key", profile=records)
-    rule = F.when(F.isnotnull("by_id"), "partner_id").when(F.isnotnull("by_key"), "tax_id")
-    person_id = F.coalesce("by_id", "by_key").alias("person_id")
-    return found.select(*records.columns, person_id, rule.alias("matched_by"))
+    rule = F.when(F.isnotnull("by_id"), _rule("partner_id"))
+    rule = rule.when(F.isnotnull("by_key"), _rule("tax_id")).alias("rule")
+    return found.select(*records.columns, F.coalesce("by_id", "by_key").alias("person_id"), rule)
+
 
+def _match_loosely(loose: DataFrame, persons: DataFrame, matched: DataFrame) -> DataFrame:
+    """Add ``person_id`` and ``rule`` by the best rule met, if it names only one person."""
+    owned = matched.where(F.col("rule") == _rule("partner_id"))
+    mailboxes = owned.select("person_id", "mail_key").dropna()
+    near = materialize(lookup(loose, _near_persons(loose, persons), "tax_key", "inner"))
+
+    known = with_slips(screened(mailboxes, near, "person_id").distinct(), "mail_key")
+    known = known.withColumnRenamed("mail_key", "known_key")
+    same = F.when(F.col("mail_key") == F.col("known_key"), _rule("near_tax_id_and_mailbox"))
+    confirmed = with_slips(near, "mail_key").join(known, ["person_id", "slip"])
 
-def _match_loosely(loose: DataFrame, persons: DataFrame, mailboxes: DataFrame) -> DataFrame:
-    """Find ``person_id`` and ``matched_by`` for the records that have no exact match."""
-    mailboxes = materialize(narrowed(mailboxes, loose, ["mail_key"]))
-    slips = materialize(with_slips(loose))
     # Whoever has a tax id that matches nobody's may just share the mailbox of its owner.
     anonymous = loose.where(F.col("tax_key").isNull())
-    attempts = {
-        "near_tax_id_and_mailbox": _sole_match(slips, with_slips(mailboxes), ["slip", "mail_key"]),
-        "near_tax_id": _sole_match(slips, with_slips(persons), ["slip"]),
-        "mailbox": _sole_match(anonymous, mailboxes, ["mail_key"]),
-    }
-    ranked = (rows.withColumn("rank", F.lit(RULES.index(rule))) for rule, rows in attempts.items())
+    ends = F.explode(F.array(F.min("person_id"), F.max("person_id"))).alias("person_id")
+    owners = screened(mailboxes, anonymous, "mail_key").groupBy("mail_key").agg(ends)
+
+    offers = [
+        confirmed.withColumn("rule", same.otherwise(_rule("near_tax_id_and_near_mailbox"))),
+        near.where(F.length("tax_key") >= TELLING_TAX_ID).withColumn("rule", _rule("near_tax_id")),
+        lookup(anonymous, owners, "mail_key", "inner").withColumn("rule", _rule("mailbox")),
+    ]
+    rule, person = F.col("rule"), F.col("person_id")
+    least, greatest = (
+        F.min_by(person, F.when(rule.isNotNull(), F.struct(rule, order)))
+        for order in (person, F.bitwise_not(person))
+    )
     return (
-        union_all([*ranked, loose.select(*_RECORD)])
-        .groupBy(*_RECORD)
+        union_all([*offers, loose])
+        .groupBy(*loose.columns)
         .agg(
-            F.min_by("person_id", "rank").alias("person_id"),
-            F.get(F.lit(list(RULES)), F.min("rank")).alias("matched_by"),
+            F.when(least == greatest, least).alias("person_id"),
+            F.when(least == greatest, F.min(rule)).alias("rule"),
         )
     )
 
 
-def _sole_match(records: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
-    """The records whose keys all lead to one ``person_id``."""
-    ends = F.min("least").alias("least"), F.max("greatest").alias("greatest")
-    # Written out, because Spark's size estimate misses how many slips a tax key has.
-    owners = materialize(
-        narrowed(known, records, keys)
-        .withColumns({"least": F.col("person_id"), "greatest": F.col("person_id")})
-        .groupBy(*keys)
-        .agg(*ends)
-        .join(records.select(*keys).distinct(), keys, "left_semi")
-    )
-    return (
-        lookup(records, owners, keys, "inner")
-        .groupBy(*_RECORD)
-        .agg(*ends)
-        .where(F.col("least") == F.col("greatest"))
-        .select(*_RECORD, F.col("least").alias("person_id"))
-    )
+def _near_persons(loose: DataFrame, persons: DataFrame) -> DataFrame:
+    """Each loose ``tax_key`` and every ``person_id`` with a tax key one slip from it.
+
+    Only the persons' slips that a loose key may share are shuffled, and a slip has at most a key
+    for each character of the alphabet on either side.
+    """
+    slips = with_slips(loose.select("tax_key").distinct(), "tax_key")
+    known = with_slips(persons.select("tax_key", "person_id"), "tax_key").drop("tax_key")
+    return slips.join(screened(known, slips, "slip").distinct(), "slip").drop("slip").distinct()
 
 
 def _best_details(linked: DataFrame, rules: Rules) -> DataFrame:
@@ -193,8 +207,13 @@ def _best_details(linked: DataFrame, rules: Rules) -> DataFrame:
     has_tax_id = (F.col("source") == "partner") & F.col("tax_key").isNotNull()
     sound = verdict(F.col("address"), rules.placeholder_address) == "ok"
     mailable = sound & F.col("choice").isNotNull()
-    preference = F.struct("choice", "partner_id", "address")
+    # A contact of the CRM sorts before a form that has not been checked.
+    preference = F.struct("source", "rule", "choice", "partner_id", "address")
     return linked.groupBy("person_id").agg(
         F.min_by("tax_id", F.when(has_tax_id, F.col("partner_id"))).alias("person_tax_id"),
         F.min(F.when(mailable, preference))["address"].alias("mailbox"),
     )
+
+
+def _rule(name: str) -> Column:
+    return F.lit(RULES.index(name))

@@ -47,6 +47,8 @@ TABLES = {
     "endpoints": ENDPOINTS,
     "newsletters": NEWSLETTERS,
     "run_ledger": RUN_LEDGER,
+    "typed_contacts": CONTACTS,
+    "typed_relations": RELATIONS,
 }
 
 # The tables that are read with their undeclared columns too.

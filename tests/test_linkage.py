@@ -6,7 +6,7 @@ import pytest
 
 from listwright.queries.base import open_tables
 from listwright.reports.linkage import link_records
-from tests.support import RUN, customer, duck, related, rows, table, warehouse
+from tests.support import RUN, bag, customer, duck, related, rows, table, warehouse
 
 PLACEHOLDER = RUN.rules.placeholder_address
 
@@ -71,6 +71,42 @@ def test_every_record_of_a_person_leads_to_one_sound_mailbox(linked):
     }
 
 
+def test_each_rule_delivers_a_mailbox_and_strangers_get_none(spark):
+    long_id = "T" + "1234567890" * 3 + "123"
+    # A partner's tax id and retired address, then the tax id and address of a loose contact.
+    cases = [
+        ("T10000001-1", "old@x.example", "t10000001.1", "ana@x.example"),
+        ("T22000022-2", "beto@x.example", "T22000023-2", "Beto@x.example"),
+        ("T33300333-3", "carla@x.example", "T3330033-3", "calra@x.example"),
+        ("T44440444-4", "older@x.example", "T44404444-4", "dora@x.example"),
+        ("T55555555-5", "eva@x.example", None, "eva@x.example"),
+        ("T123-4", "short@x.example", "T129-4", "short@x.example"),
+        (long_id, "oldest@x.example", f"{long_id}4", "long@x.example"),
+        ("T876-5", "hugo@x.example", "T877-5", "stranger@x.example"),
+        ("T99999999-9", "family@x.example", "T60606060-6", "family@x.example"),
+    ]
+    usable = {"is_active": "Y", "is_default": "Y", "contact_type": "03"}
+    tables = warehouse(
+        spark,
+        *(customer(n, case[1], tax_id=case[0], is_active="N") for n, case in enumerate(cases)),
+        contacts=[{**usable, "partner_tax_id": case[2], "email": case[3]} for case in cases],
+        typed_contacts=[{**usable, "partner_id": 0, "email": "a.form@x.example"}],
+        typed_relations=[{"holder_tax_id": "T5555555-5", "related_tax_id": None}],
+    )
+    found = link_records(tables, RUN.rules, forms=True).where("partner_id IS NULL")
+    assert rows(found, "source", "person_id", "matched_by", "mailbox") == bag(
+        ("contact", 0, "tax_id", "ana@x.example"),
+        ("contact", 1, "near_tax_id_and_mailbox", "beto@x.example"),
+        ("contact", 2, "near_tax_id_and_near_mailbox", "calra@x.example"),
+        ("contact", 3, "near_tax_id", "dora@x.example"),
+        ("contact", 4, "mailbox", "eva@x.example"),
+        ("contact", 5, "near_tax_id_and_mailbox", "short@x.example"),
+        ("contact", 6, "near_tax_id", "long@x.example"),
+        *[("contact", None, None, None)] * 2,
+        ("relation_form", 4, "near_tax_id", "eva@x.example"),
+    )
+
+
 def test_each_distinct_record_comes_once(spark, messy_folder, as_if_large):
     sql = """
         SELECT 'partner', id, tax_id, NULL FROM partners
@@ -97,6 +133,8 @@ def test_held_out_contacts_are_found_again_after_a_slip(spark, medium_folder):
         at = dice.randrange(1, 9)
         slip = dice.choice(["", "7", tax_id[at] * 2])
         mistyped = dice.choice([tax_id[:at] + slip + tax_id[at + 1 :], tax_id.lower(), None])
+        if mistyped and dice.random() < 0.3:
+            email = email[1:]
         # The negative id matches no partner, and remembers the right answer.
         copy = {"partner_id": -partner_id, "partner_tax_id": mistyped, "email": email.upper()}
         copies.append(copy)

@@ -73,4 +73,4 @@ def test_reports_keep_their_rows_when_the_tables_are_empty(spark, empty_folder,
 def test_only_estimates_models_and_linkage_lack_a_statement():
     inexact = (queries.estimates, queries.predictions)
     exact = {name for name, query in QUERIES.items() if inspect.getmodule(query) not in inexact}
-    assert exact - STATEMENTS.keys() == {"partner_fuzzy_linkage"}
+    assert exact - STATEMENTS.keys() == {"partner_fuzzy_linkage", "typed_form_linkage"}

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from listwright import queries
 from listwright.config import Run
 from listwright.installation import ConfigError, Installation
-from listwright.operators.audiences import catalogue_flags
+from listwright.operators.audiences import newsletter_names
 from listwright.operators.ledger import FinishedRun, Status
 from listwright.operators.suppression import SUPPRESSION_LISTS
-from listwright.plans import daily, maintenance
+from listwright.plans import daily, lists, maintenance
 from listwright.plans.store import Store
 from listwright.session import build_session
 from listwright.sources import schemas
@@ -41,6 +41,7 @@ class Job:
     tables: Warehouse
     store: Store
     run: Run
+    reimport: bool
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -54,7 +55,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("listwright").setLevel(logging.INFO)
     spark = build_session()
-    job = Job(args, installation.warehouse(spark), installation.store(spark), installation.run)
+    tables, store = installation.warehouse(spark), installation.store(spark)
+    job = Job(args, tables, store, installation.run, installation.reimport_preferences)
     return args.command(job) or 0
 
 
@@ -62,11 +64,13 @@ def _daily(job: Job) -> int:
     """Run the daily job, or finish a stopped one, and print its report."""
     tables = job.tables
     if job.args.only:
-        if unknown := set(job.args.only) - catalogue_flags(tables["newsletters"]).keys():
+        if unknown := set(job.args.only).difference(newsletter_names(tables["newsletters"])):
             raise SystemExit(f"not in the catalogue: {', '.join(sorted(unknown))}")
         chosen = tables["newsletters"].where(F.col("name").isin(job.args.only))
         tables = tables.replacing(newsletters=chosen)
-    report = daily.daily_refresh(tables, job.store, job.run, stop_after=job.args.stop_after)
+    report = daily.daily_refresh(
+        tables, job.store, job.run, reimport=job.reimport, stop_after=job.args.stop_after
+    )
     print(json.dumps(asdict(report)))
     waiting = report.status in (Status.UPSTREAM_MISSING, Status.UPSTREAM_STALE)
     return UPSTREAM_NOT_READY if waiting else 0
@@ -82,7 +86,7 @@ def _stream(job: Job) -> None:
     """Run a streaming job on the files in a folder."""
     tables, store, run = job.tables, job.store, job.run
     start, schema, *inputs = {
-        "lists": (suppression.grow_lists, schemas.MAIL_EVENTS, store, run.rules),
+        "lists": (suppression.grow_lists, schemas.MAIL_EVENTS, store, run),
         "bounces": (suppression.flag_bounces, schemas.MAIL_EVENTS, store, run.rules),
         "newcomers": (audiences.announce_subscribers, schemas.HEADERS, tables, store, run),
         "endpoints": (audiences.track_endpoints, schemas.ENDPOINTS, store),
@@ -132,6 +136,20 @@ def _load_list(job: Job) -> None:
     bulk_load(job.store.lists[job.args.list], job.args.path)
 
 
+def _escalate_soft_bounces(job: Job) -> None:
+    """Store the addresses that keep soft-bouncing, and print their folder."""
+    lists.escalate_soft_bounces(job.store, job.tables["mail_events"], job.run.rules)
+    print(job.store.soft_bounced.latest().path)
+
+
+def _compact(job: Job) -> None:
+    """Rewrite the tables that are appended to, each into a folder per part."""
+    streamed = (audiences.newcomers, *monitoring.APPENDED_TABLES)
+    for table in (*job.store.lists.values(), *(opened(job.store) for opened in streamed)):
+        if table.exists():
+            table.update(lambda rows: rows)
+
+
 def _prune_endpoints(job: Job) -> None:
     """Drop superseded, stale and suppressed endpoints."""
     maintenance.prune_endpoints(job.store, job.run, job.args.keep_days)
@@ -204,6 +222,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_prune_endpoints)("--keep-days", type=int, default=maintenance.ENDPOINT_KEEP_DAYS)
     add(_validate_contacts)
+    add(_escalate_soft_bounces)
+    add(_compact)
 
     argument = add(_record_run)
     argument("job")

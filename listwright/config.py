@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from zoneinfo import ZoneInfo
 
 
@@ -46,6 +46,9 @@ class Rules:
     lookback_days: int = 1
     # A secondary line valid from this date makes a starter. None is the day before the run.
     starter_date: dt.date | None = None
+    # An address should be rested once it has soft-bounced on so many days within so many.
+    soft_bounce_days: int = 3
+    soft_bounce_window: int = 14
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:
@@ -139,3 +142,7 @@ class Run:
     def day(self, offset: int) -> dt.date:
         """The date so many days after the run date."""
         return self.date + dt.timedelta(days=offset)
+
+    def on(self, date: dt.date) -> Run:
+        """The same run on another date, at the same local time of day."""
+        return replace(self, at=dt.datetime.combine(date, self.local_time.timetz()))

@@ -12,12 +12,13 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from listwright.config import Campaign, Rules, Run, Safeguards, Schedule
-from listwright.plans.store import Store
+from listwright.plans.store import SHAREABLE, Store
 from listwright.sources import schemas
 from listwright.sources.scan import CatalogTable, Folder, Location, Source, WarehouseQuery
 from listwright.sources.warehouse import Warehouse, declared_source, folder_sources
 from listwright.sources.workbooks import Workbooks
 
+_KEYS = ("store", "folder", "sources", "shared", "reimport_preferences")
 _SETTINGS = {"rules": Rules, "safeguards": Safeguards, "campaign": Campaign, "schedule": Schedule}
 
 
@@ -32,18 +33,22 @@ class Installation:
     sources: dict[str, Source]
     store_root: str
     run: Run
+    shared: dict[str, str]
+    reimport_preferences: bool
 
     @classmethod
     def load(cls, path: str, at: dt.datetime, *, test: bool = False) -> Installation:
         """Read a file. An unknown key is an error, so that a mistyped safeguard is not ignored."""
         with open(path, "rb") as file:
             config = tomllib.load(file)
-        if unknown := config.keys() - {"store", "folder", "sources", *_SETTINGS}:
+        shared = config.get("shared", {})
+        if unknown := (config.keys() - {*_KEYS, *_SETTINGS}) | (shared.keys() - SHAREABLE):
             raise ConfigError(f"{path}: unknown keys {', '.join(sorted(unknown))}")
         try:
             settings = {name: kind(**config.get(name, {})) for name, kind in _SETTINGS.items()}
             run = Run(at, test, **settings)
-            return cls(_sources(config, run.rules), config["store"], run)
+            reimport = config.get("reimport_preferences", False)
+            return cls(_sources(config, run.rules), config["store"], run, shared, reimport)
         except KeyError as missing:
             raise ConfigError(f"{path}: {missing} is not set") from missing
         except (TypeError, ValueError) as error:
@@ -55,7 +60,8 @@ class Installation:
 
     def store(self, spark: SparkSession) -> Store:
         """The jobs' own tables; in test mode their twins."""
-        return Store(spark, self.store_root, Warehouse(spark, self.sources), test=self.run.test)
+        live = Warehouse(spark, self.sources)
+        return Store(spark, self.store_root, live, shared=self.shared, test=self.run.test)
 
 
 def _sources(config: dict[str, Any], rules: Rules) -> dict[str, Source]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,16 @@ from listwright.operators.preferences import newsletter_flags
 
 CHANNEL = "EMAIL"
 
-# The catalogue is configuration, with a preference column behind each entry.
-MAX_NEWSLETTERS = 1000
+
+def newsletter_names(catalogue: DataFrame) -> Iterator[str]:
+    """The names in the catalogue, which is configuration and does not grow with the readers."""
+    return (name for (name,) in catalogue.select("name").toLocalIterator())
 
 
-def catalogue_flags(catalogue: DataFrame) -> dict[str, str]:
-    """Each newsletter's flag column by its name, in order of name."""
-    entries = catalogue.select("name", "flag_column").take(MAX_NEWSLETTERS + 1)
-    if len(entries) > MAX_NEWSLETTERS:
-        raise ValueError(f"the catalogue may hold at most {MAX_NEWSLETTERS} newsletters")
-    return dict(sorted(entries))
+def newsletter_pairs(catalogue: DataFrame) -> DataFrame:
+    """The catalogue's rows, once for the ``name`` and ``flag_column`` of each ``other`` entry."""
+    entries = catalogue.agg(F.collect_list(F.struct("name", "flag_column"))).scalar()
+    return catalogue.withColumn("other", entries).withColumn("other", F.explode("other"))
 
 
 def mailable(preferences: DataFrame) -> DataFrame:

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.config import Run
-from listwright.functions.flags import is_true
-from listwright.operators.members import eligible_members
-from listwright.operators.subscribers import ACTIVE, COHORTS, NEW, STARTER, subscriber_cohorts
+from listwright.functions.flags import any_of, is_true
+from listwright.operators import members
+from listwright.operators.crm import Crm, is_primary, is_secondary
+from listwright.operators.subscribers import (
+    ACTIVE,
+    COHORTS,
+    NEW,
+    STARTER,
+    cohort_days,
+    subscriber_days,
+)
+from listwright.sources.scratch import materialize
 from listwright.sources.warehouse import Warehouse
 
 MEMBER = "eligible_member"
@@ -16,11 +25,54 @@ ENTITLEMENTS = (*COHORTS, MEMBER)
 SCHEMA = ", ".join(["email string", *(f"{name} boolean" for name in ENTITLEMENTS)])
 
 
-def entitlements(tables: Warehouse, preferences: DataFrame, run: Run) -> DataFrame:
-    """One row per ``email`` with a boolean for each subscriber cohort and for membership."""
-    members = eligible_members(tables, preferences, run).withColumn(MEMBER, F.lit(True))
-    both = subscriber_cohorts(tables, run).join(members, "email", "full")
-    return both.select("email", *(is_true(name).alias(name) for name in ENTITLEMENTS))
+def entitlements(
+    tables: Warehouse, preferences: DataFrame, run: Run, held: DataFrame | None = None
+) -> DataFrame:
+    """One row per ``email`` with a boolean for each subscriber cohort and for membership.
+
+    No safeguard changes the day's ``holdings``, so runs that differ only in those may share them.
+    """
+    days = entitled_days(tables, holdings(tables, run) if held is None else held, run)
+    return entitled_on(days, 0, tables, preferences, run)
+
+
+def holdings(tables: Warehouse, run: Run, n_days: int = 1) -> DataFrame:
+    """What all rules need of the lines and contracts, for ``n_days`` from the run date.
+
+    This is the only pass over the two largest tables. Billing periods collapse into bit sets of
+    days: ``days`` in force, and one for each subscriber cohort.
+    """
+    lines = Crm(tables, run.rules).contract_lines(is_primary(run.rules) | is_secondary(run.rules))
+    days = {cohort: cohort_days(run, cohort, n_days) for cohort in COHORTS}
+    days["days"] = members.days_in_force(run, n_days)
+    counting = lines.withColumns(days).where(any_of(F.col(name) != 0 for name in days))
+    merged = (F.bit_or(name).alias(name) for name in days)
+    return materialize(counting.groupBy(*members.LINE_COLUMNS).agg(*merged))
+
+
+def entitled_days(tables: Warehouse, held: DataFrame, run: Run) -> tuple[DataFrame, DataFrame]:
+    """The subscribers and the members that holdings lead to, each with their days."""
+    in_force = held.where(F.col("days") != 0)
+    return subscriber_days(tables, held, run), members.reached_members(tables, in_force, run)
+
+
+def entitled_on(
+    days: tuple[DataFrame, DataFrame],
+    offset: int,
+    tables: Warehouse,
+    preferences: DataFrame,
+    run: Run,
+) -> DataFrame:
+    """The entitlements on one of the ``entitled_days``, given the opt-outs as they then stand."""
+
+    def holds(name: str) -> Column:
+        return is_true(F.getbit(name, F.lit(offset)) == 1)
+
+    subscribers, reached = days
+    eligible = members.without_excluded(reached.where(holds("days")), tables, preferences, run)
+    return subscribers.join(eligible, "email", "full").select(
+        "email", *(holds(cohort).alias(cohort) for cohort in COHORTS), holds("days").alias(MEMBER)
+    )
 
 
 def cohort_counts(entitled: DataFrame, preferences: DataFrame) -> DataFrame:

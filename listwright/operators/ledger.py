@@ -57,7 +57,12 @@ def gate_status(ledger: DataFrame, run: Run) -> Status:
 
 def has_run(ledger: DataFrame, job: str) -> bool:
     """Whether a job has ever finished."""
-    return ledger.agg(_last_run(job).isNotNull()).first()[0]
+    return last_run_at(ledger, job) is not None
+
+
+def last_run_at(ledger: DataFrame, job: str) -> dt.datetime | None:
+    """When a job last finished."""
+    return ledger.agg(_last_run(job)).first()[0]
 
 
 def record_runs(ledger: DataFrame, runs: Iterable[FinishedRun], schedule: Schedule) -> DataFrame:

@@ -20,21 +20,30 @@ from listwright.sources.warehouse import Warehouse
 # The bits of a bigint that are free to stand for days.
 MAX_DAYS = 62
 
+# What the rules need of a line, besides its days.
+LINE_COLUMNS = ("partner_id", "partner_tax_id", "product", "contractor_id")
+
 
 def current_lines(tables: Warehouse, run: Run, n_days: int = 1) -> DataFrame:
     """The lines of either product in force on the run date or within ``n_days`` from it."""
-    if not 1 <= n_days <= MAX_DAYS:
-        raise ValueError(f"n_days must be between 1 and {MAX_DAYS}")
+    days = days_in_force(run, n_days).alias("days")
     wanted = is_primary(run.rules) | is_secondary(run.rules)
     lines = Crm(tables, run.rules).contract_lines(wanted & in_force(run.date, run.day(n_days - 1)))
+    return lines.select(*LINE_COLUMNS, days)
+
+
+def days_in_force(run: Run, n_days: int) -> Column:
+    """Which of ``n_days`` from the run date a line covers, as a bit set."""
+    if not 1 <= n_days <= MAX_DAYS:
+        raise ValueError(f"n_days must be between 1 and {MAX_DAYS}")
 
     def days_through(date: str) -> Column:
         passed = F.datediff(date, F.lit(run.date)) + 1
         within = F.least(F.greatest(passed, F.lit(0)), F.lit(n_days))
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), within) - 1
 
-    days = (days_through("valid_to") - days_through("valid_from")).alias("days")
-    return lines.select("partner_id", "partner_tax_id", "product", "contractor_id", days)
+    days = days_through("valid_to") - days_through("valid_from")
+    return F.when(in_force(run.date, run.day(n_days - 1)), days).otherwise(0)
 
 
 def holders(tables: Warehouse, lines: DataFrame, run: Run) -> DataFrame:
@@ -60,9 +69,8 @@ def beneficiaries(tables: Warehouse, lines: DataFrame, run: Run) -> DataFrame:
     """
     crm, primary = Crm(tables, run.rules), lines.where(is_primary(run.rules))
     covered = _days_by(primary, "partner_tax_id")
-    granted = lookup(
-        crm.beneficiary_links(), covered.toDF("holder_tax_id", "days"), "holder_tax_id", "inner"
-    )
+    holding, relations = covered.toDF("holder_tax_id", "days"), tables["partner_relations"]
+    granted = lookup(crm.beneficiary_links(), holding, "holder_tax_id", "inner", profile=relations)
     named = _days_by(granted, F.col("related_tax_id").alias("tax_id"))
     persons = named.join(crm.persons().select("tax_id").distinct(), "tax_id", "left_semi")
 
@@ -94,16 +102,27 @@ def exclusions(tables: Warehouse, preferences: DataFrame, run: Run) -> DataFrame
 def member_days(tables: Warehouse, preferences: DataFrame, run: Run, n_days: int) -> DataFrame:
     """Each ``email`` entitled to the member newsletter on some of the days, and those ``days``."""
     lines = materialize(current_lines(tables, run, n_days))
+    return without_excluded(reached_members(tables, lines, run), tables, preferences, run)
+
+
+def reached_members(tables: Warehouse, lines: DataFrame, run: Run) -> DataFrame:
+    """``email`` and ``days`` of everyone whom the lines make a member, excluded or not."""
     routes = union_all(route(tables, lines, run) for route in (holders, beneficiaries, contractors))
     members = _days_by(routes, F.col("tax_id").alias("partner_tax_id"))
 
     email = F.col("email")
     contacts = Crm(tables, run.rules).usable_contacts().select("partner_tax_id", "email")
     single = contacts.where(~email.contains(" ") & ~email.contains(","))
-    reached = lookup(single, members, "partner_tax_id", "inner")
+    reached = lookup(single, members, "partner_tax_id", "inner", profile=tables["contacts"])
+    return _days_by(reached, F.lower(email).alias("email"))
+
 
+def without_excluded(
+    members: DataFrame, tables: Warehouse, preferences: DataFrame, run: Run
+) -> DataFrame:
+    """The members whose ``email`` is certainly not among the exclusions."""
     barred = exclusions(tables, preferences, run)
-    eligible = _days_by(reached, F.lower(email).alias("email")).join(barred, "email", "left_anti")
+    eligible = members.join(barred, "email", "left_anti")
     if run.safeguards.ignore_null_exclusions:
         return eligible
     return eligible.where(has_no_null(barred, "email"))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from listwright.config import Run
 from listwright.functions.addresses import list_key, normalized
 from listwright.functions.clock import timestamp
-from listwright.functions.flags import any_of, is_true
+from listwright.functions.flags import any_of
 from listwright.operators.crm import Crm, is_active, is_primary, is_secondary
-from listwright.operators.joins import has_no_null, lookup
+from listwright.operators.joins import fan_out, has_no_null, lookup
+from listwright.sources.scratch import materialize
 from listwright.sources.warehouse import Warehouse
 
 ACTIVE = "active_subscriber"
@@ -45,29 +46,83 @@ def subscriber_cohorts(tables: Warehouse, run: Run, cohorts: Sequence[str] = COH
     crm = Crm(tables, run.rules)
     tests = [_tests(run, cohort) for cohort in cohorts]
     lines = crm.contract_lines(any_of(t.line for t in tests), any_of(t.contract for t in tests))
-    passed = {cohort: is_true(t.line & t.contract) for cohort, t in zip(cohorts, tests)}
-    in_cohorts = [F.bool_or(cohort).alias(cohort) for cohort in cohorts]
+    passed = lines.withColumns({cohort: cohort_days(run, cohort) for cohort in cohorts})
+    days = subscriber_days(tables, passed, run, cohorts)
+    return days.withColumns({cohort: F.col(cohort) != 0 for cohort in cohorts})
 
-    reached = _at_mailboxes(crm, lines.withColumns(passed).groupBy("partner_id").agg(*in_cohorts))
+
+def cohort_days(run: Run, cohort: str, n_days: int = 1) -> Column:
+    """The days from the run date on which a line and its contract count, as a bit set."""
+
+    def if_passed(day: Run, bits: int) -> Column:
+        tests = _tests(day, cohort)
+        return F.when(tests.line & tests.contract, F.lit(bits).cast("bigint")).otherwise(0)
+
+    if cohort in (ACTIVE, SECONDARY):
+        return if_passed(run, (1 << n_days) - 1)
+    return sum(if_passed(run.on(run.day(offset)), 1 << offset) for offset in range(n_days))
+
+
+def subscriber_days(
+    tables: Warehouse, lines: DataFrame, run: Run, cohorts: Sequence[str] = COHORTS
+) -> DataFrame:
+    """Carry the ``cohort_days`` of lines to the ``email`` of the persons who receive them."""
+    crm, merged = Crm(tables, run.rules), [F.bit_or(cohort).alias(cohort) for cohort in cohorts]
+    per_partner = lines.groupBy("partner_id").agg(*merged)
+    persons = per_partner.join(crm.persons(), "partner_id", "left_semi")
+    contacts = crm.usable_contacts().select("partner_id", "email")
+    reached = lookup(contacts, persons, "partner_id", "inner", profile=tables["contacts"])
     if screened := _PRIMARY.intersection(cohorts):
-        per_spelling = _with_clearance(crm, reached.groupBy("email").agg(*in_cohorts), run)
-        reached = per_spelling.withColumns({c: F.col(c) & F.col("cleared") for c in screened})
-    return reached.groupBy(normalized("email").alias("email")).agg(*in_cohorts)
+        per_spelling = _with_clearance(crm, reached.groupBy("email").agg(*merged), run)
+        cleared = F.col("cleared").cast("int")
+        reached = per_spelling.withColumns({cohort: F.col(cohort) * cleared for cohort in screened})
+    return reached.groupBy(normalized("email").alias("email")).agg(*merged)
 
 
 def activations(tables: Warehouse, run: Run, *, recent_only: bool = False) -> DataFrame:
     """Each distinct ``activated_on`` date and ``email`` of an active subscriber's contract."""
+    contracts = activated_contracts(tables, run, recent_only=recent_only)
+    dates = materialize(activation_dates(contracts, recipients_by_contract(tables, run)))
+    return activated_mailboxes(dates, materialize(cleared_mailboxes(tables, run, among=dates)))
+
+
+def activated_contracts(tables: Warehouse, run: Run, *, recent_only: bool = False) -> DataFrame:
+    """``header_id`` and ``activated_on`` of the valid, active contracts."""
+    wanted = _tests(run, NEW if recent_only else ACTIVE).contract & F.isnotnull("activated_at")
+    contracts = Crm(tables, run.rules).valid_contracts().where(wanted)
+    return contracts.select("header_id", F.col("activated_at").cast("date").alias("activated_on"))
+
+
+def recipients_by_contract(tables: Warehouse, run: Run) -> DataFrame:
+    """``header_id`` and ``partner_id`` of every line of the primary product."""
+    lines = tables["subscription_lines"].where(is_primary(run.rules))
+    return lines.select("header_id", "partner_id").dropna()
+
+
+def cleared_mailboxes(tables: Warehouse, run: Run, among: DataFrame | None = None) -> DataFrame:
+    """Each distinct ``partner_id`` and ``email`` at which a person may get the primary mail."""
     crm = Crm(tables, run.rules)
-    tests = _tests(run, NEW if recent_only else ACTIVE)
-    per_partner = (
-        crm.contract_lines(tests.line, tests.contract & F.col("activated_at").isNotNull())
-        .select("partner_id", F.col("activated_at").cast("date").alias("activated_on"))
-        .distinct()
+    persons = crm.persons().select("partner_id")
+    if among is not None:
+        persons = persons.join(among.select("partner_id").distinct(), "partner_id")
+    contacts = crm.usable_contacts().select("partner_id", "email")
+    own = lookup(contacts, persons, "partner_id", "left_semi", profile=tables["contacts"])
+    key = list_key(F.col("email"), run.safeguards).alias("listed")
+    unlisted = lookup(
+        own.select("*", key), _listed(crm, run), "listed", "left_anti", profile=contacts.select(key)
     )
-    # A partner has many dates, so repeated contacts must go before they are multiplied by them.
-    reached = _at_mailboxes(crm, per_partner, without_repeats=True).select("activated_on", "email")
-    cleared = _with_clearance(crm, reached.distinct(), run).where("cleared")
-    return cleared.select("activated_on", normalized("email").alias("email")).distinct()
+    cleared = unlisted.where(_can_be_cleared(crm, run))
+    return cleared.select("partner_id", normalized("email").alias("email")).distinct()
+
+
+def activation_dates(contracts: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Each distinct ``partner_id`` and ``activated_on`` of the contracts' recipients."""
+    return lookup(recipients, contracts, "header_id", "inner").drop("header_id").distinct()
+
+
+def activated_mailboxes(dates: DataFrame, mailboxes: DataFrame) -> DataFrame:
+    """Each distinct ``activated_on`` and ``email``. A partner may have many of both."""
+    return fan_out(mailboxes, dates, "partner_id").select("activated_on", "email").distinct()
 
 
 class _Tests(NamedTuple):
@@ -91,19 +146,19 @@ def _tests(run: Run, cohort: str) -> _Tests:
     return _Tests(line, contract)
 
 
-def _at_mailboxes(crm: Crm, per_partner: DataFrame, *, without_repeats: bool = False) -> DataFrame:
-    """Carry what is known of partners to the raw addresses of those who are persons."""
-    persons = per_partner.join(crm.persons(), "partner_id", "left_semi")
-    contacts = crm.usable_contacts().select("partner_id", "email")
-    rows = contacts.distinct() if without_repeats else contacts
-    return lookup(rows, persons, "partner_id", "inner", profile=contacts)
-
-
 def _with_clearance(crm: Crm, rows: DataFrame, run: Run) -> DataFrame:
     """Add ``cleared``: whether the raw address is certainly on neither of the CRM's lists."""
-    key = list_key(F.col("email"), run.safeguards)
-    listed = crm.listed().select(key.alias("listed")).distinct()
-    cleared = F.col("listed").isNull()
-    if not run.safeguards.ignore_null_exclusions:
-        cleared &= has_no_null(crm.listed(), "email")
-    return rows.join(listed, key == F.col("listed"), "left").withColumn("cleared", cleared)
+    is_entry = list_key(F.col("email"), run.safeguards) == F.col("listed")
+    cleared = F.col("listed").isNull() & _can_be_cleared(crm, run)
+    return rows.join(_listed(crm, run), is_entry, "left").withColumn("cleared", cleared)
+
+
+def _listed(crm: Crm, run: Run) -> DataFrame:
+    return crm.listed().select(list_key(F.col("email"), run.safeguards).alias("listed")).distinct()
+
+
+def _can_be_cleared(crm: Crm, run: Run) -> Column:
+    """Without the safeguard, a null in the lists could be anybody."""
+    if run.safeguards.ignore_null_exclusions:
+        return F.lit(True)
+    return has_no_null(crm.listed(), "email")

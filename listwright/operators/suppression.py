@@ -6,12 +6,13 @@ case but untrimmed, just as they were mailed or written down.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listwright.config import Rules
-from listwright.functions.addresses import normalized
+from listwright.config import Rules, Safeguards
+from listwright.functions.addresses import list_key, normalized
 from listwright.functions.clock import timestamp
+from listwright.operators.joins import unseen
 from listwright.sources.warehouse import Warehouse
 
 UNSUBSCRIBED = "unsubscribed"
@@ -24,6 +25,8 @@ UNSUBSCRIBE = "unsubscribe"
 HARD_BOUNCE = "hardbounce"
 SOFT_BOUNCE = "softbounce"
 
+SOFT_BOUNCE_SCHEMA = "email string, qualified_on date, last_bounce_on date, n_days bigint"
+
 
 def list_entries(lists: DataFrame, *names: str) -> DataFrame:
     """The ``email`` entries of the named lists, as stored."""
@@ -75,6 +78,34 @@ def with_candidates(tables: Warehouse, rules: Rules) -> DataFrame:
     return suppression_lists(tables["address_lists"]).unionByName(candidates(tables, rules))
 
 
+def missing_entries(candidates: DataFrame, stored: DataFrame, safeguards: Safeguards) -> DataFrame:
+    """The distinct candidates that match no stored entry, in the form in which they are matched."""
+    key = list_key(F.col("email"), safeguards)
+    return unseen(candidates.withColumn("email", key), stored.withColumn("email", key))
+
+
+def repeated_soft_bounces(events: DataFrame, rules: Rules) -> DataFrame:
+    """The addresses that soft-bounced on enough UTC dates within one window, and since when.
+
+    Events are reduced to dates before the shuffle, so a busy address is only a few rows.
+    """
+    bounces = events.where((F.col("event_type") == SOFT_BOUNCE) & F.isnotnull("event_timestamp"))
+    days = _addresses(bounces, "destination", F.col("event_timestamp").cast("date").alias("day"))
+    window = Window.partitionBy("email").orderBy(F.unix_date("day"))
+    n_recent = F.count("*").over(window.rangeBetween(1 - rules.soft_bounce_window, 0))
+    return (
+        days.distinct()
+        .withColumn("qualifies", n_recent >= rules.soft_bounce_days)
+        .groupBy("email")
+        .agg(
+            F.min(F.when(F.col("qualifies"), F.col("day"))).alias("qualified_on"),
+            F.max("day").alias("last_bounce_on"),
+            F.count("*").alias("n_days"),
+        )
+        .where(F.col("qualified_on").isNotNull())
+    )
+
+
 def growth_counts(lists: DataFrame, additions: DataFrame) -> DataFrame:
     """Each suppression list's ``previous``, ``added`` and ``total`` entries, even if empty."""
     entries = lists.withColumn("new", F.lit(False)).unionByName(

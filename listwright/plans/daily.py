@@ -8,24 +8,27 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import time
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field, replace
-from itertools import takewhile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import batched, dropwhile, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwright.config import Run, Schedule
 from listwright.functions.clock import timestamp
-from listwright.operators import preferences, suppression
-from listwright.operators.entitlements import cohort_counts, entitlements
+from listwright.operators import entitlements, preferences, suppression
 from listwright.operators.ledger import FinishedRun, Status, gate_status, record_runs
+from listwright.operators.members import MAX_DAYS
 from listwright.operators.subscribers import ACTIVE
 from listwright.plans import publish
-from listwright.plans.lists import ListGrowth, ListUpdate
+from listwright.plans.lists import ListGrowth, ListUpdate, WorkbookReport, report_workbooks
 from listwright.plans.store import Store
-from listwright.sources.scratch import scratch_scope
+from listwright.sources.scratch import materialize, scratch_scope
+from listwright.sources.shared_tables import IMPORTED
 from listwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,7 +54,9 @@ REFRESH_TABLES = (
     "dnc_sheet",
 )
 
-_IMPORTED = "imported"
+
+class OutOfOrder(ValueError):
+    """A day would be applied on top of a later one, and put the readers' flags back in time."""
 
 
 @dataclass
@@ -65,15 +70,23 @@ class RunReport:
     steps: dict[str, float] = field(default_factory=dict)
     lists: dict[str, ListGrowth] = field(default_factory=dict)
     cohorts: dict[str, int] = field(default_factory=dict)
+    workbooks: WorkbookReport | None = None
 
 
 def daily_refresh(
-    sources: Warehouse, targets: Store, run: Run, *, stop_after: str | None = None
+    sources: Warehouse,
+    targets: Store,
+    run: Run,
+    *,
+    reimport: bool = False,
+    stop_after: str | None = None,
 ) -> RunReport:
     """Grow the suppression lists, refresh the preferences, publish, and record the run.
 
     Nothing is written unless the upstream job has run today and this one has not. In test mode
     the run works on fresh copies of the live tables, may be repeated, and is not recorded.
+    With ``reimport`` the run starts from the readers' choices in the ``segments`` source; a
+    preference table that is shared needs no import.
     ``stop_after`` names one of ``STEPS``, say to look at the exports before they go out.
     """
     if stop_after is not None and stop_after not in STEPS:
@@ -85,10 +98,14 @@ def daily_refresh(
         return report
 
     sources.require(*REFRESH_TABLES, "newsletters")
-    targets.require_adopted()
-    opened = time.monotonic()
+    targets.in_mode(test=False).require_usable()
+    opened, store = time.monotonic(), targets.in_mode(test=run.test)
+    if run.test:
+        _copy_live_tables(store)
+    if reimport and not _is_refreshed(store, run):
+        import_preferences(sources, store)
     with scratch_scope(sources.spark):
-        for step in _daily_steps(sources, targets.in_mode(test=run.test), run, report, started):
+        for step in _daily_steps(sources, store, run, report, started):
             report.steps[step] = time.monotonic() - opened - sum(report.steps.values())
             log.info("%s done in %.1f s", step, report.steps[step])
             if step == stop_after:
@@ -102,27 +119,29 @@ def backfill(
     """Refresh lists and preferences for each date in turn, and return those that were still open.
 
     Each day runs at the local time of day of ``run`` and sees the delivery events that had
-    arrived by then. There is no gate, and nothing is published or recorded.
+    arrived by then. There is no gate, and nothing is published or recorded. If a later day has
+    already been applied, ``OutOfOrder`` is raised before anything is written; ``lookback_days``
+    then brings in the missed newcomers instead.
     """
     sources.require(*REFRESH_TABLES)
     store = targets.in_mode(test=run.test)
+    days = [run.on(first + dt.timedelta(days=n)) for n in range((last - first).days + 1)]
+    open_days = list(dropwhile(partial(_is_refreshed, store), days))
     if run.test:
         _copy_live_tables(store)
-    dates = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
-    days = [replace(run, at=dt.datetime.combine(date, run.local_time.timetz())) for date in dates]
-    open_days = [day for day in days if not _is_refreshed(store, day)]
-    for day in open_days:
-        arrived = sources["mail_events"].where(F.col("arrived_at") <= timestamp(day.at))
+    elif open_days and (applied := _last_applied(store)) > open_days[0].date:
+        raise OutOfOrder(f"{open_days[0].date} cannot be backfilled after the refresh of {applied}")
+    if open_days:
+        report_workbooks(store, sources["dnc_sheet"])
+    for stretch in batched(open_days, MAX_DAYS):
         with scratch_scope(sources.spark):
-            seen = sources.replacing(mail_events=arrived)
-            for step in _refresh_steps(seen, store, day, RunReport(Status.READY)):
-                log.info("%s done for %s", step, day.date)
+            _backfill_stretch(sources, store, stretch)
     return [day.date for day in open_days]
 
 
 def import_preferences(sources: Warehouse, targets: Store) -> None:
     """Replace the stored preferences by the source table, which then counts as not refreshed."""
-    targets.preferences.replace(sources["segments"], _IMPORTED)
+    targets.preferences.replace(sources["segments"], IMPORTED)
 
 
 def refresh_preferences(
@@ -145,13 +164,14 @@ def _daily_steps(
     sources: Warehouse, store: Store, run: Run, report: RunReport, started: float
 ) -> Iterator[str]:
     """Carry out the steps, yielding the name of each as soon as its result is stored."""
-    if run.test:
-        _copy_live_tables(store)
     if _is_refreshed(store, run):
         # The rules read their own flags, so a second pass on one day could change the outcome.
         yield from STEPS[: STEPS.index("exports")]
     else:
-        yield from _refresh_steps(sources, store, run, report)
+        report.workbooks = report_workbooks(store, sources["dnc_sheet"])
+        entitle = partial(entitlements.entitlements, sources, run=run)
+        candidates = suppression.candidates(sources, run.rules)
+        yield from _refresh_steps(candidates, entitle, store, run, report)
 
     catalogue = sources["newsletters"]
     subscribers = store.entitlements.read().where(ACTIVE).select("email")
@@ -168,17 +188,41 @@ def _daily_steps(
         yield "ledger"
 
 
-def _refresh_steps(sources: Warehouse, store: Store, run: Run, report: RunReport) -> Iterator[str]:
-    update = ListUpdate(store, suppression.candidates(sources, run.rules))
+def _backfill_stretch(sources: Warehouse, store: Store, days: Sequence[Run]) -> None:
+    """Refresh consecutive days from one pass over the CRM, reading each event only once."""
+    held = entitlements.holdings(sources, days[0], len(days))
+    entitled = tuple(map(materialize, entitlements.entitled_days(sources, held, days[0])))
+    for offset, day in enumerate(days):
+        events = sources["mail_events"].where(F.col("arrived_at") <= timestamp(day.at))
+        if offset:
+            events = events.where(F.col("arrived_at") > timestamp(days[offset - 1].at))
+            candidates = suppression.logged_candidates(events, day.rules)
+        else:
+            candidates = suppression.candidates(sources.replacing(mail_events=events), day.rules)
+        entitle = partial(entitlements.entitled_on, entitled, offset, sources, run=day)
+        with scratch_scope(sources.spark):
+            for step in _refresh_steps(candidates, entitle, store, day, RunReport(Status.READY)):
+                log.info("%s done for %s", step, day.date)
+
+
+def _refresh_steps(
+    candidates: DataFrame,
+    entitle: Callable[[DataFrame], DataFrame],
+    store: Store,
+    run: Run,
+    report: RunReport,
+) -> Iterator[str]:
+    """Grow the lists by the candidates, and apply what ``entitle`` makes of the stored opt-outs."""
+    update = ListUpdate(store, candidates, run.safeguards)
     for name in store.lists:
         report.lists[name] = update.apply(name)
         yield name
 
     stored = store.preferences.read()
-    store.entitlements.replace(entitlements(sources, stored, run), run.date.isoformat())
+    store.entitlements.replace(entitle(stored), run.date.isoformat())
     entitled = store.entitlements.read()
     if run.test:
-        report.cohorts = dict(cohort_counts(entitled, stored).collect())
+        report.cohorts = dict(entitlements.cohort_counts(entitled, stored).collect())
         log.info("cohorts: %s", report.cohorts)
     yield "entitlements"
 
@@ -187,10 +231,16 @@ def _refresh_steps(sources: Warehouse, store: Store, run: Run, report: RunReport
 
 
 def _is_refreshed(store: Store, run: Run) -> bool:
-    since_import = takewhile(lambda label: label != _IMPORTED, store.preferences.labels())
+    since_import = takewhile(lambda label: label != IMPORTED, store.preferences.labels())
     return not run.test and run.date.isoformat() in since_import
 
 
+def _last_applied(store: Store) -> dt.date:
+    labels = filter(None, store.preferences.labels())
+    dates = (label for label in labels if re.fullmatch(r"\d{4}-\d\d-\d\d", label))
+    return dt.date.fromisoformat(next(dates, dt.date.min.isoformat()))
+
+
 def _copy_live_tables(twins: Store) -> None:
     live = twins.in_mode(test=False)
     twins.preferences.replace(live.preferences.read())

@@ -6,9 +6,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from listwright.operators.joins import unseen
-from listwright.operators.suppression import growth_counts, list_entries
+from listwright.config import Rules, Safeguards
+from listwright.operators import suppression
+from listwright.operators.suppression import HARD_BOUNCED, list_entries
 from listwright.plans.store import Store
 from listwright.sources.scratch import materialize, scratch_scope
 
@@ -24,28 +26,58 @@ class ListGrowth:
     total: int
 
 
+@dataclass(frozen=True)
+class WorkbookReport:
+    """How many workbooks gave no addresses, and the folder of the table that names them all."""
+
+    n_problems: int
+    path: str
+
+
 class ListUpdate:
     """What the lists lack of some candidates: found for all at once, then stored list by list."""
 
-    def __init__(self, store: Store, candidates: DataFrame) -> None:
+    def __init__(self, store: Store, candidates: DataFrame, safeguards: Safeguards) -> None:
         stored = store.read_lists()
         self._tables = store.lists
-        self._additions = materialize(unseen(candidates, stored))
-        counts = growth_counts(stored, self._additions).collect()
+        self._additions = materialize(suppression.missing_entries(candidates, stored, safeguards))
+        counts = suppression.growth_counts(stored, self._additions).collect()
         self._growth = {name: ListGrowth(*sizes) for name, *sizes in counts}
 
     def apply(self, name: str) -> ListGrowth:
         """Create one list if it is missing, and append its additions if it has any."""
         table, growth = self._tables[name], self._growth[name]
-        table.create()
         if growth.added:
             table.append(list_entries(self._additions, name))
+        table.create()
         log.info("%s: %d + %d = %d entries", name, growth.previous, growth.added, growth.total)
         return growth
 
 
-def grow_lists(store: Store, candidates: DataFrame) -> dict[str, ListGrowth]:
+def grow_lists(
+    store: Store, candidates: DataFrame, safeguards: Safeguards = Safeguards()
+) -> dict[str, ListGrowth]:
     """Add to each list the candidates that it lacks. Doing it again writes nothing."""
     with scratch_scope(store.spark):
-        update = ListUpdate(store, candidates)
+        update = ListUpdate(store, candidates, safeguards)
         return {name: update.apply(name) for name in store.lists}
+
+
+def report_workbooks(store: Store, requests: DataFrame) -> WorkbookReport | None:
+    """Store which workbooks gave no addresses and why, if the requests come from workbooks."""
+    if "problem" not in requests.columns:
+        return None
+    table = store.workbook_problems
+    table.replace(requests.where(F.col("problem").isNotNull()).select("workbook", "problem"))
+    report = WorkbookReport(table.read().count(), table.latest().path)
+    if report.n_problems:
+        log.warning("%d workbooks gave no addresses: see %s", report.n_problems, report.path)
+    return report
+
+
+def escalate_soft_bounces(store: Store, events: DataFrame, rules: Rules) -> None:
+    """Replace the list of addresses that keep soft-bouncing and have not hard-bounced."""
+    listed = store.lists[HARD_BOUNCED].read().select("email")
+    hard = listed.union(suppression.hard_bounces(events, rules)).distinct()
+    repeated = suppression.repeated_soft_bounces(events, rules)
+    store.soft_bounced.replace(repeated.join(hard, "email", "left_anti"))

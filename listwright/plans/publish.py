@@ -47,7 +47,7 @@ def export_newsletters(
     """Write one CSV folder per newsletter."""
     if _is_pending(store.newsletter_exports, run):
         rows = audiences.newsletter_export(store.preferences.read(), subscribers, catalogue, run)
-        names = list(audiences.catalogue_flags(catalogue))
+        names = audiences.newsletter_names(catalogue)
         store.newsletter_exports.write(rows, names, _batch_label(run))
 
 

@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listwright.functions.addresses import normalized
 from listwright.operators import entitlements
 from listwright.operators.endpoints import DEFINITION_SCHEMA
 from listwright.operators.joins import union_all
-from listwright.operators.preferences import mark_bounced
-from listwright.operators.suppression import SUPPRESSION_LISTS, list_entries
+from listwright.operators.suppression import SOFT_BOUNCE_SCHEMA, SUPPRESSION_LISTS, list_entries
 from listwright.sources import schemas
 from listwright.sources.exports import EditorialExport, NewsletterExports
 from listwright.sources.files import Path
-from listwright.sources.tables import StoredTable, literal_table
-from listwright.sources.versions import VersionedFolder
+from listwright.sources.scan import conform
+from listwright.sources.shared_tables import SharedTable
+from listwright.sources.tables import StoredTable, by_bucket, literal_table
 from listwright.sources.warehouse import Warehouse
 
 TEST_SUFFIX = "_test"
 
+# The tables that can be kept in the catalog, for other jobs to read and edit.
+SHAREABLE = (*SUPPRESSION_LISTS, "segments", "run_ledger")
+
 
 class Store:
     """The jobs' own tables. Each has a test twin beside it, with ``_test`` added to its name.
 
     Until a table is first written it holds the rows of its namesake in ``adopt_from``, so an
     existing installation is taken over without a migration. Without one it starts empty.
+
+    ``shared`` gives catalog tables for any of ``SHAREABLE``. Each is then both source and target:
+    every run reads it as it stands and writes back to it. Its twin stays under the root.
     """
 
     def __init__(
@@ -36,23 +44,30 @@ class Store:
         root: str,
         adopt_from: Warehouse | None = None,
         *,
+        shared: Mapping[str, str] | None = None,
         test: bool = False,
     ) -> None:
+        self._shared = dict(shared or {})
+        if unknown := self._shared.keys() - SHAREABLE:
+            raise ValueError(f"{', '.join(sorted(unknown))} cannot be kept in the catalog")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.test = test
         self._adopt_from = adopt_from
 
+        # Spellings of an address share a bucket, so they meet whichever way lists are matched.
+        by_address = by_bucket(normalized("email"))
         self.lists = {
-            name: self.table(name, "email string", initial=partial(self._initial_list, name))
+            name: self.table(
+                name,
+                "email string",
+                initial=partial(self._initial_list, name),
+                partitioning=by_address,
+            )
             for name in SUPPRESSION_LISTS
         }
-        # Between daily runs, bounced addresses are appended instead of rewriting the wide rows.
         self.preferences = self.table(
-            "segments",
-            initial=partial(self._initial, "segments"),
-            merge=mark_bounced,
-            additions_schema="email string",
+            "segments", initial=partial(self._initial, "segments"), partitioning=by_address
         )
         self.endpoints = self.table("endpoints", initial=partial(self._initial, "endpoints"))
         self.ledger = self.table(
@@ -60,19 +75,24 @@ class Store:
         )
         self.entitlements = self.table("entitlements", entitlements.SCHEMA)
         self.definitions = self.table("segment_definitions", DEFINITION_SCHEMA)
+        self.soft_bounced = self.table("soft_bounced", SOFT_BOUNCE_SCHEMA)
+        self.workbook_problems = self.table("workbook_problems", "workbook string, problem string")
         self.newsletter_exports = NewsletterExports(spark, self.path("newsletter_exports"))
         self.editorial_export = EditorialExport(spark, self.path("editorial_export"))
 
     def in_mode(self, *, test: bool) -> Store:
         """The live tables or their test twins."""
-        return Store(self.spark, self.root, self._adopt_from, test=test)
+        return Store(self.spark, self.root, self._adopt_from, shared=self._shared, test=test)
 
     def path(self, name: str) -> str:
         """Where the table or folder of this name lies."""
         return f"{self.root}/{name}{TEST_SUFFIX if self.test else ''}"
 
     def table(self, name: str, schema: str | None = None, **options: Any) -> StoredTable:
-        """A table under the root, whether or not it has been written yet."""
+        """A table of the store, whether or not it has been written yet."""
+        if name in self._shared and not self.test:
+            table, initial = self._shared[name], options.get("initial")
+            return SharedTable(self.spark, table, self.path(name), schema, initial=initial)
         return StoredTable(self.spark, self.path(name), schema, **options)
 
     def read_lists(self) -> DataFrame:
@@ -82,11 +102,13 @@ class Store:
             for name, table in self.lists.items()
         )
 
-    def require_adopted(self) -> None:
-        """Open the tables yet to be taken over, so that a fault stops a job before it writes."""
-        for table in (self.preferences, self.endpoints):
-            if not table.current():
-                table.read()
+    def require_usable(self) -> None:
+        """Open the tables that others have made, so that a fault stops a job before it writes."""
+        conform(self.preferences.read(), schemas.PREFERENCES, "the preference table")
+        self.endpoints.read()
+        for table in (*self.lists.values(), self.preferences, self.ledger):
+            if isinstance(table, SharedTable):
+                table.require_replaceable()
 
     def over(self, sources: Warehouse) -> Warehouse:
         """The input tables, with this store's in place of those that it has taken over."""
@@ -96,18 +118,21 @@ class Store:
             segments=self.preferences.read(),
             endpoints=self.endpoints.read(),
             run_ledger=self.whole_ledger(sources),
-            segment_definitions=self.definitions.read() if self.definitions.current() else None,
+            segment_definitions=self.definitions.read() if self.definitions.exists() else None,
         )
 
     def whole_ledger(self, sources: Warehouse) -> DataFrame:
-        """The live ledger together with the warehouse's, to which other jobs may still report."""
-        stored = self.in_mode(test=False).ledger.read()
-        return stored.unionByName(sources["run_ledger"]) if "run_ledger" in sources else stored
+        """The live ledger and, unless it is shared, the source to which other jobs report."""
+        ledger = self.in_mode(test=False).ledger
+        if "run_ledger" not in sources or (isinstance(ledger, SharedTable) and ledger.exists()):
+            return ledger.read()
+        return ledger.read().unionByName(sources["run_ledger"])
 
     def superseded(self) -> list[str]:
         """The folders of all tables and exports that no new reader opens."""
         names = sorted(Path(self.spark, self.root).names())
-        folders = (VersionedFolder(self.spark, f"{self.root}/{name}") for name in names)
+        live = self.in_mode(test=False)
+        folders = (live.table(name) for name in names)
         return [path for folder in folders for path in folder.superseded()]
 
     def _initial(self, name: str) -> DataFrame:

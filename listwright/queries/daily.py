@@ -72,7 +72,7 @@ UPSTREAM_IS_FRESH_SQL = f"""
 EXISTS (FROM ({LAST_RUN_DATES_SQL}) WHERE job = 'crm_load' AND ran_on = {RUN_DATE})
 """
 _OWN_LAST_DATE = f"(SELECT max(ran_on) FROM ({LAST_RUN_DATES_SQL}) WHERE job = 'audience_refresh')"
-_GATE_IS_OPEN = f"{UPSTREAM_IS_FRESH_SQL} AND {_OWN_LAST_DATE} IS DISTINCT FROM {RUN_DATE}"
+GATE_IS_OPEN_SQL = f"{UPSTREAM_IS_FRESH_SQL} AND {_OWN_LAST_DATE} IS DISTINCT FROM {RUN_DATE}"
 DAILY_PREFERENCES_SQL = f"""
 WITH address_lists AS ({GROWN_LISTS_SQL})
 SELECT * REPLACE (
@@ -82,7 +82,7 @@ SELECT * REPLACE (
 FROM ({SEGMENTS_REFRESH_SQL})
 """
 PLANNED_MEMBERS_SQL = f"WITH segments AS ({DAILY_PREFERENCES_SQL}) FROM ({AUDIENCE_PUBLISH_SQL})"
-DAILY_REFRESH_SQL = f"SELECT * FROM ({PLANNED_MEMBERS_SQL}) WHERE {_GATE_IS_OPEN}"
+DAILY_REFRESH_SQL = f"SELECT * FROM ({PLANNED_MEMBERS_SQL}) WHERE {GATE_IS_OPEN_SQL}"
 
 
 def daily_refresh_strict(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -134,7 +134,7 @@ mailed AS (
 SELECT * FROM mailed
 ANTI JOIN ({SUPPRESSION_APPEND_SQL}) ON lower(trim(email, ' ')) = lower(trim(address, ' '))
 """
-DAILY_REFRESH_STRICT_SQL = f"SELECT * FROM ({STRICT_MEMBERS_SQL}) WHERE {_GATE_IS_OPEN}"
+DAILY_REFRESH_STRICT_SQL = f"SELECT * FROM ({STRICT_MEMBERS_SQL}) WHERE {GATE_IS_OPEN_SQL}"
 
 
 def daily_refresh_test_mode(
@@ -180,7 +180,7 @@ def daily_refresh_restart(
         .union(store.preferences.read().select(F.lit("segments"), "email"))
         .union(store.endpoints.read().select(F.lit("endpoints"), "address"))
     )
-    has_finished = F.lit(bool(store.ledger.current()))
+    has_finished = F.lit(store.ledger.exists())
     addresses = stored.where(has_finished & F.col("email").isNotNull())
     return addresses.groupBy("store", "email").agg(F.count("*").alias("n_rows"))
 
@@ -193,7 +193,7 @@ SELECT store, email, count(*) AS n_rows FROM (
     UNION ALL SELECT 'endpoints', address FROM imported
     UNION ALL SELECT 'endpoints', address FROM endpoints ANTI JOIN imported USING (app_id, address)
 )
-WHERE email IS NOT NULL AND {_GATE_IS_OPEN}
+WHERE email IS NOT NULL AND {GATE_IS_OPEN_SQL}
 GROUP BY store, email
 """
 

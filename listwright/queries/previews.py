@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listwright.config import Run, Safeguards
 from listwright.operators.endpoints import segment_definitions, segment_members
+from listwright.operators.entitlements import holdings
 from listwright.queries.base import DEFAULT_RUN, Data, open_tables, published_segments
 from listwright.queries.daily import PLANNED_MEMBERS_SQL, STRICT_MEMBERS_SQL
 from listwright.queries.publishing import ALL_SEGMENTS_SQL, SEGMENT_MEMBERS_SQL
@@ -42,9 +43,10 @@ new AS (SELECT app_id, address FROM ({PLANNED_MEMBERS_SQL}))
 def safeguard_impact(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many members each segment would gain and lose if every safeguard were turned on."""
     tables = open_tables(spark, data)
-    strict = planned_recipients(tables, replace(run, safeguards=Safeguards.strict()))
+    held = holdings(tables, run)
+    strict = planned_recipients(tables, replace(run, safeguards=Safeguards.strict()), held)
     segments = segment_definitions(tables["newsletters"], run)
-    return turnover(planned_recipients(tables, run), strict, segments)
+    return turnover(planned_recipients(tables, run, held), strict, segments)
 
 
 SAFEGUARD_IMPACT_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listwright.config import Run
 from listwright.operators import suppression
 from listwright.operators.joins import unseen
-from listwright.plans.lists import grow_lists
+from listwright.plans.lists import escalate_soft_bounces, grow_lists
 from listwright.queries.base import BOUNCE_SINCE, DEFAULT_RUN, Data, open_tables, trial_store
 
 
@@ -58,7 +58,7 @@ def suppression_append(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RU
     """Grow the three suppression lists and return them as stored."""
     tables = open_tables(spark, data)
     store = trial_store(tables)
-    grow_lists(store, suppression.candidates(tables, run.rules))
+    grow_lists(store, suppression.candidates(tables, run.rules), run.safeguards)
     return store.read_lists()
 
 
@@ -78,7 +78,8 @@ def suppression_counts(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RU
     """Each suppression list's size before and after the day's additions."""
     tables = open_tables(spark, data)
     lists = suppression.suppression_lists(tables["address_lists"])
-    additions = unseen(suppression.candidates(tables, run.rules), lists)
+    candidates = suppression.candidates(tables, run.rules)
+    additions = suppression.missing_entries(candidates, lists, run.safeguards)
     return suppression.growth_counts(lists, additions)
 
 
@@ -90,3 +91,28 @@ SELECT *, previous + added AS total FROM (
     FROM (VALUES ('unsubscribed'), ('hard_bounced'), ('do_not_contact')) lists(name)
 )
 """
+
+
+def soft_bounce_escalation(spark: SparkSession, data: Data, *, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Store and return the addresses to rest: those that keep soft-bouncing but never hard-bounce.
+
+    ``qualified_on`` is the first day on which an address had bounced on three days out of
+    fourteen. ``last_bounce_on`` and ``n_days`` cover all of its bounce days.
+    """
+    tables = open_tables(spark, data)
+    store = trial_store(tables)
+    escalate_soft_bounces(store, tables["mail_events"], run.rules)
+    return store.soft_bounced.read()
+
+
+SOFT_BOUNCE_ESCALATION_SQL = f"""
+WITH days AS (
+    SELECT DISTINCT lower(destination) AS email, event_timestamp::DATE AS day FROM mail_events
+    WHERE event_type = 'softbounce' AND destination IS NOT NULL AND event_timestamp IS NOT NULL
+)
+SELECT email, min(day) FILTER (day - two_before < 14) AS qualified_on, max(day) AS last_bounce_on,
+       count(*) AS n_days
+FROM (SELECT *, lag(day, 2) OVER (PARTITION BY email ORDER BY day) AS two_before FROM days)
+ANTI JOIN (FROM ({GROWN_LISTS_SQL}) WHERE list_name = 'hard_bounced') USING (email)
+GROUP BY email HAVING qualified_on IS NOT NULL
+"""

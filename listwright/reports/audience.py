@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwright.config import Run
 from listwright.functions.addresses import normalized
 from listwright.functions.flags import column, is_true
-from listwright.operators.audiences import audiences, by_flag, catalogue_flags, mailable
+from listwright.operators.audiences import audiences, by_flag, mailable, newsletter_pairs
 from listwright.operators.joins import broadcast_if_small, union_all
 from listwright.operators.preferences import REFRESHED_FLAGS, newsletter_flags, refresh
 from listwright.sources.scratch import materialize
-from listwright.sources.tables import literal_table
 
 
 def waterfall(preferences: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -58,10 +55,11 @@ def overlap(preferences: DataFrame, catalogue: DataFrame) -> DataFrame:
     matrix = by_flag(per_combination).groupBy("flag_column").agg(*sums)
     cells = materialize(matrix.unpivot("flag_column", None, "other", "n"))
 
-    pairs = literal_table(
-        catalogue.sparkSession,
-        "newsletter_a string, a string, newsletter_b string, b string",
-        [(*a, *b) for a, b in combinations(catalogue_flags(catalogue).items(), 2)],
+    pairs = (
+        newsletter_pairs(catalogue)
+        .where(F.col("name") < F.col("other.name"))
+        .select("name", "flag_column", "other.*")
+        .toDF("newsletter_a", "a", "newsletter_b", "b")
     )
     counts = {"n_a": ("a", "a"), "n_b": ("b", "b"), "n_both": ("a", "b")}
     for name, (row, col) in counts.items():

@@ -21,10 +21,10 @@ from listwright.sources.scratch import materialize
 from listwright.sources.warehouse import Warehouse
 
 
-def planned_recipients(tables: Warehouse, run: Run) -> DataFrame:
+def planned_recipients(tables: Warehouse, run: Run, held: DataFrame | None = None) -> DataFrame:
     """``app_id`` and ``email`` of all that the run would export, were its gate open."""
     stored, lists = tables["segments"], with_candidates(tables, run.rules)
-    entitled = materialize(entitlements(tables, stored, run))
+    entitled = materialize(entitlements(tables, stored, run, held))
     first_run = not has_run(tables["run_ledger"], run.schedule.job)
     refreshed = refresh(stored, entitled, lists, run, first_run=first_run)
     if run.safeguards.suppress_editorial:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listwright.functions.addresses import domain_of
 from listwright.functions.clock import seconds_between
-from listwright.operators.audiences import by_flag, catalogue_flags, mailable
+from listwright.operators.audiences import by_flag, mailable, newsletter_pairs
 from listwright.operators.suppression import HARD_BOUNCE
 from listwright.reports.delivery import dated_addresses
 
@@ -28,12 +28,11 @@ def audience_sketches(preferences: DataFrame, catalogue: DataFrame) -> DataFrame
 
 def audience_reach(sketches: DataFrame) -> DataFrame:
     """The estimated ``reach`` of each newsletter alone and of each two together."""
-    other = F.explode(F.lit(list(catalogue_flags(sketches))).cast("array<string>"))
     return (
-        sketches.withColumn("other", other)
+        newsletter_pairs(sketches)
         .groupBy(
-            F.least("name", "other").alias("newsletter_a"),
-            F.greatest("name", "other").alias("newsletter_b"),
+            F.least("name", "other.name").alias("newsletter_a"),
+            F.greatest("name", "other.name").alias("newsletter_b"),
         )
         .agg(_distinct_count(F.col("sketch")).alias("reach"))
     )

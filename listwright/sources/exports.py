@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +42,7 @@ class EditorialExport(VersionedFolder):
 class NewsletterExports(VersionedFolder):
     """One CSV folder per newsletter, named ``newsletter=<name>``, all from a single write."""
 
-    def write(self, rows: DataFrame, names: list[str], label: str | None = None) -> None:
+    def write(self, rows: DataFrame, names: Iterable[str], label: str | None = None) -> None:
         """Write the rows. A named newsletter that has none gets a file with only the header."""
         with self.new_version(label) as path:
             write_csv(rows.select("newsletter", *_headed(NEWSLETTER_HEADERS)), path, "newsletter")

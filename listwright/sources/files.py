@@ -21,9 +21,23 @@ class Path:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
-    def size(self) -> int:
-        """The bytes stored under the path."""
-        return self._system.getContentSummary(self._path).getLength()
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file in a folder by its URI, hidden files included."""
+        entries = (entry for entry in self._system.listStatus(self._path) if entry.isFile())
+        return {entry.getPath().toString(): entry.getLen() for entry in entries}
+
+    def stamp(self) -> tuple[int, int]:
+        """When the path last changed, and the bytes stored under it."""
+        changed_at = self._system.getFileStatus(self._path).getModificationTime()
+        return changed_at, self._system.getContentSummary(self._path).getLength()
+
+    def text(self) -> str:
+        """What a small file holds."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def create(self, text: str = "") -> None:
         """Write a small new file. Fails if there is one already."""

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from listwright.sources.files import Path
 from listwright.sources.versions import Version, VersionedFolder
 
-# Up to this size, rewriting a table costs less than having every reader merge its additions.
-REWRITE_BYTES = 16 * 1024 * 1024
+# The session setting for the buckets of a table that is written whole: by default, one per core.
+BUCKETS = "spark.listwright.buckets"
+
+# Gives the number of each row's part, given the table's number of buckets.
+Partitioning = Callable[[int], Column]
+
+_PART = "stored_part"
 
 
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
@@ -23,16 +30,32 @@ def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ())
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def by_bucket(*keys: Column | str) -> Partitioning:
+    """Parts by a hash of the keys."""
+    return lambda buckets: F.pmod(F.hash(*keys), F.lit(buckets))
+
+
+def by_period(time: str, days: int) -> Partitioning:
+    """Parts of so many days, by a date or time that is never null."""
+    return lambda _buckets: F.floor(F.unix_date(F.col(time).cast("date")) / days)
+
+
+@dataclass(frozen=True)
+class _Contents:
+    """What a version's marker says: the table's columns, and the folders that hold its rows."""
+
+    columns: str
+    buckets: int
+    folders: list[str]
+
+
 class StoredTable(VersionedFolder):
-    """A table whose every change lands whole or not at all: a snapshot, and additions to it.
+    """A table whose every change lands whole or not at all. Reading it is a plain Parquet scan.
 
     schema: the columns, if they are fixed. Otherwise each snapshot brings its own.
     initial: gives the rows that the table holds before its first write. It starts empty if
         there is only a schema.
-    merge: applies additions to a snapshot, with the same outcome whether it gets them at once or
-        in parts. By default they are further rows. Another function makes ``append`` an upsert,
-        which a large table defers to its readers rather than be rewritten each time.
-    additions_schema: the columns of the additions, if they are not the table's.
+    partitioning: splits the table into parts, so that a batch reads and rewrites only its own.
     """
 
     def __init__(
@@ -42,72 +65,112 @@ class StoredTable(VersionedFolder):
         schema: str | None = None,
         *,
         initial: Callable[[], DataFrame] | None = None,
-        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        additions_schema: str | None = None,
+        partitioning: Partitioning | None = None,
     ) -> None:
         super().__init__(spark, path)
         self._schema = schema
         self._initial = initial
-        self._is_upserted = merge is not None
-        self._merge = merge or (lambda snapshot, added: snapshot.unionByName(added))
-        self._additions_schema = additions_schema or schema
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change what the result holds."""
-        current = self.current()
-        snapshot = self._snapshot(current)
-        return self._merge(snapshot, self._additions(current[1:])) if current[1:] else snapshot
+        self._partitioning = partitioning
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self.current() is not None
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or at least these parts. Later writes do not change it."""
+        if not (current := self.current()):
+            return self._unwritten()
+        contents = self._contents(current)
+        wanted = (name for name in contents.folders if parts is None or _is_part(name, parts))
+        folders = [f"{self.path}/{name}" for name in wanted]
+        if not folders:
+            return literal_table(self.spark, contents.columns)
+        return self.spark.read.schema(contents.columns).parquet(*folders)
+
+    def parts_of(self, rows: DataFrame) -> set[int] | None:
+        """The parts that these rows belong to, or None if the table is not split."""
+        if not (self._partitioning and (current := self.current())):
+            return None
+        part = self._partitioning(self._contents(current).buckets)
+        return {number for (number,) in rows.select(part).distinct().collect()}
 
     def create(self) -> None:
         """Store the initial rows, unless the table has been written before."""
-        if not self.current():
+        if not self.exists():
             self.update(lambda initial: initial)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the table."""
-        with self.new_version(label) as path:
-            rows.write.parquet(path)
+        self._write(rows, label, self.current())
+
+    def replace_parts(self, rows: DataFrame, parts: Collection[int] | None) -> None:
+        """Make these rows the contents of some parts, or of all, and keep the others."""
+        seen = self.current()
+        self._write(rows, None, seen, rewritten=parts if seen else None)
 
     def update(self, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
         """Replace the table by a function of itself, unless it is changed in the meantime."""
-        with self.new_version(label) as path:
-            change(self.read()).write.parquet(path)
+        seen = self.current()
+        self._write(change(self.read()), label, seen)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Store an addition, together with the versions that later ones have outgrown.
-
-        So n additions leave about log n folders to read, and rewrite a row about log n times.
-        """
-        declared = StructType.fromDDL(self._additions_schema) if self._additions_schema else []
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in declared}:
-            raise ValueError(f"{self.path} takes no additions with the columns {rows.dtypes}")
-        current = self.current()
-        n_kept = self._n_to_keep(current)
-        if folded := current[max(n_kept, 1) :]:
-            rows = self._additions(folded).unionByName(rows)
-        if n_kept == 0:
-            rows = self._merge(self._snapshot(current), rows)
-        parent = current[n_kept - 1] if n_kept else None
-        with self.new_version(label, parent=parent, seen=current) as path:
-            rows.write.parquet(path)
-
-    def _n_to_keep(self, current: list[Version]) -> int:
-        sizes = [Path(self.spark, version.path).size() for version in current]
-        if self._is_upserted and sum(sizes) <= REWRITE_BYTES:
-            return 0
-        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-        return next(outgrown, len(current))
-
-    def _snapshot(self, current: list[Version]) -> DataFrame:
-        if current:
-            reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-            return reader.parquet(current[0].path)
+        """Add rows without rewriting any."""
+        self._require_columns(rows)
+        if seen := self.current():
+            self._write(rows, label, seen, rewritten=set())
+        else:
+            self._write(self._unwritten().unionByName(rows), label, seen)
+
+    def merge(self, batch: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the parts that a batch belongs to by ``merged(their rows, batch)``."""
+        seen, parts = self.current(), self.parts_of(batch)
+        if parts is None:
+            self.update(lambda stored: merged(stored, batch))
+        else:
+            self._write(merged(self.read(parts), batch), None, seen, rewritten=parts)
+
+    def _unwritten(self) -> DataFrame:
         if self._initial:
             return self._initial()
         if self._schema:
             return literal_table(self.spark, self._schema)
         raise FileNotFoundError(f"{self.path} has no complete version")
 
-    def _additions(self, versions: list[Version]) -> DataFrame:
-        paths = [version.path for version in versions]
-        return self.spark.read.schema(self._additions_schema).parquet(*paths)
+    def _require_columns(self, rows: DataFrame) -> None:
+        declared = StructType.fromDDL(self._schema) if self._schema else []
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in declared}:
+            raise ValueError(f"{self.path} takes no additions with the columns {rows.dtypes}")
+
+    def _write(
+        self,
+        rows: DataFrame,
+        label: str | None,
+        seen: Version | None,
+        rewritten: Collection[int] | None = None,
+    ) -> None:
+        """Store rows in place of the whole table, or of only the ``rewritten`` parts."""
+        if rewritten is None:
+            buckets = self.spark.conf.get(BUCKETS, str(self.spark.sparkContext.defaultParallelism))
+            before = _Contents(rows.schema.toNullable().toDDL(), int(buckets), [])
+        else:
+            before = self._contents(seen)
+        version = self.next_version(label)
+        if self._partitioning:
+            split = rows.withColumn(_PART, self._partitioning(before.buckets))
+            split.hint("rebalance", _PART).write.partitionBy(_PART).parquet(version.path)
+            names = Path(self.spark, version.path).names()
+            written = [f"{version.name}/{name}" for name in names if name.startswith(_PART)]
+        else:
+            rows.write.parquet(version.path)
+            written = [version.name]
+        kept = [name for name in before.folders if not _is_part(name, rewritten)]
+        contents = _Contents(before.columns, before.buckets, kept + sorted(written))
+        self.commit(version, seen, **asdict(contents))
+
+    def _contents(self, version: Version) -> _Contents:
+        return _Contents(**self.note(version))
+
+
+def _is_part(folder: str, parts: Collection[int]) -> bool:
+    _, is_split, number = folder.partition("=")
+    return bool(is_split) and int(number) in parts

@@ -11,18 +11,18 @@ instead of undoing the other's change, but this is a check and not a lock.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import SparkSession
 
 from listwright.sources.files import Path
 
 _MARKER = "_COMMITTED"
-_NAME = re.compile(r"(?P<number>\d+)-(?:full|after(?P<parent>\d+))(?:-(?P<label>[\w-]+))?")
+_NAME = re.compile(r"(?P<number>\d+)(?:-(?P<label>[\w-]+))?")
 
 
 class ConcurrentWrite(RuntimeError):
@@ -31,11 +31,11 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One write: an addition to the version numbered ``parent``, or else a full snapshot."""
+    """One write, and the subfolder that it went to."""
 
     number: int
-    parent: int | None
     label: str | None
+    name: str
     path: str
 
 
@@ -46,23 +46,15 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def current(self) -> list[Version]:
-        """The newest complete version and those it builds on, from the snapshot onwards."""
-        versions = self._newest_first()
-        chain = list(islice(filter(self._is_complete, versions), 1))
-        while chain and chain[0].parent is not None:
-            parents = [v for v in versions if v.number == chain[0].parent and self._is_complete(v)]
-            if not parents:
-                raise FileNotFoundError(f"{chain[0].path} builds on a version that is gone")
-            chain.insert(0, parents[0])
-        return chain
+    def current(self) -> Version | None:
+        """The newest complete version, if there is one."""
+        return next(filter(self._is_complete, self._newest_first()), None)
 
     def latest(self) -> Version:
         """The newest complete version."""
-        current = self.current()
-        if not current:
-            raise FileNotFoundError(f"{self.path} has no complete version")
-        return current[-1]
+        if current := self.current():
+            return current
+        raise FileNotFoundError(f"{self.path} has no complete version")
 
     def labels(self) -> Iterator[str | None]:
         """The labels of all completed writes, newest first."""
@@ -74,40 +66,54 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """The subfolders that no new reader opens, for a retention policy to expire."""
-        current = self.current()
-        older = (v for v in self._newest_first() if current and v.number < current[-1].number)
-        return [version.path for version in older if version not in current]
+        if not (current := self.current()):
+            return []
+        in_use = self._in_use(current)
+        older = (version for version in self._newest_first() if version.number < current.number)
+        return [version.path for version in older if version.name not in in_use]
 
     @contextmanager
-    def new_version(
-        self,
-        label: str | None = None,
-        *,
-        parent: Version | None = None,
-        seen: list[Version] | None = None,
-    ) -> Iterator[str]:
-        """Yield a path to write to. It becomes visible if the block ends without an error.
-
-        A writer that has already looked at ``current()`` passes what it has ``seen``.
-        """
-        before = self.current() if seen is None else seen
+    def new_version(self, label: str | None = None) -> Iterator[str]:
+        """Yield a path to write to. It becomes visible if the block ends without an error."""
+        seen, version = self.current(), self.next_version(label)
+        yield version.path
+        self.commit(version, seen)
+
+    def next_version(self, label: str | None = None) -> Version:
+        """A version that has not been begun."""
         number = 1 + max((version.number for version in self._newest_first()), default=0)
-        kind = f"after{parent.number}" if parent else "full"
-        name = "-".join(filter(None, [f"{number:08d}", kind, label]))
+        name = "-".join(filter(None, [f"{number:08d}", label]))
         if not _NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, _ and -: {label!r}")
-        yield f"{self.path}/{name}"
-        if self.current() != before:
-            raise ConcurrentWrite(f"{self.path} changed while {name} was being written")
-        Path(self.spark, f"{self.path}/{name}/{_MARKER}").create()
+        return Version(number, label, name, f"{self.path}/{name}")
+
+    def commit(self, version: Version, seen: Version | None, **note: object) -> None:
+        """Make a version visible with a note in its marker, if ``seen`` is still the newest."""
+        if self.current() != seen:
+            raise ConcurrentWrite(f"{self.path} changed while {version.name} was being written")
+        self._marker(version).create(json.dumps(note) + "\n")
+
+    def note(self, version: Version) -> dict:
+        """What was noted when a version was committed."""
+        return json.loads(self._marker(version).text())
+
+    def _in_use(self, current: Version) -> set[str]:
+        """A version needs its own subfolder, and those of the ``folders`` that it noted."""
+        noted = self.note(current).get("folders", [])
+        return {current.name, *(folder.partition("/")[0] for folder in noted)}
 
     def _newest_first(self) -> list[Version]:
-        versions = []
-        for match in filter(None, map(_NAME.fullmatch, Path(self.spark, self.path).names())):
-            parent = int(match["parent"]) if match["parent"] else None
-            path = f"{self.path}/{match[0]}"
-            versions.append(Version(int(match["number"]), parent, match["label"], path))
+        matches = filter(None, map(_NAME.fullmatch, Path(self.spark, self.path).names()))
+        versions = (
+            Version(int(match["number"]), match["label"], match[0], f"{self.path}/{match[0]}")
+            for match in matches
+        )
         return sorted(versions, key=lambda version: version.number, reverse=True)
 
     def _is_complete(self, version: Version) -> bool:
-        return Path(self.spark, f"{version.path}/{_MARKER}").exists()
+        """A marker that was cut off in the writing does not count."""
+        marker = self._marker(version)
+        return marker.exists() and marker.text().endswith("\n")
+
+    def _marker(self, version: Version) -> Path:
+        return Path(self.spark, f"{version.path}/{_MARKER}")

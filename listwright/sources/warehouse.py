@@ -8,12 +8,14 @@ from contextvars import copy_context
 from pyspark.sql import DataFrame, SparkSession
 
 from listwright.sources import schemas
+from listwright.sources.files import Path
 from listwright.sources.scan import Folder, Location, Source
+from listwright.sources.workbooks import Workbooks
 
 
 def declared_source(name: str, location: Location, **settings: object) -> Source:
     """The description of one of the known tables at a location."""
-    keep = name in schemas.OPEN_TABLES
+    keep = name in schemas.OPEN_TABLES or isinstance(location, Workbooks)
     return Source(location, schemas.TABLES[name], keep_undeclared=keep, **settings)
 
 
@@ -76,6 +78,12 @@ class Warehouse:
         other._opened |= {name: rows for name, rows in self._opened.items() if name not in tables}
         return other
 
+    def stamps(self, *names: str) -> list[tuple[int, int]]:
+        """Figures that change when any of these tables that lie in folders is loaded anew."""
+        sources = (table for name in names if isinstance(table := self._tables[name], Source))
+        folders = (source.location for source in sources if isinstance(source.location, Folder))
+        return [Path(self.spark, folder.path).stamp() for folder in folders]
+
     def reopened(self) -> Warehouse:
         """The same warehouse, seeing the files that have come since its tables were opened."""
         return Warehouse(self.spark, self._tables, **self._scan_settings)

@@ -6,7 +6,6 @@ so no workbook outgrows a task.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,23 +16,13 @@ from pyspark.sql import functions as F
 
 from listwright.config import Rules
 from listwright.sources import xlsx
-from listwright.sources.scratch import materialize_counted
-
-log = logging.getLogger(__name__)
+from listwright.sources.files import Path
+from listwright.sources.scratch import materialize
+from listwright.sources.tables import literal_table
 
 # The decoder travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-_PROBLEMS_LOGGED = 20
-
-
-@dataclass(frozen=True)
-class WorkbookContents:
-    """``cells``: workbook, sheet_name, row_no, email. ``problems``: workbook, problem."""
-
-    cells: DataFrame
-    problems: DataFrame
-
 
 @dataclass(frozen=True)
 class Workbooks:
@@ -44,21 +33,27 @@ class Workbooks:
     heading: str = Rules.request_heading
 
     def open(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark).cells
+        """The cells (``workbook``, ``sheet_name``, ``row_no``, ``email``), each file decoded once.
 
-    def read(self, spark: SparkSession) -> WorkbookContents:
-        """Decode every file once. Those without the sheet or heading, or damaged, are reported."""
+        A workbook that cannot give its cells has one row with only its ``problem``: ``no_sheet``,
+        ``no_heading``, ``unreadable``, ``empty``, or ``hidden`` if its name starts with a dot or an
+        underscore, which Spark takes to mean that a file is not to be read.
+        """
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
         decoded = _decode(files.load(self.path), self.sheet, self.heading)
-        failed = F.col("problem").isNotNull()
-        decoded, n_problems = materialize_counted(decoded, failed)
-        problems = decoded.where(failed).select("workbook", "problem")
-        if n_problems:
-            examples = ", ".join(": ".join(row) for row in problems.take(_PROBLEMS_LOGGED))
-            log.warning("%d workbooks gave no addresses, among them %s", n_problems, examples)
-        sheet_name = F.lit(self.sheet).alias("sheet_name")
-        cells = decoded.where(~failed).select("workbook", sheet_name, "row_no", "email")
-        return WorkbookContents(cells, problems)
+        skipped = literal_table(spark, "workbook string, problem string", self._skipped(spark))
+        sheet_name = F.when(F.col("problem").isNull(), self.sheet).alias("sheet_name")
+        rows = materialize(decoded).unionByName(skipped, allowMissingColumns=True)
+        return rows.select("workbook", sheet_name, "row_no", "email", "problem")
+
+    def _skipped(self, spark: SparkSession) -> Iterator[tuple[str, str]]:
+        """The workbooks that a scan passes over in silence."""
+        for file, size in Path(spark, self.path).file_sizes().items():
+            if file.lower().endswith(".xlsx"):
+                if file.rpartition("/")[2].startswith((".", "_")):
+                    yield file, "hidden"
+                elif not size:
+                    yield file, "empty"
 
 
 def _decode(files: DataFrame, sheet: str, heading: str) -> DataFrame:

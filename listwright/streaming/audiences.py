@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from listwright.config import Run
+from listwright.operators import subscribers
 from listwright.operators.endpoints import latest_imports
-from listwright.operators.subscribers import activations
+from listwright.operators.ledger import last_run_at
 from listwright.plans.store import Store
 from listwright.sources import schemas
-from listwright.sources.tables import StoredTable
+from listwright.sources.scratch import materialize
+from listwright.sources.tables import StoredTable, by_bucket, by_period
 from listwright.sources.warehouse import Warehouse
 from listwright.streaming.feeds import append_unseen, run_batches
 
+# Announcements are stored by the quarter.
+_NEWCOMER_DAYS = 91
+
+_INDEXED_TABLES = ("subscription_lines", "contacts", "partners", "address_lists")
+
 
 def newcomers(store: Store) -> StoredTable:
     """The table of announced subscribers."""
-    return store.table("newcomers", "activated_on date, email string")
+    parts = by_period("activated_on", _NEWCOMER_DAYS)
+    return store.table("newcomers", "activated_on date, email string", partitioning=parts)
 
 
 def current_endpoints(store: Store) -> StoredTable:
     """The table of each endpoint's latest import."""
-
-    def latest_of(stored: DataFrame, imported: DataFrame) -> DataFrame:
-        return latest_imports(stored.unionByName(imported))
-
-    return store.table("current_endpoints", schemas.ENDPOINTS, merge=latest_of)
+    parts = by_bucket("app_id", "address")
+    return store.table("current_endpoints", schemas.ENDPOINTS, partitioning=parts)
 
 
 def announce_subscribers(
@@ -39,15 +46,38 @@ def announce_subscribers(
 ) -> StreamingQuery:
     """Append each activation date and address of arriving primary contracts to ``newcomers``.
 
-    The other CRM tables are opened anew for each batch. A contract's lines and contacts must be
-    there by the time its header arrives.
+    A batch reads only its own buckets of the ``recipient_index``. A contract's lines and contacts
+    must have been loaded by the time its header arrives.
     """
 
-    def store_batch(batch: DataFrame, _label: str) -> None:
-        crm = tables.reopened().replacing(subscription_headers=batch)
-        append_unseen(newcomers(store), activations(crm, run))
+    def store_batch(contracts: DataFrame) -> None:
+        recipients, mailboxes = recipient_index(tables, store, run)
+        receiving = recipients.read(recipients.parts_of(contracts))
+        dates = materialize(subscribers.activation_dates(contracts, receiving))
+        reached = subscribers.activated_mailboxes(dates, mailboxes.read(mailboxes.parts_of(dates)))
+        announced = newcomers(store)
+        append_unseen(announced, reached, announced.parts_of(dates))
 
-    return run_batches(headers, store_batch, checkpoint, every)
+    activated = subscribers.activated_contracts(tables.replacing(subscription_headers=headers), run)
+    return run_batches(activated, store_batch, checkpoint, every)
+
+
+def recipient_index(tables: Warehouse, store: Store, run: Run) -> tuple[StoredTable, StoredTable]:
+    """The recipients bucketed by contract, and their mailboxes bucketed by partner.
+
+    Both are built again when the rules change or the CRM has been loaded anew, which shows in its
+    folders or in the upstream job's entry in the ledger.
+    """
+    ledger = store.whole_ledger(tables.reopened())
+    load = tables.stamps(*_INDEXED_TABLES), last_run_at(ledger, run.schedule.upstream_job)
+    label = sha256(repr((load, run.rules, run.safeguards)).encode()).hexdigest()[:16]
+    recipients = store.table("recipients_by_contract", partitioning=by_bucket("header_id"))
+    mailboxes = store.table("mailboxes_by_partner", partitioning=by_bucket("partner_id"))
+    if not mailboxes.is_at(label):
+        crm = tables.reopened()
+        recipients.replace(subscribers.recipients_by_contract(crm, run).distinct(), label)
+        mailboxes.replace(subscribers.cleared_mailboxes(crm, run), label)
+    return recipients, mailboxes
 
 
 def track_endpoints(
@@ -55,7 +85,10 @@ def track_endpoints(
 ) -> StreamingQuery:
     """Upsert imports into ``current_endpoints``, where an older one never displaces a newer."""
 
-    def store_batch(batch: DataFrame, _label: str) -> None:
-        current_endpoints(store).append(latest_imports(batch))
+    def latest_of(stored: DataFrame, imported: DataFrame) -> DataFrame:
+        return latest_imports(stored.unionByName(imported))
+
+    def store_batch(batch: DataFrame) -> None:
+        current_endpoints(store).merge(batch, latest_of)
 
     return run_batches(imports, store_batch, checkpoint, every)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listwright.operators.joins import unseen
@@ -21,46 +20,31 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them
-    before the shuffle, and a row is new while its first and last batch times are equal. Spark
-    logs a batch's time, so a batch that is run again gives the same answer.
-    """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    timed = stream.withColumn("_batch_time", F.current_timestamp())
-    return timed.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
-
-
-def append_unseen(table: StoredTable, rows: DataFrame, key: str | None = None) -> None:
-    """Append the distinct rows that a table lacks, so that a repeated batch adds nothing."""
-    new, n_new = materialize_counted(unseen(rows, table.read(), key))
-    if n_new:
-        table.append(new)
+def append_unseen(
+    table: StoredTable, rows: DataFrame, parts: Collection[int] | None, key: str | None = None
+) -> None:
+    """Append the distinct rows that their parts of a table lack, so a repeated batch adds none."""
+    table.append(unseen(rows, table.read(parts), key))
 
 
 def run_batches(
     stream: DataFrame,
-    store_batch: Callable[[DataFrame, str], object],
+    store_batch: Callable[[DataFrame], object],
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start calling ``store_batch`` with the rows and a unique label of each batch that has rows.
+    """Start calling ``store_batch`` with the rows of each batch that has any.
 
     The query handles what has arrived and ends, or with ``every`` (say ``"1 minute"``) goes on.
-    After a failure the last batch comes again under the same label, and storing it a second time
-    must change nothing.
+    After a failure the last batch comes again, and storing it a second time must change nothing.
     """
 
-    def handle(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope(spark):
+    def handle(batch: DataFrame, _number: int) -> None:
+        with scratch_scope(batch.sparkSession):
             rows, n_rows = materialize_counted(batch)
             if n_rows:
-                store_batch(rows, f"{query_id}-{number}")
+                store_batch(rows)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()

@@ -12,35 +12,55 @@ from listwright.functions.clock import hour_start
 from listwright.operators.joins import lookup, narrowed
 from listwright.operators.suppression import HARD_BOUNCE, SOFT_BOUNCE, UNSUBSCRIBE
 from listwright.plans.store import Store
-from listwright.sources.scratch import materialize
-from listwright.sources.tables import StoredTable
-from listwright.streaming.feeds import append_unseen, first_sightings, run_batches
+from listwright.sources.tables import StoredTable, by_period
+from listwright.streaming.feeds import append_unseen, run_batches
 
 LATE_AFTER = dt.timedelta(hours=1)
 
 # A bounce within this many days after an unsubscribe raises an alert.
 ALERT_DAYS = 14
 
+# The counts, and the events behind them, are stored in parts of this many days.
+COUNT_DAYS = 7
+
 _HOUR = ("hour_start", "app_id", "event_type")
 
 
 def hourly_counts(store: Store) -> StoredTable:
     """The table of events and late events per hour, application and type."""
-
-    def added_up(stored: DataFrame, more: DataFrame) -> DataFrame:
-        sums = (F.sum(count).alias(count) for count in ("n_events", "n_late"))
-        return stored.unionByName(more).groupBy(*_HOUR).agg(*sums)
-
     schema = (
         "hour_start timestamp_ntz, app_id string, event_type string, n_events bigint, n_late bigint"
     )
-    return store.table("hourly_events", schema, merge=added_up)
+    return store.table("hourly_events", schema, partitioning=by_period("hour_start", COUNT_DAYS))
 
 
 def alerts(store: Store) -> StoredTable:
     """The table of bounces that followed an unsubscribe."""
     schema = "event_id bigint, email string, app_id string, bounced_at timestamp_ntz"
-    return store.table("mailed_after_unsubscribe", schema)
+    parts = by_period("bounced_at", ALERT_DAYS)
+    return store.table("mailed_after_unsubscribe", schema, partitioning=parts)
+
+
+def counted_events(store: Store) -> StoredTable:
+    """The table of the events behind the hourly counts."""
+    schema = (
+        "event_id bigint, hour_start timestamp_ntz, app_id string, event_type string, late boolean"
+    )
+    parts = by_period("hour_start", COUNT_DAYS)
+    return store.table("hourly_events_counted", schema, partitioning=parts)
+
+
+def kept_evidence(store: Store) -> StoredTable:
+    """The table of the unsubscribes and bounces that later events are compared with."""
+    schema = (
+        "event_id bigint, email string, app_id string, at timestamp_ntz, unsubscribed boolean, "
+        "period bigint"
+    )
+    parts = by_period("at", ALERT_DAYS)
+    return store.table("mailed_after_unsubscribe_evidence", schema, partitioning=parts)
+
+
+APPENDED_TABLES = (alerts, counted_events, kept_evidence)
 
 
 def count_hourly(
@@ -48,7 +68,8 @@ def count_hourly(
 ) -> StreamingQuery:
     """Count each event once in ``hourly_counts``, in the hour in which it happened.
 
-    Spark's state store remembers every event, so run it with the RocksDB provider.
+    The stream keeps no state of its own. Counted events are stored by the time they happened, and
+    a batch is checked against, and recounts, only the periods of its own events.
     """
     at = F.col("event_timestamp")
     sightings = events.where(at.isNotNull()).select(
@@ -58,14 +79,16 @@ def count_hourly(
         "event_type",
         (F.col("arrived_at") > at + F.lit(LATE_AFTER)).alias("late"),
     )
+    counted = counted_events(store)
 
-    def store_batch(new: DataFrame, label: str) -> None:
-        table = hourly_counts(store)
-        if not table.is_at(label):
-            counts = F.count("*").alias("n_events"), F.count_if("late").alias("n_late")
-            table.append(new.groupBy(*_HOUR).agg(*counts), label)
+    def store_batch(batch: DataFrame) -> None:
+        periods = counted.parts_of(batch)
+        append_unseen(counted, batch, periods, "event_id")
+        counts = F.count("*").alias("n_events"), F.count_if("late").alias("n_late")
+        recounted = counted.read(periods).groupBy(*_HOUR).agg(*counts)
+        hourly_counts(store).replace_parts(recounted, periods)
 
-    return run_batches(first_sightings(sightings), store_batch, checkpoint, every)
+    return run_batches(sightings, store_batch, checkpoint, every)
 
 
 def alert_on_late_mail(
@@ -76,18 +99,18 @@ def alert_on_late_mail(
     Either event may arrive first, so both are kept in a table. A batch reads back only the
     periods next to its own events, and never compares old events with each other again.
     """
-    stream = evidence(events)
-    kept = store.table("mailed_after_unsubscribe_evidence", stream.schema.toNullable().toDDL())
+    kept = kept_evidence(store)
 
-    def store_batch(batch: DataFrame, label: str) -> None:
-        earlier = kept.read().where(F.col("period").isin(_periods_around(batch)))
+    def store_batch(batch: DataFrame) -> None:
+        periods = _periods_around(batch)
+        earlier = kept.read(periods)
         all_known = narrowed(earlier, batch, ["email"]).unionByName(batch)
         found = covered_bounces(batch, all_known).unionByName(covered_bounces(earlier, batch))
-        append_unseen(alerts(store), materialize(found.distinct()), "event_id")
-        if not kept.is_at(label):
-            kept.append(batch.distinct().sortWithinPartitions("period"), label)
+        append_unseen(alerts(store), found, periods, "event_id")
+        # Evidence that a repeated batch stores twice proves nothing new.
+        kept.append(batch.distinct())
 
-    return run_batches(stream, store_batch, checkpoint, every)
+    return run_batches(evidence(events), store_batch, checkpoint, every)
 
 
 def evidence(events: DataFrame) -> DataFrame:

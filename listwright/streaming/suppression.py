@@ -5,33 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from listwright.config import Rules
+from listwright.config import Rules, Run
 from listwright.operators import suppression
-from listwright.plans import lists
+from listwright.operators.preferences import mark_bounced
 from listwright.plans.store import Store
 from listwright.streaming.feeds import run_batches
 
 
 def grow_lists(
-    events: DataFrame, store: Store, rules: Rules, checkpoint: str, every: str | None = None
+    events: DataFrame, store: Store, run: Run, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append new addresses to the unsubscribed and hard-bounce lists.
 
-    The lists are the stream's memory, so it also respects what the daily job has added.
+    The lists are the stream's memory, so it also respects what the daily job has added. A batch
+    reads only the buckets of its own addresses.
     """
 
-    def store_batch(candidates: DataFrame, _label: str) -> None:
-        lists.grow_lists(store, candidates)
+    def store_batch(candidates: DataFrame) -> None:
+        for name in (suppression.UNSUBSCRIBED, suppression.HARD_BOUNCED):
+            table, own = store.lists[name], suppression.list_entries(candidates, name)
+            stored = table.read(table.parts_of(own))
+            table.append(suppression.missing_entries(own, stored, run.safeguards))
 
-    return run_batches(suppression.logged_candidates(events, rules), store_batch, checkpoint, every)
+    logged = suppression.logged_candidates(events, run.rules)
+    return run_batches(logged, store_batch, checkpoint, every)
 
 
 def flag_bounces(
     events: DataFrame, store: Store, rules: Rules, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Raise ``hard_bounce`` in the preference table, at a cost that follows the batch's size."""
+    """Raise ``hard_bounce`` in the preference table, rewriting only a batch's own buckets."""
 
-    def store_batch(bounced: DataFrame, _label: str) -> None:
-        store.preferences.append(bounced.distinct())
+    def store_batch(bounced: DataFrame) -> None:
+        store.preferences.merge(bounced, mark_bounced)
 
     return run_batches(suppression.hard_bounces(events, rules), store_batch, checkpoint, every)

@@ -17,8 +17,14 @@ property_settings.register_profile(
 property_settings.load_profile("spark")
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, on which no result may depend."""
     session = build_session(
         {
@@ -27,6 +33,7 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -41,12 +48,12 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

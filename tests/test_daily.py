@@ -7,8 +7,9 @@ from dataclasses import replace
 import pytest
 
 from listwright import Store, backfill, daily_refresh
+from listwright.operators.crm import Crm
 from listwright.operators.ledger import Status
-from listwright.plans.daily import STEPS, import_preferences
+from listwright.plans.daily import STEPS, OutOfOrder, import_preferences
 from listwright.plans.lists import ListGrowth
 from listwright.plans.publish import published_members
 from listwright.sources.files import Path
@@ -204,3 +205,34 @@ def test_a_backfill_resumes_at_the_first_unfinished_day(spark, sources, tmp_path
     assert backfill(sources, store, RUN, RUN.day(-1), RUN.date) == [RUN.date]
     assert rows(store.preferences.read().where("nl_primary"), "email") == bag("missed@x", "new@x")
     assert rows(store.preferences.read().where("hard_bounce"), "email") == bag("bounced@x")
+
+
+def test_a_backfill_behind_a_later_run_is_refused_before_any_write(sources, clean_run):
+    store, _ = clean_run
+    before = files_under(store.root)
+    with pytest.raises(OutOfOrder, match="2024-01-29 cannot be backfilled after .* 2024-01-31"):
+        backfill(sources, store, RUN, RUN.day(-2), RUN.date)
+    assert backfill(sources, store, RUN, RUN.date, RUN.date) == []
+    assert files_under(store.root) == before
+
+
+def test_a_backfill_joins_the_lines_once_and_still_tells_its_days_apart(
+    spark, tmp_path, monkeypatch
+):
+    tables = warehouse(
+        spark, customer(1, valid_to=RUN.day(-1)), customer(2, valid_from=RUN.day(-1))
+    )
+    store, join, passes = Store(spark, tmp_path, tables), Crm.contract_lines, []
+    monkeypatch.setattr(Crm, "contract_lines", lambda *args: passes.append(args) or join(*args))
+    backfill(tables, store, RUN, RUN.day(-2), RUN.date)
+    assert len(passes) == 1
+    days = sorted((tmp_path / "entitlements").iterdir())
+    members = [rows(spark.read.parquet(str(day)).where("eligible_member"), "email") for day in days]
+    assert members == [bag("1@x"), bag("1@x"), bag("2@x")]
+
+
+def test_a_run_can_start_from_the_choices_in_the_source(spark, sources, clean_run, tmp_path):
+    store = Store(spark, tmp_path, sources)
+    store.preferences.replace(table(spark, "segments", {"email": "loyal@x", "nl_primary": True}))
+    daily_refresh(sources, store, RUN, reimport=True, stop_after="preferences")
+    assert rows(store.preferences.read()) == rows(clean_run[0].preferences.read())

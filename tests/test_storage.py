@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from listwright.sources import scratch, tables
+from listwright.sources import scratch
 from listwright.sources.files import Path
-from listwright.sources.tables import StoredTable, literal_table
+from listwright.sources.tables import BUCKETS, StoredTable, by_bucket, literal_table
 from listwright.sources.versions import ConcurrentWrite
-from tests.support import addresses, bag, rows
+from tests.support import addresses, bag, rows, settings
 
 
 @pytest.fixture
@@ -26,7 +26,7 @@ def test_a_table_can_be_computed_from_itself_while_it_is_being_read(stored):
     earlier = stored.read()
     stored.update(lambda table: table.select(F.upper("email").alias("email")))
     assert (rows(earlier), rows(stored.read())) == (bag("a", "b"), bag("A", "B"))
-    assert [os.path.basename(path) for path in stored.superseded()] == ["00000001-full"]
+    assert [os.path.basename(path) for path in stored.superseded()] == ["00000001"]
 
 
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append])
@@ -51,37 +51,38 @@ def test_a_writer_that_was_overtaken_does_not_undo_the_other(spark, stored):
     assert rows(stored.read()) == bag("a", "b", "c")
 
 
-def test_many_additions_leave_few_folders_to_read(spark, tmp_path):
-    numbers = StoredTable(spark, str(tmp_path), "id bigint", initial=lambda: spark.range(50_000))
-    numbers.create()
-    snapshot = numbers.latest()
-    for number in range(50_000, 50_016):
-        numbers.append(spark.range(number, number + 1, numPartitions=1))
-    assert rows(numbers.read()) == bag(*range(50_016))
-    assert numbers.current()[0] == snapshot and len(numbers.current()) <= 6
-    assert len(numbers.current()) + len(numbers.superseded()) == 17
+def test_an_append_keeps_the_stored_files_until_the_table_is_rewritten(spark, stored):
+    files = set(stored.read().inputFiles())
+    stored.append(addresses(spark, "c"))
+    assert files < set(stored.read().inputFiles()) and not stored.superseded()
+    stored.update(lambda table: table)
+    assert rows(stored.read()) == bag("a", "b", "c") and len(stored.superseded()) == 2
 
 
-def test_deferred_upserts_read_the_same_before_and_after_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "REWRITE_BYTES", 0)
-
+def test_a_merge_rewrites_its_own_bucket_and_leaves_readers_nothing_to_merge(spark, tmp_path):
     def added_up(stored, more):
+        seen.extend(stored.inputFiles())
         return stored.union(more).groupBy("key").agg(F.sum("n").alias("n"))
 
-    schema = "key string, n bigint"
-    counts, n_folders = StoredTable(spark, str(tmp_path), schema, merge=added_up), []
-    for total in range(1, 6):
-        counts.append(literal_table(spark, schema, [("a", 1)]))
-        n_folders.append(len(counts.current()))
-        assert rows(counts.read()) == bag(("a", total))
-    assert n_folders[:2] == [1, 2] and 1 in n_folders[2:]
+    schema, seen = "key bigint, n bigint", []
+    counts = StoredTable(spark, str(tmp_path), schema, partitioning=by_bucket("key"))
+    with settings(spark, {BUCKETS: 5}):
+        counts.replace(spark.range(2_500_000).select(F.xxhash64("id"), "id").toDF("key", "n"))
+    assert Path(spark, str(tmp_path)).stamp()[1] > 20_000_000
+    before, (key, n) = set(counts.read().inputFiles()), counts.read().first()
+
+    counts.merge(literal_table(spark, schema, [(key, 1)]), added_up)
 
+    after = counts.read().inputFiles()
+    assert len({os.path.dirname(file) for file in seen}) == 1 and before - set(after) == set(seen)
+    plain = spark.read.parquet(*after)
+    assert (plain.count(), rows(plain.where(F.col("key") == key), "n")) == (2_500_000, bag(n + 1))
 
-def test_an_addition_without_its_snapshot_is_not_taken_for_the_table(spark, tmp_path):
-    (tmp_path / "00000002-after1").mkdir()
-    (tmp_path / "00000002-after1" / "_COMMITTED").touch()
-    with pytest.raises(FileNotFoundError, match="builds on a version that is gone"):
-        StoredTable(spark, str(tmp_path), "email string").read()
+
+def test_a_marker_that_was_cut_off_does_not_count(stored, tmp_path):
+    (tmp_path / "table" / "00000002").mkdir()
+    (tmp_path / "table" / "00000002" / "_COMMITTED").write_text('{"columns": "em')
+    assert rows(stored.read()) == bag("a", "b")
 
 
 def test_a_folder_lists_its_names_whatever_they_hold(spark, tmp_path):

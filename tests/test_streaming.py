@@ -1,20 +1,31 @@
 """Streams end with the batch result, whatever the order, the repeats and the restarts."""
 
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from listwright import Store
+from listwright import Store, Warehouse
 from listwright.operators.endpoints import latest_imports
 from listwright.operators.subscribers import activations
 from listwright.sources.files import Path
+from listwright.sources.tables import StoredTable
 from listwright.streaming import audiences, monitoring, suppression
 from listwright.streaming.feeds import read_feed
 from tests.messy_tables import messy_tables
-from tests.support import RUN, SCHEMAS, arrow_table, bag, event, rows, warehouse
+from tests.support import (
+    RUN,
+    SCHEMAS,
+    arrow_table,
+    bag,
+    customer,
+    event,
+    rows,
+    warehouse,
+    write_tables,
+)
 
 TABLES = messy_tables(seed=6)
 EVENTS = list({row["event_id"]: row for row in TABLES["mail_events"]}.values())
@@ -52,12 +63,6 @@ def run_stream(spark, tmp_path, monkeypatch):
     return run
 
 
-@pytest.fixture(params=["rewritten", "deferred"])
-def either_way_of_merging(request, monkeypatch):
-    if request.param == "deferred":
-        monkeypatch.setattr("listwright.sources.tables.REWRITE_BYTES", 0)
-
-
 def destinations(records, kind):
     of_kind = (row["destination"] for row in records if row["event_type"] == kind)
     return {address.lower() for address in of_kind if address is not None}
@@ -70,7 +75,7 @@ def recent_hard_bounces():
 
 def test_lists_gain_each_new_address_once(store, run_stream):
     before = {name: rows(table.read()) for name, table in store.lists.items()}
-    run_stream("mail_events", suppression.grow_lists, store, RUN.rules)
+    run_stream("mail_events", suppression.grow_lists, store, RUN)
     assert {name: rows(table.read()) for name, table in store.lists.items()} == {
         "unsubscribed": before["unsubscribed"] | bag(*destinations(EVENTS, "unsubscribe")),
         "hard_bounced": before["hard_bounced"] | bag(*recent_hard_bounces()),
@@ -78,7 +83,7 @@ def test_lists_gain_each_new_address_once(store, run_stream):
     }
 
 
-def test_bounces_are_flagged_on_the_stored_rows(store, run_stream, either_way_of_merging):
+def test_bounces_are_flagged_on_the_stored_rows(store, run_stream):
     run_stream("mail_events", suppression.flag_bounces, store, RUN.rules)
     bounced = recent_hard_bounces()
     expected = ((r["email"], r["email"] in bounced or r["hard_bounce"]) for r in TABLES["segments"])
@@ -93,7 +98,7 @@ def test_subscribers_are_announced_once(spark, store, run_stream):
     assert rows(audiences.newcomers(store).read()) == rows(activations(tables, RUN))
 
 
-def test_the_latest_import_wins_whenever_it_arrives(store, run_stream, either_way_of_merging):
+def test_the_latest_import_wins_whenever_it_arrives(store, run_stream):
     run_stream("endpoints", audiences.track_endpoints, store)
     expected = latest_imports(store.endpoints.read())
     assert rows(audiences.current_endpoints(store).read()) == rows(expected)
@@ -135,3 +140,64 @@ def test_alerts_equal_a_search_through_all_pairs(store, run_stream):
     }
     raised = monitoring.alerts(store).read()
     assert rows(raised, "event_id", "email", "bounced_at") == bag(*expected)
+
+
+def test_a_small_batch_reads_only_its_own_parts(spark, tmp_path, monkeypatch):
+    moments = [RUN.at - dt.timedelta(days=2 * number) for number in range(40)]
+    kinds = ("hardbounce", "unsubscribe")
+    people = [customer(n, activated_at=dt.datetime(2019 + n % 5, 1, 1)) for n in range(40)]
+    records = {
+        "mail_events": [event(n, kinds[n % 2], f"{n // 2}@x", at) for n, at in enumerate(moments)],
+        "endpoints": [{"app_id": "a", "address": str(n), "imported_at": RUN.at} for n in range(40)],
+        "subscription_headers": [person["subscription_headers"][0] for person in people],
+    }
+    tables = warehouse(spark, *people, segments=[{"email": f"{n}@x"} for n in range(40)])
+    store = Store(spark, tmp_path / "store", tables)
+    streams = [
+        ("mail_events", suppression.grow_lists, store, RUN),
+        ("mail_events", suppression.flag_bounces, store, RUN.rules),
+        ("mail_events", monitoring.count_hourly, store),
+        ("mail_events", monitoring.alert_on_late_mail, store),
+        ("endpoints", audiences.track_endpoints, store),
+        ("subscription_headers", audiences.announce_subscribers, tables, store, RUN),
+    ]
+
+    def deliver(n_rows):
+        for name, lot in records.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, lot[:n_rows]), tmp_path / name / f"{n_rows}.parquet")
+        for name, start, *inputs in streams:
+            feed = read_feed(spark, str(tmp_path / name), SCHEMAS[name])
+            start(feed, *inputs, str(tmp_path / start.__name__)).awaitTermination()
+
+    def watched(table, parts=None):
+        found = read(table, parts)
+        parts_read[table.path] |= {file.split("/")[-2] for file in found.inputFiles()}
+        return found
+
+    deliver(40)
+    read, parts_read = StoredTable.read, defaultdict(set)
+    monkeypatch.setattr(StoredTable, "read", watched)
+    deliver(1)
+    n_read = {path.rpartition("/")[2]: len(parts) for path, parts in parts_read.items() if parts}
+    assert n_read == {
+        "hard_bounced": 1,
+        "segments": 1,
+        "hourly_events_counted": 1,
+        "mailed_after_unsubscribe": 2,
+        "mailed_after_unsubscribe_evidence": 2,
+        "current_endpoints": 1,
+        "recipients_by_contract": 1,
+        "mailboxes_by_partner": 1,
+        "newcomers": 1,
+    }
+
+
+def test_the_recipient_index_is_built_once_for_each_load(spark, tmp_path):
+    tables = Warehouse.from_folder(spark, write_tables(tmp_path, customer(1)))
+    store = Store(spark, tmp_path / "store")
+    for _ in range(2):
+        _, mailboxes = audiences.recipient_index(tables, store, RUN)
+    assert mailboxes.latest().number == 1
+    write_tables(tmp_path, customer(1, "moved@x"))
+    assert rows(audiences.recipient_index(tables, store, RUN)[1].read()) == bag((1, "moved@x"))

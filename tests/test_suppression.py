@@ -2,11 +2,12 @@
 
 import datetime as dt
 
-from listwright.config import Rules
+from listwright.config import Rules, Safeguards
 from listwright.operators import suppression
 from listwright.operators.joins import unseen
 from listwright.plans.lists import ListGrowth, grow_lists
 from listwright.plans.store import Store
+from listwright.queries.suppression import soft_bounce_escalation
 from tests.support import RUN, addresses, bag, event, files_under, listed, rows, table, warehouse
 
 
@@ -49,4 +50,29 @@ def test_missing_lists_are_created_even_with_nothing_to_add(spark, tmp_path):
     store = Store(spark, tmp_path)
     grow_lists(store, suppression.candidates(warehouse(spark), RUN.rules))
     for created in store.lists.values():
-        assert spark.read.parquet(created.latest().path).columns == ["email"]
+        assert created.exists() and created.read().columns == ["email"]
+
+
+def test_with_the_safeguard_no_spelling_of_a_listed_address_is_appended(spark, tmp_path):
+    log = [event(1, "unsubscribe", to, RUN.at) for to in ("ana@x", " ana@x ", "Bo@x ", "bo@x")]
+    tables = warehouse(spark, listed("unsubscribed", "Ana@x"), mail_events=log)
+    store = Store(spark, tmp_path, tables)
+    grow_lists(store, suppression.candidates(tables, RUN.rules), Safeguards.strict())
+    assert rows(store.lists["unsubscribed"].read()) == bag("Ana@x", "bo@x")
+
+
+def test_three_bounce_days_in_fourteen_put_an_address_to_rest(spark):
+    days = {
+        "Edge@x": (1, 2, 14, 30),
+        "slow@x": (1, 2, 15),
+        "busy@x": (1, 1, 2),
+        "listed@x": (1, 2, 3),
+        "logged@x": (1, 2, 3),
+        None: (1, 2, 3),
+    }
+    log = [event(1, "softbounce", to, dt.datetime(2024, 1, d)) for to in days for d in days[to]]
+    log += [event(2, "hardbounce", "Logged@x", RUN.at), event(3, "softbounce", "busy@x", None)]
+    tables = warehouse(spark, listed("hard_bounced", "listed@x", "Edge@x", None), mail_events=log)
+    assert rows(soft_bounce_escalation(spark, tables)) == bag(
+        ("edge@x", dt.date(2024, 1, 14), dt.date(2024, 1, 30), 4)
+    )

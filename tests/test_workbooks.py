@@ -5,6 +5,9 @@ import zipfile
 
 import pytest
 
+from listwright.plans.lists import report_workbooks
+from listwright.plans.store import Store
+from listwright.sources.warehouse import declared_source
 from listwright.sources.workbooks import Workbooks
 from listwright.sources.xlsx import WorkbookProblem, column_cells
 from tests.support import bag, rows
@@ -76,14 +79,21 @@ def test_a_folder_gives_its_cells_and_reports_the_workbooks_without_any(spark, t
         "no_sheet.xlsx": workbook({"correos": inline("Correo", "no@x")}),
         "no_heading.xlsx": workbook({"Correos": inline("Mail", "Correo", "no@x")}),
         "unreadable.xlsx": b"not an archive",
+        **{f"damaged{number}.xlsx": b"not an archive" for number in range(25)},
+        "empty.xlsx": b"",
+        "_urgent.xlsx": workbook({"Correos": inline("Correo", "urgent@x")}),
         "notes.txt": b"not a workbook",
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
 
-    found = Workbooks(str(tmp_path)).read(spark)
+    found = declared_source("dnc_sheet", Workbooks(str(tmp_path))).scan(spark)
+    report = report_workbooks(Store(spark, tmp_path / "store"), found)
 
-    assert rows(found.cells, "row_no", "email") == bag((2, "A@x"), (3, "b@x"), (2, "c@x"))
-    problems = ("no_sheet", "no_heading", "unreadable")
-    assert rows(found.problems) == bag(*((f"file:{tmp_path}/{p}.xlsx", p) for p in problems))
-    assert "3 workbooks gave no addresses" in caplog.text
+    cells = found.where("sheet_name = 'Correos'")
+    assert rows(cells, "row_no", "email") == bag((2, "A@x"), (3, "b@x"), (2, "c@x"))
+    problems = {problem: problem for problem in ("no_sheet", "no_heading", "unreadable", "empty")}
+    problems |= {"_urgent": "hidden", **{f"damaged{number}": "unreadable" for number in range(25)}}
+    expected = ((f"file:{tmp_path}/{name}.xlsx", problem) for name, problem in problems.items())
+    assert rows(spark.read.parquet(report.path)) == bag(*expected)
+    assert report.n_problems == 30 and "30 workbooks gave no addresses" in caplog.text

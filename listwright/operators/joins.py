@@ -177,8 +177,9 @@ def _stable_lot(rows: DataFrame) -> Column:
     partition, since their order within it may change.
     """
     plan = rows._jdf.queryExecution().analyzed()
-    if plan.collectLeaves().size() == 1 and plan.metadataOutput().size() == 1:
-        if "row_index" in plan.metadataOutput().head().dataType().simpleString():
+    steps = set(re.findall(r"(?m)^[ :+-]*(\w+)", plan.treeString()))
+    if steps <= {"Project", "Filter", "Relation"} and plan.metadataOutput().size() == 1:
+        if "row_index" in plan.metadataOutput().head().dataType().catalogString():
             return F.xxhash64(F.spark_partition_id(), rows.metadataColumn("_metadata")["row_index"])
     values = (column(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind))
     return F.xxhash64(F.spark_partition_id(), *values)

@@ -15,6 +15,10 @@ class Path:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The path with its file system, as it must be given to anyone else."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of a folder's entries; none if the folder is missing."""
         if not self.exists():

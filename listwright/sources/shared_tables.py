@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from listwright.sources.files import Path
 from listwright.sources.scan import SchemaMismatch, conform
 from listwright.sources.tables import StoredTable
 from listwright.sources.versions import ConcurrentWrite, Version
@@ -83,7 +84,8 @@ class SharedTable(StoredTable):
             raise SchemaMismatch(f"{self.name} must have exactly the types of {self._schema}")
 
     def _point_at(self, version: Version, columns: StructType) -> None:
-        location = "'" + version.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        folder = Path(self.spark, version.path).qualified()
+        location = "'" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
         if not self.exists():
             definition = f"({columns.toDDL()}) USING parquet LOCATION {location}"
             self.spark.sql(f"CREATE TABLE {self.name} {definition}")

@@ -163,7 +163,7 @@ def _suppression_sources(dice: _Dice, n: int, blocking: float) -> dict[str, list
                 "arrived_at": at + delay,
             }
         )
-    for day in (3, 9, 16):
+    for day in (3, 9, 16, 17, 19, 22):
         bounce = {"event_type": "softbounce", "destination": "Full.Mailbox@x.example"}
         times = dict.fromkeys(("event_timestamp", "arrived_at"), dt.datetime(2024, 1, day))
         events.append({"event_id": len(events), **bounce, "app_id": "app0", **times})

@@ -9,12 +9,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # A task works on about this much text at once, or on one text if that is longer.
 _PIECE_BYTES = 1 << 20
 # Rows count for this much besides their text, which bounds the rows of a piece as well.
 _ROW_BYTES = 256
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a few pieces at a time, unless the session names a batch size.
+
+    At Spark's default of 64 MB, each Python worker keeps hundreds of megabytes for good.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * _PIECE_BYTES)
+
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of whole rows. The column must have no nulls."""

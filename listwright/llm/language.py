@@ -7,6 +7,7 @@ batch of texts is scored as a sparse matrix against it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listwright.llm.batches import byte_class, flat_bytes, folded, offsets_of, pieces, split_words
+from listwright.llm.batches import (
+    byte_class,
+    flat_bytes,
+    folded,
+    limit_batches,
+    offsets_of,
+    pieces,
+    split_words,
+)
 from listwright.llm.expressions import whole_text
 from listwright.llm.staging import store
 
@@ -30,6 +39,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _BLOCK_CHARS = 1 << 17
 # The bucket under which a language's documents are counted.
 _DOCUMENTS = -1
+# A task hands in its counts once it has them for this many languages.
+_LANGUAGES_HELD = 64
 
 
 @dataclass(frozen=True)
@@ -55,6 +66,7 @@ def fit_language_model(
     The matrix takes ``4 * 2**bucket_bits`` bytes a language. It has to fit every executor, so a
     column with more than ``max_languages`` values is refused. No rows give no languages.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", _valid_text().alias("text"))
     count = partial(_count_ngrams, max_order=max_order, bucket_bits=bucket_bits)
     partial_counts = labelled.mapInArrow(count, "lang string, bucket int, n bigint")
@@ -107,6 +119,7 @@ def _valid_text() -> Column:
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    limit_batches(spark)
     matrix = spark.sparkContext.broadcast(model.log_likelihoods)
     names, priors = np.array([*model.languages, UNDETERMINED]), model.log_priors
     max_order, bucket_bits = model.max_order, model.bucket_bits
@@ -133,21 +146,25 @@ def _guess(spark: SparkSession, model: LanguageModel) -> Column:
 def _count_ngrams(
     batches: Iterator[pa.RecordBatch], max_order: int, bucket_bits: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in batch["lang"].unique():
-            own = batch.filter(pc.equal(batch["lang"], language))
-            counts = np.zeros(1 << bucket_bits, np.int64)
-            for piece in pieces([own]):
-                for _, _, buckets in _ngram_matrix(piece["text"], max_order, bucket_bits):
-                    counts += np.bincount(buckets, minlength=len(counts))
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch(
-                {
-                    "lang": pa.repeat(language, len(seen) + 1),
-                    "bucket": np.append(seen, _DOCUMENTS).astype(np.int32),
-                    "n": np.append(counts[seen], own.num_rows),
-                }
-            )
+    """Each language's documents and n-grams by bucket. The last counter is the documents'."""
+    held = defaultdict(lambda: np.zeros((1 << bucket_bits) + 1, np.int64))
+
+    def handed_in() -> Iterator[pa.RecordBatch]:
+        while held:
+            language, counts = held.popitem()
+            seen = np.append(np.flatnonzero(counts[:-1]), _DOCUMENTS).astype(np.int32)
+            names = pa.repeat(language, len(seen))
+            yield pa.record_batch({"lang": names, "bucket": seen, "n": counts[seen]})
+
+    for piece in pieces(batches):
+        for language in piece["lang"].unique():
+            texts, counts = piece["text"].filter(pc.equal(piece["lang"], language)), held[language]
+            counts[_DOCUMENTS] += len(texts)
+            for _, _, buckets in _ngram_matrix(texts, max_order, bucket_bits):
+                np.add.at(counts, buckets, 1)
+            if len(held) >= _LANGUAGES_HELD:
+                yield from handed_in()
+    yield from handed_in()
 
 
 def _ngram_matrix(

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listwright.llm.batches import pieces
+from listwright.llm.batches import limit_batches, pieces
 from listwright.llm.expressions import row_key, whole_text
 
 # The pre-tokens of byte-level BPE vocabularies.
@@ -49,6 +49,7 @@ class Tokenizer:
 
     def shipped(self, spark: SparkSession) -> Callable[[], Callable[[str], list[tuple[int, int]]]]:
         """What a task calls to get the function from a text to its segments' sizes and counts."""
+        limit_batches(spark)
         path = Path(os.environ.get("TOKENIZER_DIR", ""), self.ranks_file)
         vocabulary = spark.sparkContext.broadcast(path.read_bytes())
         segment_chars = self.segment_chars
@@ -188,6 +189,7 @@ def substitutions(docs: DataFrame, replacements: dict[str, str]) -> DataFrame:
             with_edits = piece.append_column("edits", pa.array(edits, pa.list_(edit)))
             yield with_edits.filter(list(map(bool, edits)))
 
+    limit_batches(docs.sparkSession)
     rows = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     return rows.mapInArrow(find, _schema(rows, _EDITS))
 

@@ -20,7 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listwright.llm.batches import byte_class, folded, hashes, owners, pieces, split_words
+from listwright.llm.batches import (
+    byte_class,
+    folded,
+    hashes,
+    limit_batches,
+    owners,
+    pieces,
+    split_words,
+)
 from listwright.llm.expressions import whole_text
 from listwright.llm.staging import store
 from listwright.sources.scratch import scratch_scope
@@ -108,6 +116,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
+    limit_batches(docs.sparkSession)
     return docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
 
 

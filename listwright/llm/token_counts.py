@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -174,10 +175,11 @@ def recount_edited(
 def substitutions(docs: DataFrame, replacements: dict[str, str]) -> DataFrame:
     """The ``doc_id``, ``text`` and ``edits`` of the documents in which any of the patterns occurs.
 
-    Matches are leftmost and do not overlap, and each gives way to its pattern's literal text.
+    Patterns are those of ``re``. Matches are leftmost and do not overlap, and each gives way to its
+    pattern's literal text.
     """
     texts = {f"pattern_{place}": text for place, text in enumerate(replacements.values())}
-    any_pattern = regex.compile("|".join(f"(?P<{n}>{p})" for n, p in zip(texts, replacements)))
+    any_pattern = re.compile("|".join(f"(?P<{n}>{p})" for n, p in zip(texts, replacements)))
     edit = pa.struct({"start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

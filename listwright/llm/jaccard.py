@@ -17,7 +17,7 @@ bucket's main group meet the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -158,27 +158,8 @@ def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     Near copies share many keys, so of the keys with the same members only one is kept.
     """
-    texts = nodes.select("node", "text")
-    index = store(
-        texts.mapInArrow(
-            partial(_index, similarity=similarity), "node bigint, bucket bigint, home boolean"
-        )
-    )
-    listed = with_group_totals(index, ["bucket"], n_listed=F.count_if("home"))
-    priced = listed.withColumn("cost", F.col("n_listed") - F.col("home").cast("int")).where("cost > 0")
-    costs = priced.groupBy("node").agg(F.collect_list(F.struct("bucket", "cost")).alias("costs"))
-    probes = store(
-        texts.join(costs, "node", "left").mapInArrow(
-            partial(_probe, similarity=similarity), "node bigint, bucket bigint, longer boolean"
-        )
-    )
-    neighbours = texts.mapInArrow(
-        partial(_index_neighbours, similarity=similarity), "node bigint, bucket bigint"
-    )
-    asked_for = store(screened(neighbours, probes.where("longer"), "bucket"))
-    entries = index.where("home").drop("home").union(asked_for).withColumn("probes", F.lit(False))
-    postings = entries.union(probes.select("node", "bucket", F.lit(True)))
-
+    entries, probes = _index_and_probes(nodes.select("node", "text"), similarity)
+    postings = entries.withColumn("probes", F.lit(False)).union(probes.select("*", F.lit(True)))
     summaries = postings.groupBy("bucket").agg(
         (F.bool_or("probes") & ~F.bool_and("probes")).alias("is_met"),
         F.min("node").alias("hub"),
@@ -191,6 +172,36 @@ def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return members.join(nodes.select("node", "n_shingles"), "node")
 
 
+def _index_and_probes(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The (``node``, ``bucket``) of the index's entries, and of the probes that the texts choose.
+
+    Choices rest on the true lengths of the lists. Neighbourhoods have a key for every shingle, so
+    only those are kept and counted that some text might ask for.
+    """
+
+    def keys(rows: DataFrame, emit: Callable[..., Batches], more: str = "") -> DataFrame:
+        return rows.mapInArrow(partial(emit, similarity=similarity), f"node long, bucket long{more}")
+
+    def by_node(priced: DataFrame, name: str) -> DataFrame:
+        return priced.groupBy("node").agg(F.collect_list(F.struct("segment", "cost")).alias(name))
+
+    index = store(keys(texts, _index, ", home boolean"))
+    listed = with_group_totals(index, ["bucket"], n_listed=F.count_if("home"))
+    others = listed.selectExpr("node", "bucket AS segment", "n_listed - int(home) AS cost")
+    priced = store(texts.join(by_node(others.where("cost > 0"), "costs"), "node", "left"))
+
+    options = store(keys(priced, _wider_options, ", segment long"))
+    for_longer = options.where(F.col("bucket") == F.bitwise_not("segment"))
+    neighbours = store(screened(keys(texts, _index_neighbours), for_longer, "bucket"))
+    entries = index.where("home").drop("home").union(neighbours)
+
+    lengths = screened(entries, options, "bucket").groupBy("bucket").count()
+    met = options.select("segment", "bucket").distinct().join(lengths, "bucket")
+    near = store(met.groupBy("segment").agg(F.sum("count").alias("cost")))
+    near_costs = by_node(lookup(for_longer, near, "segment", "inner"), "near_costs")
+    return entries, store(keys(priced.join(near_costs, "node", "left"), _probe))
+
+
 def _in_blocks(members: DataFrame, label: Column, block_shingles: int) -> DataFrame:
     """Members with their node's ``block``. Nodes with one least label share as few as will do."""
     weight = F.min("n_shingles") + _TEXT_WEIGHT
@@ -292,19 +303,34 @@ def _index_neighbours(batches: Batches, similarity: Similarity) -> Batches:
         yield pa.record_batch({"node": nodes[places], "bucket": ~shorter})
 
 
+def _wider_options(batches: Batches, similarity: Similarity) -> Batches:
+    """The keys that each ``segment`` worth widening would add."""
+    for piece, segments, nodes, _ in _segmented(batches, similarity):
+        chosen = segments.worth_widening(_costs(segments, piece["costs"]))
+        places, keys = _wider_keys(segments, chosen)
+        own = segments.signatures[places]
+        yield pa.record_batch({"node": nodes[places], "bucket": keys, "segment": own})
+
+
 def _probe(batches: Batches, similarity: Similarity) -> Batches:
-    """The keys under which each text looks for equal, shorter and ``longer`` segments."""
+    """The keys of each text's cheapest allocation, less its own segments that nobody else has."""
     for piece, segments, nodes, _ in _segmented(batches, similarity):
-        priced = piece["costs"].flatten()
-        known = pc.index_in(segments.signatures, priced.field("bucket"))
-        costs = priced.field("cost").take(known).fill_null(0).to_numpy()
-        allocation = segments.allocate(costs)
-        equal, widened = (allocation > 0) & (costs > 0), allocation == 2
-        places, shorter = segments.deletions(widened)
-        for chosen, keys, longer in (
-            (equal, segments.signatures[equal], False),
-            (places, shorter, False),
-            (widened, ~segments.signatures[widened], True),
-        ):
-            flags = np.full(len(keys), longer)
-            yield pa.record_batch({"node": nodes[chosen], "bucket": keys, "longer": flags})
+        costs = _costs(segments, piece["costs"])
+        allocation = segments.allocate(costs, _costs(segments, piece["near_costs"]))
+        equal = (allocation > 0) & (costs > 0)
+        places, keys = _wider_keys(segments, allocation == 2)
+        yield pa.record_batch({"node": nodes[equal], "bucket": segments.signatures[equal]})
+        yield pa.record_batch({"node": nodes[places], "bucket": keys})
+
+
+def _wider_keys(segments: Segments, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen segments' places, with the keys of all that is a shingle shorter or longer."""
+    places, shorter = segments.deletions(chosen)
+    longer = ~segments.signatures[chosen]
+    return np.append(places, np.flatnonzero(chosen)), np.append(shorter, longer)
+
+
+def _costs(segments: Segments, lists: pa.ListArray) -> np.ndarray:
+    priced = lists.flatten()
+    known = pc.index_in(segments.signatures, priced.field("segment"))
+    return priced.field("cost").take(known).fill_null(0).to_numpy()

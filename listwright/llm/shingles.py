@@ -105,19 +105,23 @@ class Segments:
         places = self.places[wanted]
         return places, self.signatures[places] - self.shingles[wanted]
 
-    def allocate(self, costs: np.ndarray) -> np.ndarray:
+    def worth_widening(self, costs: np.ndarray) -> np.ndarray:
+        """The segments whose second step, if it met nobody, would spare their view a dearer first."""
+        views = owners(self.counts)
+        in_order = costs[np.lexsort([costs, views])]
+        dearest = in_order[offsets_of(self.counts)[:-1] + self.probe_distance]
+        return costs + self.lengths + 1 < dearest[views]
+
+    def allocate(self, costs: np.ndarray, near_costs: np.ndarray | int = 0) -> np.ndarray:
         """For each segment: 0 to skip it, 1 to look for equal ones, 2 for those one shingle away.
 
         If a view's values add up to more than its distance to a partner, the two differ by less
         than the value in some segment, so the partner is found. The cheapest steps are taken
-        first. The first step costs the segment's list in the index. The second costs a key for
-        each shingle, and is taken to meet a long list where the segment is all but empty.
+        first. The first step costs the segment's list in the index. The second adds a key for each
+        shingle and twice the lists one shingle away, which have to be built as well as read.
         """
-        views = owners(self.counts)
-        longest = np.zeros(len(self.counts), np.int64)
-        np.maximum.at(longest, views, costs)
-        widening = costs + self.lengths + 1 + np.where(self.lengths <= 1, longest[views], 0)
-        steps = np.lexsort([np.append(costs, widening), np.tile(views, 2)])
+        widening = costs + self.lengths + 1 + 2 * near_costs
+        steps = np.lexsort([np.append(costs, widening), np.tile(owners(self.counts), 2)])
         taken = steps[ranges(2 * offsets_of(self.counts)[:-1], self.probe_distance + 1)]
         return np.bincount(taken, minlength=len(steps)).reshape(2, -1).sum(axis=0)
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listwright.llm.batches import offsets_of, owners, pieces
+from listwright.llm.batches import limit_batches, offsets_of, pieces
 from listwright.llm.expressions import row_key, whole_text
 from listwright.llm.heavy_hitters import with_group_totals
 from listwright.llm.shingles import Segments, Similarity, linked_pairs
@@ -74,6 +74,7 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, with its group's ``first`` key and size."""
     spark = docs.sparkSession
+    limit_batches(spark)
     digest = F.unhex(F.sha2(whole_text(), 256))
     texts = docs.select(row_key().alias("key"), digest.alias("digest"), whole_text().alias("text"))
     sets = store_result(spark, lambda: _screen_sets(texts, similarity))

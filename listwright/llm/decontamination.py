@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from listwright.llm.expressions import let, row_key, whole_text
 from listwright.llm.phrase_index import PhraseIndex, word_count, words
-from listwright.llm.sparse_joins import attach
 from listwright.llm.staging import store
 from listwright.operators.joins import lookup
+from listwright.operators.sparse_joins import attach
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -31,10 +31,10 @@ from listwright.llm.batches import limit_batches, offsets_of, pieces
 from listwright.llm.expressions import row_key, whole_text
 from listwright.llm.heavy_hitters import with_group_totals
 from listwright.llm.shingles import Segments, Similarity, linked_pairs
-from listwright.llm.sparse_joins import screened, split_join
 from listwright.llm.staging import store, store_result
 from listwright.operators.graphs import connected_components
 from listwright.operators.joins import lookup
+from listwright.operators.sparse_joins import screened, split_join
 
 # A block holds about this many shingles, unless one text alone has more.
 BLOCK_SHINGLES = 100_000
@@ -123,9 +123,11 @@ def _link_texts(
 ) -> DataFrame:
     """The ``class`` of each ``digest`` that may have a partner. Copies take part only once."""
     spark = texts.sparkSession
-    wanted = store(sets.where("suspect").groupBy("digest", "n_shingles").agg(F.min("key").alias("key")))
-    distinct = screened(texts.drop("digest"), wanted, "key").dropDuplicates(["key"]).join(wanted, "key")
-    nodes = store(distinct.drop("key").withColumn("node", F.monotonically_increasing_id()))
+    copies = sets.where("suspect").groupBy("digest", "n_shingles")
+    wanted = store(copies.agg(F.min("key").alias("key")))
+    fetched = screened(texts.drop("digest"), wanted, "key").dropDuplicates(["key"])
+    distinct = fetched.join(wanted, "key").drop("key")
+    nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
     members = store_result(spark, lambda: _buckets(nodes, similarity))
 
     def verified(placed: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -181,7 +183,8 @@ def _index_and_probes(texts: DataFrame, similarity: Similarity) -> tuple[DataFra
     """
 
     def keys(rows: DataFrame, emit: Callable[..., Batches], more: str = "") -> DataFrame:
-        return rows.mapInArrow(partial(emit, similarity=similarity), f"node long, bucket long{more}")
+        schema = f"node long, bucket long{more}"
+        return rows.mapInArrow(partial(emit, similarity=similarity), schema)
 
     def by_node(priced: DataFrame, name: str) -> DataFrame:
         return priced.groupBy("node").agg(F.collect_list(F.struct("segment", "cost")).alias(name))
@@ -245,7 +248,7 @@ def _unsettled_meetings(placed: DataFrame) -> DataFrame:
 def _verify(
     nodes: DataFrame, placed: DataFrame, meetings: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Links that span the groups within each tile: two blocks' texts from the buckets they share."""
+    """Links that span the groups in each tile: two blocks' texts from the buckets they share."""
 
     def span(tile: pa.Table) -> pa.Table:
         linked = linked_pairs(tile["text"].combine_chunks(), similarity)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from listwright.llm.boosting import Split, fit_trees, logistic, margin_sql, margins, platt_scaling
 from listwright.llm.expressions import let, row_key, whole_text
 from listwright.llm.pii_candidates import KINDS, candidates, features
-from listwright.llm.sparse_joins import attach
 from listwright.llm.staging import store
+from listwright.operators.sparse_joins import attach
 
 
 @dataclass(frozen=True)

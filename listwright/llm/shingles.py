@@ -97,7 +97,8 @@ class Segments:
         np.add.at(signatures, places, shingles)
         lengths = np.bincount(places, minlength=len(signatures))
         views = rows, home, counts, any_distance, probe_distance
-        return cls(sizes, *views, signatures.view(np.int64), lengths, shingles.view(np.int64), places)
+        signatures, shingles = signatures.view(np.int64), shingles.view(np.int64)
+        return cls(sizes, *views, signatures, lengths, shingles, places)
 
     def deletions(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each shingle of the chosen segments, its segment and the signature without it."""
@@ -106,7 +107,7 @@ class Segments:
         return places, self.signatures[places] - self.shingles[wanted]
 
     def worth_widening(self, costs: np.ndarray) -> np.ndarray:
-        """The segments whose second step, if it met nobody, would spare their view a dearer first."""
+        """The segments whose second step, if it met nobody, would spare a dearer first step."""
         views = owners(self.counts)
         in_order = costs[np.lexsort([costs, views])]
         dearest = in_order[offsets_of(self.counts)[:-1] + self.probe_distance]
@@ -137,7 +138,8 @@ def linked_pairs(texts: pa.Array, similarity: Similarity) -> np.ndarray:
     sizes = np.bincount(rows, minlength=len(texts))
 
     is_shared = np.bincount(shingles) > 1
-    rows, columns = rows[is_shared[shingles]], np.cumsum(is_shared)[shingles[is_shared[shingles]]] - 1
+    kept = is_shared[shingles]
+    rows, columns = rows[kept], np.cumsum(is_shared)[shingles[kept]] - 1
     overlaps = np.zeros((len(texts), len(texts)), np.int64)
     for first in range(0, is_shared.sum(), _COLUMNS_AT_ONCE):
         inside = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE]))

@@ -261,8 +261,12 @@ def _verify(
 
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
     sides = F.explode(F.array_distinct(F.array("block", "other"))).alias("block")
-    seats = store(meetings.select("bucket", tile, sides))
-    guests = store(placed.join(seats, ["bucket", "block"]).select("tile", "node").distinct())
+    # Buckets are gathered first, so that a text joins a tile once and not once for each of them.
+    buckets = F.collect_set("bucket")
+    seats = meetings.select("bucket", tile, sides).groupBy("tile", "block")
+    holders = placed.groupBy("block", "node").agg(buckets.alias("held"))
+    offered = holders.join(store(seats.agg(buckets.alias("shared"))), "block")
+    guests = store(offered.where(F.arrays_overlap("held", "shared")).select("tile", "node"))
     tiles = lookup(guests, nodes.select("node", "text"), "node", "inner").groupBy("tile")
     return tiles.applyInArrow(span, "source bigint, target bigint")
 

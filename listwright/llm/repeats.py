@@ -12,7 +12,8 @@ in three ways, none of which can lose a repeat:
 1. The *anchor* of a window is its half-length substring of least hash, so equal windows have equal
    anchors. Consecutive windows with one anchor form a *stretch*. If the anchor occurs only once,
    none of them repeats.
-2. Identical stretches are counted and ranked only once.
+2. Identical stretches are counted and ranked only once. Those that follow one another, as in a
+   text that goes round in a loop, are one row from the start.
 3. Only every ``length / 8``-th suffix is ranked, on a grid that runs through the anchor. Equal
    windows meet their grids in the same place. The last pass adds a window's bytes before and after
    its whole blocks to their rank.
@@ -96,7 +97,8 @@ def _repeated_windows(texts: DataFrame, grid: _Grid) -> DataFrame:
         start, end = F.col("start") + first, F.col("start") + last + grid.length
         return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end")).alias("cover")
 
-    wholly = stretches.where("copies > 1").select("key", cover(F.lit(0), F.col("windows") - 1))
+    last = F.col("windows") * F.col("laps") - 1
+    wholly = stretches.where("copies > 1").select("key", cover(F.lit(0), last))
     in_part = _tied_windows(contested, tied, grid).join(contested, "stretch")
     covers = wholly.union(in_part.select("key", cover(F.col("first"), F.col("last"))))
     return covers.groupBy("key").agg(F.sort_array(F.collect_set("cover")).alias("covers"))
@@ -106,10 +108,10 @@ def _counted_stretches(texts: DataFrame, grid: _Grid) -> DataFrame:
     """The stretches whose anchor recurs, and their ``copies``. One copy keeps the ``bytes``."""
 
     def recurring() -> DataFrame:
-        fields = StructType.fromDDL("anchor bigint, start int, windows int, phase int")
+        fields = StructType.fromDDL("anchor bigint, start int, windows int, phase int, laps int")
         schema = StructType([texts.schema["key"], *fields])
         anchors = store(texts.mapInArrow(partial(_anchors, grid=grid), schema))
-        shared = with_group_totals(anchors, ["anchor"], n=F.count("*")).where("n > 1")
+        shared = with_group_totals(anchors, ["anchor"], n=F.sum("laps")).where("n > 1")
         return shared.groupBy("key").agg(F.collect_set(F.struct(*fields.names)).alias("stretches"))
 
     wanted = store_result(texts.sparkSession, recurring)
@@ -122,7 +124,7 @@ def _counted_stretches(texts: DataFrame, grid: _Grid) -> DataFrame:
         .withColumns({"bytes": content, "stretch": F.monotonically_increasing_id()})
         .drop("text")
     )
-    counted = with_group_totals(stretches, ["bytes"], copies=F.count("*"), lead=F.min("stretch"))
+    counted = with_group_totals(stretches, ["bytes"], copies=F.sum("laps"), lead=F.min("stretch"))
     return counted.withColumn("bytes", F.expr("IF(stretch = lead, bytes, NULL)")).drop("lead")
 
 
@@ -210,7 +212,7 @@ def _stretch_of_position() -> Column:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], grid: _Grid) -> Iterator[pa.RecordBatch]:
-    """The stretches of all texts: anchor, first window, number of windows and offset of the grid."""
+    """The stretches of all texts: anchor, first window, windows, offset of the grid and laps."""
     gram = max(grid.length // 2, 1)
     reach = _WINDOWS_AT_ONCE + grid.length
     powers, inverses = (
@@ -230,15 +232,36 @@ def _anchors(batches: Iterator[pa.RecordBatch], grid: _Grid) -> Iterator[pa.Reco
             edges = np.concatenate([offsets, offsets - grid.length + 1]) - first
             begins[edges[(edges >= 0) & (edges < len(begins))]] = True
             starts = np.flatnonzero(begins)
+            windows = np.diff(starts, append=len(chosen))
             rows = np.searchsorted(offsets, first + starts, "right") - 1
+            inside = first + starts + grid.length <= offsets[rows + 1]
+            starts, windows, rows = starts[inside], windows[inside], rows[inside]
+            anchors = codes[chosen[starts]].view(np.int64)
+            laps = _laps(part, starts, np.column_stack([windows, rows, anchors]), grid.length)
             stretches = {
                 "key": piece["key"].take(rows),
-                "anchor": codes[chosen[starts]].view(np.int64),
+                "anchor": anchors,
                 "start": (first + starts - offsets[rows]).astype(np.int32),
-                "windows": np.diff(starts, append=len(chosen)).astype(np.int32),
+                "windows": windows.astype(np.int32),
                 "phase": ((chosen[starts] - starts) % grid.block).astype(np.int32),
+                "laps": laps,
             }
-            yield pa.record_batch(stretches).filter(first + starts + grid.length <= offsets[rows + 1])
+            yield pa.record_batch(stretches).filter(laps > 0)
+
+
+def _laps(data: np.ndarray, starts: np.ndarray, traits: np.ndarray, length: int) -> np.ndarray:
+    """For the first of each run of identical stretches how many they are, and 0 for the others.
+
+    Neighbours with the same windows, text and anchor are identical if their bytes are periodic.
+    """
+    laps = np.ones(len(starts), np.int32)
+    alike = (traits[1:] == traits[:-1]).all(axis=1)
+    for first, last in np.flatnonzero(np.diff(alike, prepend=False, append=False)).reshape(-1, 2):
+        period = starts[first + 1] - starts[first]
+        run = data[starts[first] : starts[last] + period + length - 1]
+        if np.array_equal(run[:-period], run[period:]):
+            laps[first], laps[first + 1 : last + 1] = last + 1 - first, 0
+    return laps
 
 
 def _runs_of_windows(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int]]:

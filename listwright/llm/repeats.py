@@ -13,7 +13,7 @@ in three ways, none of which can lose a repeat:
    anchors. Consecutive windows with one anchor form a *stretch*. If the anchor occurs only once,
    none of them repeats.
 2. Identical stretches are counted and ranked only once. Those that follow one another, as in a
-   text that goes round in a loop, are one row from the start.
+   text that keeps saying one thing, are one row from the start.
 3. Only every ``length / 8``-th suffix is ranked, on a grid that runs through the anchor. Equal
    windows meet their grids in the same place. The last pass adds a window's bytes before and after
    its whole blocks to their rank.
@@ -33,11 +33,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listwright.llm.batches import flat_bytes, pieces
+from listwright.llm.batches import flat_bytes, limit_batches, pieces
 from listwright.llm.expressions import row_key, whole_text
 from listwright.llm.heavy_hitters import with_group_totals
-from listwright.llm.sparse_joins import screened, split_join
 from listwright.llm.staging import store, store_result
+from listwright.operators.sparse_joins import screened, split_join
 
 # A position is a stretch's number times this, plus the number of one of its blocks.
 _BLOCKS_PER_STRETCH = 32
@@ -73,6 +73,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     if length < 1:
         raise ValueError("length must be positive")
+    limit_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
     found = store_result(docs.sparkSession, lambda: _repeated_windows(texts, _Grid(length)))
 
@@ -95,7 +96,7 @@ def _repeated_windows(texts: DataFrame, grid: _Grid) -> DataFrame:
 
     def cover(first: Column, last: Column) -> Column:
         start, end = F.col("start") + first, F.col("start") + last + grid.length
-        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end")).alias("cover")
+        return F.struct(start.alias("start"), end.alias("end")).alias("cover")
 
     last = F.col("windows") * F.col("laps") - 1
     wholly = stretches.where("copies > 1").select("key", cover(F.lit(0), last))
@@ -175,7 +176,8 @@ def _rank(rows: DataFrame) -> DataFrame:
 def _tied_windows(stretches: DataFrame, tied: DataFrame, grid: _Grid) -> DataFrame:
     """For each tied position, the ``first`` and ``last`` repeated window that leads into it.
 
-    Those windows start less than a block apart, so what they cover has no gap.
+    A window *leads* by the bytes that it has before its *core* of whole blocks. The windows of one
+    core start less than a block apart, so what they cover has no gap.
     """
     core_bytes = grid.depth * grid.block
     block = (F.col("position") % _BLOCKS_PER_STRETCH).cast("int")
@@ -186,7 +188,8 @@ def _tied_windows(stretches: DataFrame, tied: DataFrame, grid: _Grid) -> DataFra
         tied.withColumn("stretch", _stretch_of_position())
         .join(stretches, "stretch")
         .where(fewest <= most)
-        .select("position", "rank", "stretch", "bytes", core.alias("core"), F.sequence(fewest, most).alias("leads"))
+        .withColumns({"core": core, "leads": F.sequence(fewest, most)})
+        .select("position", "rank", "stretch", "bytes", "core", "leads")
     )
     core, lead = F.col("core"), F.col("lead")
     ends = F.concat(
@@ -203,8 +206,9 @@ def _tied_windows(stretches: DataFrame, tied: DataFrame, grid: _Grid) -> DataFra
         .agg(F.collect_list("lead").alias("unique"))
     )
     repeated = F.array_except("leads", F.coalesce("unique", F.array()))
-    bounds = (core - F.array_max(repeated)).alias("first"), (core - F.array_min(repeated)).alias("last")
-    return cores.join(unique, "position", "left").select("stretch", *bounds).dropna()
+    bounds = {"first": core - F.array_max(repeated), "last": core - F.array_min(repeated)}
+    judged = cores.join(unique, "position", "left").withColumns(bounds)
+    return judged.select("stretch", *bounds).dropna()
 
 
 def _stretch_of_position() -> Column:
@@ -265,7 +269,7 @@ def _laps(data: np.ndarray, starts: np.ndarray, traits: np.ndarray, length: int)
 
 
 def _runs_of_windows(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
-    """Bounded runs of window starts that end with a text where they can, to keep stretches whole."""
+    """Bounded runs of window starts. They end with a text if they can, to keep stretches whole."""
     first, total = 0, offsets[-1] - length + 1
     while first < total:
         limit = first + _WINDOWS_AT_ONCE

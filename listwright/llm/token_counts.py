@@ -142,12 +142,14 @@ def recount_edited(
     A row has the ``old_key``, the new ``text``, ``n_edits``, ``n_chars_encoded``, and the columns
     of ``count_tokens`` for the new text, so it can serve as ``trees`` for the next edits.
     """
-    load = tokenizer.shipped(edited.sparkSession)
+    load, segment_chars = tokenizer.shipped(edited.sparkSession), tokenizer.segment_chars
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = load()
         for piece in pieces(batches):
             rows = piece.select(["text", "edits", "chars", "tokens"]).to_pylist()
+            for row in rows:
+                row["edits"] = _joined_edits(row["text"], row["edits"], segment_chars)
             texts, grown, encoded = zip(*(_apply_edits(measure, **row) for row in rows))
             yield pa.record_batch(
                 {
@@ -206,10 +208,31 @@ def _segments(text: str, least_chars: int) -> Iterator[str]:
         yield text[start:]
 
 
+def _joined_edits(text: str, edits: list[dict], within: int) -> Iterator[tuple[int, int, str]]:
+    """Start, end and replacement of the edits, from last to first and cut to fit.
+
+    Edits less than ``within`` characters apart become one, so their leaf is encoded only once.
+    """
+    limit, stop, parts = len(text), len(text), []
+    for edit in reversed(sorted(edits, key=lambda edit: (edit["start"], edit["end"]))):
+        start = max(min(edit["start"], limit), 0)
+        end = max(min(edit["end"], limit), start)
+        if parts and limit - end < within:
+            parts.append(text[end:limit])
+        else:
+            if parts:
+                yield limit, stop, "".join(reversed(parts))
+            stop, parts = end, []
+        parts.append(edit["replacement"] or "")
+        limit = start
+    if parts:
+        yield limit, stop, "".join(reversed(parts))
+
+
 def _apply_edits(
     measure: Callable[[str], list[tuple[int, int]]],
     text: str,
-    edits: list[dict],
+    edits: Iterator[tuple[int, int, str]],
     chars: list[int] | None,
     tokens: list[int] | None,
 ) -> tuple[str, SegmentTree, int]:
@@ -222,11 +245,8 @@ def _apply_edits(
     encoded = 0 if chars else len(text)
     # The current text is text[:limit] followed by the characters of the reversed tail.
     limit, tail = len(text), []
-    for edit in reversed(sorted(edits, key=lambda edit: (edit["start"], edit["end"]))):
-        start = max(min(edit["start"], limit), 0)
-        end = max(min(edit["end"], limit), start)
+    for start, end, replacement in edits:
         (first, left), (last, last_start) = tree.locate(start - 1), tree.locate(end)
-        replacement = edit["replacement"] or ""
         tail += reversed(replacement + text[end:limit])
         reach = len(replacement) + last_start + tree.chars[last] - end
         region = text[left:start] + "".join(reversed(tail[len(tail) - reach :]))

@@ -13,12 +13,14 @@ in three ways, none of which can lose a repeat:
    anchors. Consecutive windows with one anchor form a *stretch*. If the anchor occurs only once,
    none of them repeats.
 2. Identical stretches are counted and ranked only once. Those that follow one another, as in a
-   text that keeps saying one thing, are one row from the start.
+   text that keeps saying one thing, are one row from the start, and of identical texts only one is
+   cut into stretches.
 3. Only every ``length / 8``-th suffix is ranked, on a grid that runs through the anchor. Equal
    windows meet their grids in the same place. The last pass adds a window's bytes before and after
    its whole blocks to their rank.
 
-Hashes only decide what is looked at. Every removal rests on bytes that were compared.
+Equal SHA-256 digests stand for identical texts. Other hashes only decide what is looked at, and
+every other removal rests on bytes that were compared.
 """
 
 from __future__ import annotations
@@ -37,7 +39,8 @@ from listwright.llm.batches import flat_bytes, limit_batches, pieces
 from listwright.llm.expressions import row_key, whole_text
 from listwright.llm.heavy_hitters import with_group_totals
 from listwright.llm.staging import store, store_result
-from listwright.operators.sparse_joins import screened, split_join
+from listwright.operators.joins import lookup
+from listwright.operators.sparse_joins import attach, screened, split_join
 
 # A position is a stretch's number times this, plus the number of one of its blocks.
 _BLOCKS_PER_STRETCH = 32
@@ -90,7 +93,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 def _repeated_windows(texts: DataFrame, grid: _Grid) -> DataFrame:
     """Each key's ``covers``: sorted byte ranges that together are all its repeated windows."""
     spark = texts.sparkSession
-    stretches = store_result(spark, lambda: _counted_stretches(texts, grid))
+    copies = store_result(spark, lambda: _identical_texts(texts, grid))
+    spares = copies.where("spare").select("key", "spare")
+    stretches = store_result(spark, lambda: _counted_stretches(texts, spares, grid))
     contested = store_result(spark, lambda: _contested(stretches))
     tied = store_result(spark, lambda: _double_prefixes(contested, grid))
 
@@ -99,20 +104,37 @@ def _repeated_windows(texts: DataFrame, grid: _Grid) -> DataFrame:
         return F.struct(start.alias("start"), end.alias("end")).alias("cover")
 
     last = F.col("windows") * F.col("laps") - 1
-    wholly = stretches.where("copies > 1").select("key", cover(F.lit(0), last))
+    identical = stretches.where("copies > 1").unionByName(copies, allowMissingColumns=True)
+    wholly = identical.select("key", cover(F.lit(0), last))
     in_part = _tied_windows(contested, tied, grid).join(contested, "stretch")
     covers = wholly.union(in_part.select("key", cover(F.col("first"), F.col("last"))))
     return covers.groupBy("key").agg(F.sort_array(F.collect_set("cover")).alias("covers"))
 
 
-def _counted_stretches(texts: DataFrame, grid: _Grid) -> DataFrame:
+def _identical_texts(texts: DataFrame, grid: _Grid) -> DataFrame:
+    """Each text that has a window and a copy, as one stretch. All keys but one are ``spare``."""
+    windows = (F.length("text") - grid.length + 1).alias("windows")
+    digests = texts.select("key", windows, F.unhex(F.sha2("text", 256)).alias("digest"))
+    groups = with_group_totals(
+        store(digests.where("windows > 0")), ["digest"], lead=F.min("key"), n=F.count("*")
+    )
+    return groups.where("n > 1").selectExpr(
+        "key", "0 AS start", "windows", "1 AS laps", "key != lead AS spare"
+    )
+
+
+def _counted_stretches(texts: DataFrame, spares: DataFrame, grid: _Grid) -> DataFrame:
     """The stretches whose anchor recurs, and their ``copies``. One copy keeps the ``bytes``."""
 
     def recurring() -> DataFrame:
         fields = StructType.fromDDL("anchor bigint, start int, windows int, phase int, laps int")
         schema = StructType([texts.schema["key"], *fields])
-        anchors = store(texts.mapInArrow(partial(_anchors, grid=grid), schema))
-        shared = with_group_totals(anchors, ["anchor"], n=F.sum("laps")).where("n > 1")
+        distinct = attach(texts, spares, "key").where("spare IS NULL").drop("spare")
+        anchors = store(distinct.mapInArrow(partial(_anchors, grid=grid), schema))
+        counts = anchors.groupBy("anchor").agg(F.sum("laps").alias("n"))
+        again = store(counts.where("n > 1").select("anchor"))
+        likely = screened(anchors, again, "anchor")
+        shared = lookup(likely, again, "anchor", "inner", profile=anchors)
         return shared.groupBy("key").agg(F.collect_set(F.struct(*fields.names)).alias("stretches"))
 
     wanted = store_result(texts.sparkSession, recurring)
@@ -163,12 +185,23 @@ def _rank(rows: DataFrame) -> DataFrame:
     """Sort positions by their other columns, drop the unique ones, and rank the ties.
 
     Only equality matters, so a tie's rank is its least position and needs no global numbering.
+    A tie is first sorted in slices, and only the ``lead`` of each slice meets the others.
     """
-    keys = [name for name in rows.columns if name != "position"]
+    value = F.struct(*(name for name in rows.columns if name != "position")).alias("value")
+    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_slice, in_tie = Window.partitionBy("value", "slice"), Window.partitionBy("value")
 
     def ranked() -> DataFrame:
-        ties = with_group_totals(store(rows), keys, rank=F.min("position"), n=F.count("*"))
-        return ties.where("n > 1").select("position", "rank")
+        sliced = store(
+            rows.select("position", value, F.pmod(F.xxhash64("position"), n_slices).alias("slice"))
+            .withColumn("lead", F.min("position").over(in_slice))
+            .withColumn("n", F.count("*").over(in_slice))
+            .selectExpr("position", "lead", "n", "IF(position = lead, value, NULL) AS value")
+        )
+        leads = sliced.where("position = lead").select(
+            "lead", F.min("lead").over(in_tie).alias("rank"), F.sum("n").over(in_tie).alias("tied")
+        )
+        return sliced.join(leads.where("tied > 1"), "lead").select("position", "rank")
 
     return store_result(rows.sparkSession, ranked)
 

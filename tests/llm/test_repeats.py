@@ -46,6 +46,10 @@ def test_passages_at_the_threshold_and_odd_rows(spark):
         (13, "Go on. " * 90 + "Go in. " + "Go on. " * 29 + prose(4, 40) + "Go on. " * 20),
         (11, prose(3, 50) + "|" + prose(3, 50)),
         (12, prose(9006, 60_000)[65_300:65_900]),
+        # Copies too short to hold a window, and a crowd of copies that another text quotes.
+        *((n, prose(5, 60)[:199]) for n in (14, 15)),
+        *((n, prose(6, 120)) for n in (None, *range(100, 140))),
+        (16, f"<{prose(6, 120)[70:320]}>"),
         *odd_rows(),
     ]
     result = removed(spark, rows, 200)

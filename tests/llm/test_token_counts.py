@@ -37,6 +37,13 @@ def test_odd_rows_and_an_empty_table(spark, count):
     assert recount_edited(with_edits(spark, []), count_tokens(documents(spark, []))).isEmpty()
 
 
+def test_segments_add_up_around_every_kind_of_space(spark, count):
+    spaces = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e", "\u200b", "\ufeff"]
+    texts = [f"a{space} b {space}c {space} 's{space}{space}  d {space}" for space in spaces]
+    counted = count_tokens(documents(spark, list(enumerate(texts))), Tokenizer(segment_chars=1))
+    assert bag(counted.select("key.doc_id", "n_tokens")) == bag(enumerate(map(count, texts)))
+
+
 def test_generations_of_random_edits(spark, count):
     chance, tokenizer = random.Random(1), Tokenizer(segment_chars=3)
 

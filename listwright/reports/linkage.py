@@ -1,7 +1,7 @@
 """Linking the CRM's records of one person in spite of mistyped tax ids and addresses.
 
-Every comparison is a lookup by key, so no group of records is ever paired off. A rule counts only
-when it points to a single person: a wrong link would send one reader's mail to another.
+Every comparison follows a lookup by key, so no large group of records is ever paired off. A rule
+counts only when it points to a single person: a wrong link would send one reader's mail to another.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from listwright.config import Rules
 from listwright.functions.addresses import domain_of, has_two_parts, tidied, verdict, with_domain
 from listwright.operators.joins import lookup, union_all
+from listwright.operators.slips import near_anywhere, near_in_group
 from listwright.operators.sparse_joins import screened
 from listwright.reports.groups import group_partners
 from listwright.reports.typos import domain_corrections
@@ -51,7 +52,7 @@ def link_records(tables: Warehouse, rules: Rules, *, forms: bool = False) -> Dat
     """
     records = materialize(_keyed_records(tables, rules, forms))
     persons = materialize(_persons(records))
-    matched = materialize(_match_exactly(records, persons))
+    matched = _match_exactly(records, persons)
     loose = matched.where(F.col("person_id").isNull()).select(*records.columns)
     guessed = materialize(_match_loosely(loose, persons, matched))
 
@@ -68,27 +69,6 @@ def tax_key(tax_id: Column | str, rules: Rules) -> Column:
     return F.when(bare.rlike("[0-9]"), bare)
 
 
-def with_slips(rows: DataFrame, name: str) -> DataFrame:
-    """The rows, once for each ``slip`` of a key: a hash of the key with one place left open.
-
-    Two keys share a slip when they differ at most in one wrong or missing character, or in two
-    swapped neighbours.
-    """
-    key, place = F.col(name), F.col("place")
-    first, second = key.substr(place, F.lit(1)), key.substr(place + 1, F.lit(1))
-    either_order = F.concat(F.lit("~"), F.least(first, second), F.greatest(first, second))
-    slips = (
-        F.overlay(key, F.lit("?"), place, 1),
-        F.overlay(key, F.lit("?"), place, 0),
-        F.overlay(key, either_order, place, 2),
-    )
-    return (
-        rows.where(key.isNotNull())
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(key) + 1)))
-        .select(*rows.columns, F.explode(F.array(*map(F.xxhash64, slips))).alias("slip"))
-    )
-
-
 def _keyed_records(tables: Warehouse, rules: Rules, forms: bool) -> DataFrame:
     """The distinct records, with ``tax_key``, the repaired ``address`` and its ``mail_key``.
 
@@ -108,26 +88,31 @@ def _keyed_records(tables: Warehouse, rules: Rules, forms: bool) -> DataFrame:
         sources["contact_form"] = tables["typed_contacts"].select(*contact)
         sources["relation_form"] = tables["typed_relations"].select(ends).dropna()
 
+    stored = union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+    records = _with_address(stored.groupBy(*_RECORD).agg(F.min("choice").alias("choice")))
+    addresses = _with_address(stored).select("address", "domain")
+    corrections = materialize(domain_corrections(addresses.distinct().dropna()))
     address = F.col("address")
-    records = materialize(
-        union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
-        .groupBy(*_RECORD)
-        .agg(F.min("choice").alias("choice"))
-        .withColumns({"tax_key": tax_key("tax_id", rules), "address": tidied("email")})
-        .withColumn("domain", F.when(has_two_parts(address), domain_of(address)))
-    )
-    corrections = domain_corrections(records.select("address", "domain").dropna().distinct())
     # A dot typed for the @ makes the same key.
     mail_key = F.translate(address, "@", ".")
     placeholder = F.lit(rules.placeholder_address.replace("@", "."))
     return (
-        lookup(records, corrections, "domain")
+        lookup(records, corrections, "domain", profile=addresses)
+        .withColumn("tax_key", tax_key("tax_id", rules))
         .withColumn("address", F.coalesce(with_domain(address, "meant"), address))
         .withColumn("mail_key", F.nullif(mail_key, placeholder))
         .select(*_RECORD, "choice", "tax_key", "address", "mail_key")
     )
 
 
+def _with_address(rows: DataFrame) -> DataFrame:
+    """Add the tidied ``address``, and its ``domain`` if it has one."""
+    address = F.col("address")
+    # A generated column is computed once, whereas a plain one is copied into every later filter.
+    tidy = rows.withColumn("address", F.explode(F.array(tidied("email"))))
+    return tidy.withColumn("domain", F.when(has_two_parts(address), domain_of(address)))
+
+
 def _persons(records: DataFrame) -> DataFrame:
     """``partner_id``, ``tax_key`` and ``person_id`` of each partner."""
     partners = records.where(F.col("source") == "partner").select("partner_id", "tax_key")
@@ -139,20 +124,24 @@ def _persons(records: DataFrame) -> DataFrame:
         .where("contested")
     )
     sharing = lookup(mailboxes, contested, "mail_key", "left_semi").groupBy("mail_key", "tax_key")
-    near = with_slips(sharing.agg(F.min("partner_id").alias("partner_id")), "tax_key")
-    keys = partners.dropna().union(near.select("partner_id", F.concat_ws(" ", "slip", "mail_key")))
+    sharing = materialize(sharing.agg(F.min("partner_id").alias("partner_id")))
+    known = sharing.withColumnRenamed("tax_key", "known_key")
+    near = near_in_group(sharing, known, "mail_key", "tax_key").where("tax_key < known_key")
+    keys = partners.dropna().union(near.select("partner_id", "known_key"))
     groups = group_partners(partners, keys.toDF("partner_id", "key"))
     return groups.select("partner_id", "tax_key", F.col("group_id").alias("person_id"))
 
 
 def _match_exactly(records: DataFrame, persons: DataFrame) -> DataFrame:
     """Add ``person_id`` and the ``rule``'s number where the partner id or the tax key is known."""
-    by_id = persons.select("partner_id", F.col("person_id").alias("by_id"))
-    by_key = persons.groupBy("tax_key").agg(F.min("person_id").alias("by_key"))
-    found = lookup(lookup(records, by_id, "partner_id"), by_key, "tax_key", profile=records)
-    rule = F.when(F.isnotnull("by_id"), _rule("partner_id"))
-    rule = rule.when(F.isnotnull("by_key"), _rule("tax_id")).alias("rule")
-    return found.select(*records.columns, F.coalesce("by_id", "by_key").alias("person_id"), rule)
+    by_id = persons.select("partner_id", "person_id")
+    by_key = persons.groupBy("tax_key").agg(F.min("person_id").alias("person_id"))
+    has_id, is_found = F.isnotnull("partner_id"), F.isnotnull("person_id")
+    named = materialize(lookup(records.where(has_id), by_id, "partner_id"))
+    others = records.where(~has_id).unionByName(named.where(~is_found).drop("person_id"))
+    keyed = materialize(lookup(others, by_key, "tax_key"))
+    named = named.where(is_found).withColumn("rule", _rule("partner_id"))
+    return named.unionByName(keyed.withColumn("rule", F.when(is_found, _rule("tax_id"))))
 
 
 def _match_loosely(loose: DataFrame, persons: DataFrame, matched: DataFrame) -> DataFrame:
@@ -161,10 +150,10 @@ def _match_loosely(loose: DataFrame, persons: DataFrame, matched: DataFrame) ->
     mailboxes = owned.select("person_id", "mail_key").dropna()
     near = materialize(lookup(loose, _near_persons(loose, persons), "tax_key", "inner"))
 
-    known = with_slips(screened(mailboxes, near, "person_id").distinct(), "mail_key")
+    known = materialize(screened(mailboxes, near, "person_id").distinct())
     known = known.withColumnRenamed("mail_key", "known_key")
     same = F.when(F.col("mail_key") == F.col("known_key"), _rule("near_tax_id_and_mailbox"))
-    confirmed = with_slips(near, "mail_key").join(known, ["person_id", "slip"])
+    confirmed = near_in_group(near, known, "person_id", "mail_key")
 
     # Whoever has a tax id that matches nobody's may just share the mailbox of its owner.
     anonymous = loose.where(F.col("tax_key").isNull())
@@ -192,14 +181,10 @@ def _match_loosely(loose: DataFrame, persons: DataFrame, matched: DataFrame) ->
 
 
 def _near_persons(loose: DataFrame, persons: DataFrame) -> DataFrame:
-    """Each loose ``tax_key`` and every ``person_id`` with a tax key one slip from it.
-
-    Only the persons' slips that a loose key may share are shuffled, and a slip has at most a key
-    for each character of the alphabet on either side.
-    """
-    slips = with_slips(loose.select("tax_key").distinct(), "tax_key")
-    known = with_slips(persons.select("tax_key", "person_id"), "tax_key").drop("tax_key")
-    return slips.join(screened(known, slips, "slip").distinct(), "slip").drop("slip").distinct()
+    """Each loose ``tax_key`` and every ``person_id`` with a tax key one slip from it."""
+    known = persons.select(F.col("tax_key").alias("known_key"), "person_id")
+    near = near_anywhere(loose.select("tax_key").distinct(), known, "tax_key")
+    return near.select("tax_key", "person_id").distinct()
 
 
 def _best_details(linked: DataFrame, rules: Rules) -> DataFrame:

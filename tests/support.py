@@ -187,3 +187,10 @@ def executed_plan(result: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -6,7 +6,18 @@ import pytest
 
 from listwright.queries.base import open_tables
 from listwright.reports.linkage import link_records
-from tests.support import RUN, bag, customer, duck, related, rows, table, warehouse
+from tests.support import (
+    RUN,
+    bag,
+    customer,
+    duck,
+    related,
+    rows,
+    settings,
+    shuffled_bytes,
+    table,
+    warehouse,
+)
 
 PLACEHOLDER = RUN.rules.placeholder_address
 
@@ -107,6 +118,22 @@ def test_each_rule_delivers_a_mailbox_and_strangers_get_none(spark):
     )
 
 
+def test_families_and_their_forms_are_linked_without_shuffling_every_slip(spark):
+    dice, readers, forms = random.Random(3), [], []
+    for number, digits in enumerate(dice.sample(range(10**10, 10**11), 2000)):
+        email = f"the.shared.mailbox.of.the.family.with.number.{number // 2}@x.example"
+        readers.append(customer(number, email, tax_id=f"T{digits}"))
+        forms.append({"partner_tax_id": f"T{digits}K", "email": email[1:]})
+    tables = warehouse(spark, *readers, typed_contacts=forms)
+
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = link_records(tables, RUN.rules, forms=True).where("source = 'contact_form'")
+        links = rows(found, "person_id", "matched_by")
+    assert links == bag(*((number, "near_tax_id_and_near_mailbox") for number in range(2000)))
+    assert 0 < (shuffled_bytes(spark) - before) / len(readers) < 2500
+
+
 def test_each_distinct_record_comes_once(spark, messy_folder, as_if_large):
     sql = """
         SELECT 'partner', id, tax_id, NULL FROM partners

@@ -34,7 +34,8 @@ def audience_import(preferences: DataFrame, catalogue: DataFrame, run: Run) -> D
 
 def import_endpoints(endpoints: DataFrame, imported: DataFrame, run: Run) -> DataFrame:
     """The endpoint table after an import: the new row wins, and absent rows stay."""
-    return upsert(endpoints, imported.withColumn("imported_at", timestamp(run.at)), KEY)
+    fresh = imported.withColumn("imported_at", timestamp(run.at))
+    return _unpacked(upsert(_packed(endpoints), _packed(fresh), KEY))
 
 
 def latest_imports(endpoints: DataFrame) -> DataFrame:
@@ -73,11 +74,20 @@ def segment_definitions(catalogue: DataFrame, run: Run) -> DataFrame:
     )
 
 
-def segment_members(endpoints: DataFrame, definitions: DataFrame, *columns: str) -> DataFrame:
-    """Whom a campaign would reach now, as the distinct values of some columns of either table."""
+def segment_members(
+    endpoints: DataFrame, definitions: DataFrame, *columns: str, by_address: bool = False
+) -> DataFrame:
+    """Whom a campaign would reach now, as the distinct values of some columns of either table.
+
+    ``by_address`` keeps the rows of an address together, which makes the shuffle much smaller. It
+    suits batches stored by ``import_endpoints``, in which no address has many rows.
+    """
     addressed = endpoints.where(F.col("address").isNotNull())
     members = addressed.join(broadcast_if_small(definitions), ["app_id", "include_id"])
-    return members.select(*columns).distinct()
+    members = members.select(*columns)
+    if by_address:
+        return _unpacked(_packed(members).repartition("address").distinct())
+    return members.distinct()
 
 
 def segment_sizes(endpoints: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -87,3 +97,24 @@ def segment_sizes(endpoints: DataFrame, definitions: DataFrame) -> DataFrame:
     return definitions.join(sizes, list(DEFINITION_KEY), "left").select(
         *DEFINITION_KEY, "segment_name", F.coalesce("count", F.lit(0)).alias("n_members")
     )
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """The rows for a shuffle, half of whose bytes would otherwise be ``address_md5``.
+
+    The address's own hash becomes empty, and any other value gets a mark in front.
+    """
+    if "address_md5" not in rows.columns:
+        return rows
+    held = F.col("address_md5")
+    packed = F.when(held == F.md5("address"), "").otherwise(F.concat(F.lit("="), held))
+    return rows.withColumn("address_md5", packed)
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    """Packed rows as they were."""
+    if "address_md5" not in rows.columns:
+        return rows
+    packed = F.col("address_md5")
+    held = F.when(packed == "", F.md5("address")).otherwise(F.substr(packed, F.lit(2)))
+    return rows.withColumn("address_md5", held)

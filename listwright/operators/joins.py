@@ -16,7 +16,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listwright.functions.flags import any_of, column
+from listwright.functions.flags import any_of, column, is_true
 from listwright.sources.scratch import materialize
 
 # Session settings and their defaults: the size up to which a table is broadcast and not searched
@@ -94,10 +94,22 @@ def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFram
     """Let each distinct fresh row replace all stored rows with its key. Other rows stay.
 
     Fresh rows without a key are left out. Both uses of the rest share one scan and one shuffle.
+    It goes by the last key, of which a value should have few distinct rows. Those come out side
+    by side, so whatever they have in common compresses well in files and in later shuffles.
     """
-    fresh = fresh.where(~any_of(F.isnull(key) for key in keys)).distinct()
-    kept = lookup(stored, fresh.select(*keys), keys, "left_anti")
-    return kept.unionByName(fresh, allowMissingColumns=True)
+    *outer, last = keys
+    values = [name for name in fresh.columns if name != last]
+    grouped = (
+        fresh.where(~any_of(F.isnull(key) for key in keys))
+        .groupBy(last)
+        .agg(F.collect_set(F.struct(*map(column, values))).alias("_rows"))
+    )
+    taken = F.transform("_rows", lambda row: F.struct(*(row[key].alias(key) for key in outer)))
+    is_replaced = F.exists("_taken", lambda key: key == F.struct(*outer))
+    matched = lookup(stored, grouped.select(last, taken.alias("_taken")), last)
+    kept = matched.where(~is_true(is_replaced)).drop("_taken")
+    added = grouped.select(last, F.explode("_rows").alias("_row")).select(last, "_row.*")
+    return kept.unionByName(added, allowMissingColumns=True)
 
 
 def unseen(candidates: DataFrame, stored: DataFrame, key: str | None = None) -> DataFrame:

@@ -89,7 +89,7 @@ def published_members(store: Store) -> DataFrame:
     stored, definitions = store.endpoints.read(), store.definitions.read()
     absent = set(MEMBER_COLUMNS).difference(stored.columns, definitions.columns)
     stored = stored.withColumns({name: F.lit(None).cast("string") for name in absent})
-    return endpoints.segment_members(stored, definitions, *MEMBER_COLUMNS)
+    return endpoints.segment_members(stored, definitions, *MEMBER_COLUMNS, by_address=True)
 
 
 def _batch_label(run: Run) -> str:

@@ -5,10 +5,14 @@ import datetime as dt
 from dataclasses import replace
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from listwright.config import Safeguards
+from listwright.operators.endpoints import import_endpoints
 from listwright.plans import publish
 from listwright.plans.store import Store
-from tests.support import RUN, addresses, bag, rows, table
+from listwright.sources.tables import literal_table
+from tests.support import OPEN_FLAGS, RUN, addresses, bag, rows, settings, shuffled_bytes, table
 
 EDITORIAL_HEADER = ["ChannelType", "Address", "Attributes.md5", "Attributes.includeId"]
 NEWSLETTER_HEADER = [
@@ -109,3 +113,36 @@ def test_the_editorial_export_heeds_suppression_only_when_told_to(spark, tmp_pat
         run = replace(RUN, safeguards=Safeguards(suppress_editorial=heeds))
         publish.export_editorial(store, addresses(spark, "a@x", "b@x"), run)
         assert rows(store.editorial_export.read(), "address") == expected
+
+
+def test_an_import_keeps_every_hash_as_it_was_given(spark, as_if_large):
+    # Only the first is the address's hash. The others are made up for the test.
+    hashes = ["cdb9d6a1dddc375a09cc83e3001598dc", "other", "=", "", None]
+    stored, fresh = (
+        [(f"{app}{n}", "ana@example.com", held) for n, held in enumerate(hashes)] for app in "ab"
+    )
+    stored += [(None, "ana@example.com", hashes[0]), ("b0", None, hashes[0])]
+    schema = "app_id string, address string, address_md5 string"
+    before = literal_table(spark, schema, [*stored, ("b0", "ana@example.com", "replaced")])
+    after = import_endpoints(before, literal_table(spark, schema, fresh * 2), RUN)
+    assert rows(after, *before.columns) == bag(*stored, *fresh)
+
+
+def test_importing_and_resolving_a_batch_shuffles_little_per_endpoint(spark, tmp_path):
+    email = F.format_string("reader%d@x.example", "id")
+    flags = dict.fromkeys(OPEN_FLAGS, F.lit(True))
+    readers = spark.range(5000).crossJoin(table(spark, "segments", {}))
+    store = Store(spark, tmp_path)
+    store.preferences.replace(readers.withColumns({"email": email, **flags}).drop("id"))
+    newsletters = catalogue(spark, **{flag: flag for flag in flags})
+    publish.publish(store, addresses(spark), newsletters, RUN)
+    next_run = replace(RUN, at=RUN.at + dt.timedelta(days=1))
+    publish.write_exports(store, addresses(spark), newsletters, next_run)
+
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        publish.import_exports(store, newsletters, next_run)
+        publish.repoint_segments(store, newsletters, next_run)
+        members = publish.published_members(store).collect()
+    assert len(members) == 5000 * len(flags)
+    assert 0 < (shuffled_bytes(spark) - before) / len(members) < 80
